@@ -17,9 +17,9 @@ from bracketry.operators.resolve import reference_lookup, resolve_column
 from bracketry.schemas import DIFF_PREFIX, TEAM_SEASON_FEATURES
 
 
-def resolve_requests(requests: DataFrame, teams: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, teams: DataFrame | None, lookup: DataFrame | None = None) -> DataFrame:
     """Requests with ``_IdA``/``_IdB`` and their resolution statuses added."""
-    lookup = reference_lookup(teams)
+    lookup = reference_lookup(teams) if lookup is None else lookup
     first = resolve_column(requests, "TeamA", lookup, "_IdA", "_StatusA")
     return resolve_column(first, "TeamB", lookup, "_IdB", "_StatusB")
 
@@ -54,15 +54,25 @@ def pair_features(requests: DataFrame, teams: DataFrame, team_seasons: DataFrame
     )
 
 
-def predict_pairs(requests: DataFrame, teams: DataFrame, team_seasons: DataFrame, model: WinModel) -> DataFrame:
+def predict_pairs(
+    requests: DataFrame,
+    teams: DataFrame | None,
+    team_seasons: DataFrame,
+    model: WinModel,
+    *,
+    lookup: DataFrame | None = None,
+    names: DataFrame | None = None,
+) -> DataFrame:
     """Win probability of the first-named team for every request, with a status.
 
     Status is the first of 'unknown_team', 'same_team', 'no_features' (a side
     has no feature row for the season), 'missing_features' (a model input is
     null) that applies, else 'ok'. Probability and winner are null unless 'ok'.
+    ``lookup`` and ``names`` may be given precomputed (from ``reference_lookup``
+    and ``dedupe_teams``) instead of ``teams``.
     """
     bases = [name[len(DIFF_PREFIX) :] for name in model.feature_columns]
-    resolved = _oriented(resolve_requests(requests, teams))
+    resolved = _oriented(resolve_requests(requests, teams, lookup))
     sided = attach_sides(resolved, team_seasons, bases, a_id="_Lower", b_id="_Higher")
     diffs = sided.select(*resolved.columns, "_A_present", "_B_present", *difference_columns(bases))
     p_lower = model.probability()
@@ -92,7 +102,7 @@ def predict_pairs(requests: DataFrame, teams: DataFrame, team_seasons: DataFrame
         "PredictedWinnerID",
         F.when(F.col("TeamAWinProbability") >= 0.5, F.col("TeamAID")).when(F.col("TeamAWinProbability").isNotNull(), F.col("TeamBID")),
     )
-    names = dedupe_teams(teams)
+    names = dedupe_teams(teams) if names is None else names
     named = decided.join(names.select(F.col("TeamID").alias("TeamAID"), F.col("TeamName").alias("TeamAName")), "TeamAID", "left").join(
         names.select(F.col("TeamID").alias("TeamBID"), F.col("TeamName").alias("TeamBName")), "TeamBID", "left"
     )

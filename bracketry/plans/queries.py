@@ -22,6 +22,9 @@ from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
 from bracketry.plans import jobs
 from bracketry.session import scratch_path
+from bracketry.streaming import records
+from bracketry.streaming import scoring as stream_scoring
+from bracketry.streaming.sources import stream_table
 from bracketry.sources import load_dataset, read_delimited, read_holdout, read_record, read_table, report_unknown_team_ids, table_path
 from bracketry.sources.tables import CORE_TABLES
 
@@ -347,3 +350,36 @@ def holdout_report_sink(spark: SparkSession, folder: str) -> DataFrame:
     report_dir = scratch_path(spark, "holdout_report")
     jobs.write_holdout_report(report, report_dir)
     return read_delimited(spark, f"{report_dir}/round_metrics", report.round_metrics.schema)
+
+
+# ---------------------------------------------------------------------------
+# Streams
+
+
+def stream_team_season_records(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "season_records")
+    query = records.start_season_records(stream_table(spark, folder, "regular_games"), f"{base}/records", f"{base}/checkpoint")
+    query.awaitTermination()
+    return records.read_season_records(spark, f"{base}/records")
+
+
+def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "request_scores")
+    lookups = stream_scoring.store_lookups(spark, _teams(spark, folder), _team_seasons(spark, folder), f"{base}/static")
+    query = stream_scoring.start_request_scoring(
+        stream_table(spark, folder, "pair_requests"), lookups, mdl.MARGIN_SEED_BASELINE, f"{base}/scores", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/scores")
+
+
+def stream_holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    ho.require_holdout_model(mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON)
+    base = scratch_path(spark, "holdout_scores")
+    season_features = _team_seasons(spark, folder).where(F.col("Season") == HOLDOUT_SEASON)
+    lookups = stream_scoring.store_lookups(spark, _teams(spark, folder), season_features, f"{base}/static")
+    query = stream_scoring.start_holdout_scoring(
+        stream_table(spark, folder, "holdout_results"), lookups, mdl.MARGIN_SEED_BASELINE, f"{base}/scores", f"{base}/checkpoint", HOLDOUT_SEASON
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/scores").select(*ho.PREDICTION_COLUMNS)
