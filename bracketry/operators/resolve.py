@@ -91,20 +91,31 @@ def resolve_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
 # Suggestions
 
 
-@F.pandas_udf(T.DoubleType())
-def similarity(candidate: pd.Series, query: pd.Series) -> pd.Series:
-    """Ratcliff/Obershelp ratio 2M / (|candidate| + |query|), candidate first.
+def similarity(candidate: str, query: str) -> float:
+    """Ratcliff/Obershelp ratio 2M / (|candidate| + |query|), candidate first."""
+    return difflib.SequenceMatcher(None, candidate, query).ratio()
 
-    Pairs whose cheap upper bounds fall below the cutoff score 0.
+
+def _pair_scorer(cutoff: float):
+    """A map function over Arrow batches of (Query, Candidate) keeping scores >= cutoff.
+
+    difflib's cheap upper bounds skip the full match for hopeless pairs. The
+    function is a closure so it travels to executors by value.
     """
-    scores = []
-    for c, q in zip(candidate, query):
-        matcher = difflib.SequenceMatcher(None, c, q)
-        if matcher.real_quick_ratio() >= SUGGESTION_CUTOFF and matcher.quick_ratio() >= SUGGESTION_CUTOFF:
-            scores.append(matcher.ratio())
-        else:
-            scores.append(0.0)
-    return pd.Series(scores, dtype="float64")
+
+    def run(batches):
+        for batch in batches:
+            scores = []
+            for candidate, query in zip(batch["Candidate"], batch["Query"]):
+                matcher = difflib.SequenceMatcher(None, candidate, query)
+                if matcher.real_quick_ratio() >= cutoff and matcher.quick_ratio() >= cutoff:
+                    scores.append(matcher.ratio())
+                else:
+                    scores.append(0.0)
+            scored = batch.assign(Score=pd.Series(scores, index=batch.index, dtype="float64"))
+            yield scored[scored["Score"] >= cutoff]
+
+    return run
 
 
 def _tokens(strings: DataFrame, text: str) -> DataFrame:
@@ -161,9 +172,13 @@ def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
     pairs = query_prefix.join(candidate_prefix, "Token").select("Query", "Candidate").distinct()
     lq, lc = F.length("Query"), F.length("Candidate")
     pairs = pairs.where((F.lit(7) * lc >= F.lit(3) * lq) & (F.lit(7) * lq >= F.lit(3) * lc))
-    scored = pairs.select("Query", "Candidate", similarity(F.col("Candidate"), F.col("Query")).alias("Score")).where(
-        F.col("Score") >= SUGGESTION_CUTOFF
-    )
+    # Candidate pairs are few bytes but many CPU-heavy scores: spread them over
+    # every core rather than letting adaptive execution pack them into the
+    # handful of partitions their size alone would suggest.
+    pairs = pairs.repartition(max(1, resolved.sparkSession.sparkContext.defaultParallelism), "Query", "Candidate")
+    # Scoring runs as an opaque map step so the optimizer cannot move it below
+    # the de-duplication of candidate pairs.
+    scored = pairs.select("Query", "Candidate").mapInPandas(_pair_scorer(SUGGESTION_CUTOFF), "Query string, Candidate string, Score double")
     ranked = scored.withColumn("Rank", F.row_number().over(Window.partitionBy("Query").orderBy(F.desc("Score"), F.desc("Candidate"))))
     return (
         ranked.where(F.col("Rank") <= SUGGESTION_COUNT)
