@@ -22,6 +22,9 @@ from bracketry.operators.quality import fold_audit, require_training_audit
 from bracketry.schemas import MATCHUP_IDENTITY, TARGET_COLUMN
 
 DEFAULT_FOLDS = 5
+# Fold key of the final model: a test season after every season, so its
+# training rows are all rows.
+FINAL_FOLD = 2**31 - 1
 
 
 def latest_seasons(matchups: DataFrame, count: int = DEFAULT_FOLDS) -> DataFrame:
@@ -72,6 +75,11 @@ class BacktestResult:
     summary: DataFrame
     models: dict
 
+    @property
+    def final_model(self):
+        """The model fitted on all rows, when the backtest was asked for it."""
+        return self.models.get(FINAL_FOLD)
+
 
 def resolve_test_seasons(matchups: DataFrame, test_seasons: list[int] | None) -> list[int]:
     if test_seasons is None:
@@ -86,11 +94,15 @@ def require_valid_folds(matchups: DataFrame, test_seasons: list[int]) -> None:
         raise ValueError(f"Test seasons without test rows or earlier rows of both labels: {bad}")
 
 
-def walk_forward_backtest(matchups: DataFrame, test_seasons: list[int] | None = None, target: str = TARGET_COLUMN) -> BacktestResult:
+def walk_forward_backtest(
+    matchups: DataFrame, test_seasons: list[int] | None = None, target: str = TARGET_COLUMN, *, include_final: bool = False
+) -> BacktestResult:
     """Refit on earlier seasons for each test season and score that season.
 
-    ``matchups`` should be persisted or stored: the fit reads it once per
-    Newton pass. Seasons named twice are used once.
+    ``matchups`` should be stored: the fit standardises it once and then reads
+    the persisted copy once per Newton pass. Seasons named twice are used
+    once. With ``include_final`` the model on all rows is fitted in the same
+    passes and returned as ``final_model``.
     """
     features = model_feature_columns(matchups)
     require_training_audit(matchups.select("Season", target, *features), target)
@@ -98,7 +110,8 @@ def walk_forward_backtest(matchups: DataFrame, test_seasons: list[int] | None =
     require_valid_folds(matchups, seasons)
 
     spark = matchups.sparkSession
-    folds = F.broadcast(spark.createDataFrame([(s,) for s in seasons], "TestSeason int"))
+    fold_keys = seasons + ([FINAL_FOLD] if include_final else [])
+    folds = F.broadcast(spark.createDataFrame([(s,) for s in fold_keys], "TestSeason int"))
     training = matchups.select("Season", target, *features).join(folds, F.col("Season") < F.col("TestSeason"))
     models = fit_logistic_models(training, features, target, group="TestSeason")
 

@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bracketry.functions import sigmoid
 from bracketry.operators.quality import require_training_audit
 from bracketry.schemas import DIFF_PREFIX, TARGET_COLUMN
 from bracketry.sources import read_record, write_record, write_table
@@ -58,24 +57,31 @@ class WinModel:
     def _scales(self) -> list[float]:
         return self.scales or [1.0] * len(self.feature_columns)
 
-    def linear_predictor(self) -> Column:
-        eta = F.lit(float(self.intercept))
+    def linear_predictor_sql(self) -> str:
+        terms = [_sql_double(self.intercept)]
         for name, beta, mean, scale in zip(self.feature_columns, self.coefficients, self._means(), self._scales()):
             if scale == 0.0 or beta == 0.0:
                 continue
-            eta = eta + F.lit(float(beta)) * ((F.col(name).cast(T.DoubleType()) - F.lit(float(mean))) * F.lit(1.0 / scale))
-        return eta
+            terms.append(f"{_sql_double(beta)} * ((CAST(`{name}` AS DOUBLE) - {_sql_double(mean)}) * {_sql_double(1.0 / scale)})")
+        return " + ".join(terms)
+
+    def complete_sql(self) -> str:
+        return " AND ".join(f"(`{name}` IS NOT NULL AND NOT isnan(CAST(`{name}` AS DOUBLE)))" for name in self.feature_columns)
+
+    def linear_predictor(self) -> Column:
+        return F.expr(self.linear_predictor_sql())
 
     def complete(self) -> Column:
         """True when every model input is present (not null, not NaN)."""
-        ok = F.lit(True)
-        for name in self.feature_columns:
-            ok = ok & F.col(name).isNotNull() & ~F.isnan(F.col(name).cast(T.DoubleType()))
-        return ok
+        return F.expr(self.complete_sql())
 
     def probability(self) -> Column:
-        """P(team A wins) for rows holding the model's columns; null if any is missing."""
-        return F.when(self.complete(), sigmoid(self.linear_predictor()))
+        """P(team A wins) for rows holding the model's columns; null if any is missing.
+
+        Built as one SQL expression, so a model of any width costs one call
+        into the JVM and compiles into the surrounding generated code.
+        """
+        return F.expr(f"CASE WHEN {self.complete_sql()} THEN 1.0D / (1.0D + exp(-({self.linear_predictor_sql()}))) END")
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         rows = [(name, float(beta)) for name, beta in zip(self.feature_columns, self.coefficients)]
@@ -101,14 +107,17 @@ def model_feature_columns(matchups: DataFrame) -> list[str]:
     return names
 
 
-def _literal_by_group(values: dict, default: float = 0.0) -> Column:
-    """A per-group constant: a literal when there is one group, else a map lookup."""
+def _sql_double(value: float) -> str:
+    """An exact SQL literal for a double (repr round-trips)."""
+    return f"CAST({float(value)!r} AS DOUBLE)"
+
+
+def _sql_by_group(values: dict) -> str:
+    """A per-group constant: a literal when there is one group, else a CASE on the group."""
     if len(values) == 1:
-        return F.lit(float(next(iter(values.values()))))
-    pairs = []
-    for key, value in values.items():
-        pairs.extend([F.lit(int(key)).cast(T.LongType()), F.lit(float(value))])
-    return F.coalesce(F.element_at(F.create_map(*pairs), F.col("_g")), F.lit(default))
+        return _sql_double(next(iter(values.values())))
+    cases = " ".join(f"WHEN {int(key)} THEN {_sql_double(value)}" for key, value in values.items())
+    return f"(CASE _g {cases} END)"
 
 
 def fit_logistic_models(
@@ -152,11 +161,11 @@ def fit_logistic_models(
             sd = float(r[f"s{i}"] or 0.0)
             scales[g].append(sd if sd > 1e-12 * max(1.0, abs(means[g][i])) else 0.0)
 
-    standardized = data.select(
+    standardized = data.selectExpr(
         "_g",
         "_y",
         *[
-            ((F.col(f"_x{i}") - _literal_by_group({g: means[g][i] for g in stats})) * _literal_by_group({g: (1.0 / scales[g][i] if scales[g][i] else 0.0) for g in stats})).alias(f"_z{i}")
+            f"(_x{i} - {_sql_by_group({g: means[g][i] for g in stats})}) * {_sql_by_group({g: (1.0 / scales[g][i] if scales[g][i] else 0.0) for g in stats})} AS _z{i}"
             for i in range(k)
         ],
     ).persist(StorageLevel.MEMORY_AND_DISK)

@@ -39,6 +39,17 @@ from bracketry.sources import (
 log = logging.getLogger(__name__)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for tables that several branches of a plan read (the feature table
+    joined to both sides of every game): without it each branch would rescan
+    and reshuffle the raw games. The checkpoint is reliable storage, so a lost
+    executor does not force a rebuild.
+    """
+    return df.checkpoint(eager=True)
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored team-season table (partitioned by Season) in column order."""
     stored = spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(path)
@@ -107,7 +118,7 @@ def training_read_or_build(spark: SparkSession, data_dir: str, path: str) -> Dat
     """
     if not is_complete(spark, path):
         data = load_dataset(spark, data_dir)
-        team_seasons = feat.team_season_features(data.regular_games, data.tourney_seeds)
+        team_seasons = materialize(feat.team_season_features(data.regular_games, data.tourney_seeds))
         store_training_matchups(data, team_seasons, path)
     return spark.read.parquet(path)
 
@@ -127,11 +138,10 @@ def train_and_backtest(
     model with its metadata at ``model_path``.
     """
     training = training_read_or_build(spark, data_dir, training_path)
-    result = bt.walk_forward_backtest(training, test_seasons)
+    result = bt.walk_forward_backtest(training, test_seasons, include_final=True)
     write_backtest_report(result, report_dir)
-    model = mdl.fit_win_model(training)
-    mdl.save_model(spark, model, model_path)
-    return result, model
+    mdl.save_model(spark, result.final_model, model_path)
+    return result, result.final_model
 
 
 def write_backtest_report(result: bt.BacktestResult, report_dir: str) -> None:
@@ -214,8 +224,8 @@ def upsert_season_features(spark: SparkSession, games: DataFrame, seeds: DataFra
 def validation_checks(data: Dataset, results: DataFrame, holdout_season: int = ho.DEFAULT_HOLDOUT_SEASON) -> dict[str, DataFrame]:
     """The violation count of every data-quality check, as one-row DataFrames."""
     unknown = qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams)
-    team_seasons = feat.team_season_features(data.regular_games, data.tourney_seeds)
-    oriented = mu.oriented_matchups(data.tourney_games, team_seasons, data.teams)
+    team_seasons = materialize(feat.team_season_features(data.regular_games, data.tourney_seeds))
+    oriented = materialize(mu.oriented_matchups(data.tourney_games, team_seasons, data.teams))
     return {
         "unknown_team_ids": unknown.agg(F.count(F.lit(1)).alias("Violations")),
         "duplicate_keys": qa.duplicate_keys(data.tourney_seeds, data.teams).agg(F.count(F.lit(1)).alias("Violations")),
@@ -231,7 +241,7 @@ def validation_summary(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     results = read_holdout(read_table(spark, data_dir, "holdout_results"))
     summary = qa.validation_summary(spark, validation_checks(data, results))
     if strict:
-        team_seasons = feat.team_season_features(data.regular_games, data.tourney_seeds)
+        team_seasons = materialize(feat.team_season_features(data.regular_games, data.tourney_seeds))
         oriented = mu.oriented_matchups(data.tourney_games, team_seasons, data.teams)
         preview = qa.violation_preview(
             qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams), mu.incomplete_matchups(oriented)

@@ -52,7 +52,16 @@ def _teams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _team_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.team_season_features(_games(spark, folder), _seeds(spark, folder))
+    """The feature table, computed once (checkpointed) for plans that join it more than once."""
+    return jobs.materialize(feat.team_season_features(_games(spark, folder), _seeds(spark, folder)))
+
+
+def _season_features(spark: SparkSession, folder: str, season: int) -> DataFrame:
+    """One season's feature table. A season's features depend only on its own
+    games and seeds, so the season filter goes into the scans first."""
+    games = _games(spark, folder).where(F.col("Season") == season)
+    seeds = _seeds(spark, folder).where(F.col("Season") == season)
+    return jobs.materialize(feat.team_season_features(games, seeds))
 
 
 def _oriented(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +110,7 @@ def feature_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_season_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _team_seasons(spark, folder)
+    return feat.team_season_features(_games(spark, folder), _seeds(spark, folder))
 
 
 def dedupe_teams(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +299,8 @@ def evaluate_holdout_season(spark: SparkSession, folder: str) -> DataFrame:
     training = _training(spark, folder)
     model = mdl.fit_win_model(training.where(F.col("Season") <= HOLDOUT_TRAIN_THROUGH))
     features_path = scratch_path(spark, "team_seasons")
-    jobs.write_features(_team_seasons(spark, folder), features_path)
+    season = F.col("Season") == HOLDOUT_SEASON
+    jobs.write_features(feat.team_season_features(_games(spark, folder).where(season), _seeds(spark, folder).where(season)), features_path)
     return jobs.evaluate_holdout_season(spark, folder, model, features_path, scratch_path(spark, "holdout_report"), HOLDOUT_SEASON)
 
 
@@ -329,7 +339,9 @@ def probability_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def _baseline_holdout(spark: SparkSession, folder: str) -> DataFrame:
     results = read_holdout(read_table(spark, folder, "holdout_results"))
-    return ho.holdout_evaluation(results, _team_seasons(spark, folder), _teams(spark, folder), mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON)
+    return ho.holdout_evaluation(
+        results, _season_features(spark, folder, HOLDOUT_SEASON), _teams(spark, folder), mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON
+    )
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +358,9 @@ def holdout_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_report_sink(spark: SparkSession, folder: str) -> DataFrame:
     results = read_holdout(read_table(spark, folder, "holdout_results"))
-    report = jobs.evaluate_holdout(results, _team_seasons(spark, folder), _teams(spark, folder), mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON)
+    report = jobs.evaluate_holdout(
+        results, _season_features(spark, folder, HOLDOUT_SEASON), _teams(spark, folder), mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON
+    )
     report_dir = scratch_path(spark, "holdout_report")
     jobs.write_holdout_report(report, report_dir)
     return read_delimited(spark, f"{report_dir}/round_metrics", report.round_metrics.schema)
@@ -365,7 +379,7 @@ def stream_team_season_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "request_scores")
-    lookups = stream_scoring.store_lookups(spark, _teams(spark, folder), _team_seasons(spark, folder), f"{base}/static")
+    lookups = stream_scoring.store_lookups(spark, _teams(spark, folder), team_season_features(spark, folder), f"{base}/static")
     query = stream_scoring.start_request_scoring(
         stream_table(spark, folder, "pair_requests"), lookups, mdl.MARGIN_SEED_BASELINE, f"{base}/scores", f"{base}/checkpoint"
     )
@@ -376,7 +390,9 @@ def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 def stream_holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
     ho.require_holdout_model(mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON)
     base = scratch_path(spark, "holdout_scores")
-    season_features = _team_seasons(spark, folder).where(F.col("Season") == HOLDOUT_SEASON)
+    season_features = feat.team_season_features(
+        _games(spark, folder).where(F.col("Season") == HOLDOUT_SEASON), _seeds(spark, folder).where(F.col("Season") == HOLDOUT_SEASON)
+    )
     lookups = stream_scoring.store_lookups(spark, _teams(spark, folder), season_features, f"{base}/static")
     query = stream_scoring.start_holdout_scoring(
         stream_table(spark, folder, "holdout_results"), lookups, mdl.MARGIN_SEED_BASELINE, f"{base}/scores", f"{base}/checkpoint", HOLDOUT_SEASON
