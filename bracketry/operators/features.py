@@ -6,11 +6,12 @@ Plan shape, for regular-season games G and seeds S:
 * Totals are one grouped aggregate on (Season, TeamID); Spark combines map-side
   first, so a team that plays a large share of all games costs one partial row
   per partition and season, not a hot shuffle partition.
-* Schedule strength first counts games per (Season, TeamID, OpponentID), which
-  bounds every join key by the number of distinct opponents, then joins the
-  opponents' win rates and takes a weighted mean. Spark's adaptive execution
-  broadcasts the win-rate side when its measured size is small and splits a
-  skewed partition otherwise.
+* Schedule strength first counts games and wins per (Season, TeamID,
+  OpponentID) from a three-column scan, which bounds every join key by the
+  number of distinct opponents, derives win rates from those counts, joins
+  them to the opponents and takes a weighted mean. Spark's adaptive
+  execution broadcasts the win-rate side when its measured size is small and
+  splits a skewed partition otherwise.
 * The final joins are on (Season, TeamID) between aggregates already hash
   partitioned on those keys, so they need no further exchange.
 """
@@ -34,31 +35,30 @@ from bracketry.schemas import (
 )
 
 
-def _side(team: str, opponent: str, won: int, location: Column) -> Column:
+def _side(team: str, opponent: str, won: int, location: Column | None) -> Column:
     return F.struct(
         F.col(f"{team}TeamID").alias("TeamID"),
         F.col(f"{opponent}TeamID").alias("OpponentID"),
         F.lit(won).alias("Won"),
         F.col(f"{team}Score").alias("Points"),
         F.col(f"{opponent}Score").alias("PointsAllowed"),
-        location.alias("Location"),
+        *([location.alias("Location")] if location is not None else []),
         *[F.col(f"{team}{code}").alias(name) for code, name in BOX_SCORE_STATS],
     )
 
 
-def team_game_rows(games: DataFrame) -> DataFrame:
+def team_game_rows(games: DataFrame, *, with_location: bool = True) -> DataFrame:
     """Two rows per game: the winner's view and the loser's view.
 
     Stats are renamed from their W/L codes; the loser's venue is the winner's
     with H and A swapped (unknown codes become null). Repeated games are kept.
+    Column pruning does not reach inside the unpivot, so consumers that do not
+    need the venue pass ``with_location=False`` to keep it out of the scan.
     """
     require_columns(games.columns, FEATURE_GAME_COLUMNS, "regular_games")
-    rows = games.select(
-        "Season",
-        "DayNum",
-        "NumOT",
-        F.inline(F.array(_side("W", "L", 1, F.col("WLoc")), _side("L", "W", 0, loser_location(F.col("WLoc"))))),
-    )
+    winner = _side("W", "L", 1, F.col("WLoc") if with_location else None)
+    loser = _side("L", "W", 0, loser_location(F.col("WLoc")) if with_location else None)
+    rows = games.select("Season", "DayNum", "NumOT", F.inline(F.array(winner, loser)))
     return rows.withColumn("PointMargin", F.col("Points") - F.col("PointsAllowed")).withColumn(
         "TotalRebounds", F.col("OffensiveRebounds") + F.col("DefensiveRebounds")
     )
@@ -115,14 +115,35 @@ def opponent_join(rows: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def schedule_strength(rows: DataFrame, totals: DataFrame) -> DataFrame:
+def meetings(games: DataFrame) -> DataFrame:
+    """Games and wins per (Season, TeamID, OpponentID), from three game columns.
+
+    The unpivot here carries only team IDs, so the scan reads just Season,
+    WTeamID and LTeamID. A team's key count is bounded by its distinct
+    opponents however many games it plays.
+    """
+    sides = games.select(
+        "Season",
+        F.inline(
+            F.array(
+                F.struct(F.col("WTeamID").alias("TeamID"), F.col("LTeamID").alias("OpponentID"), F.lit(1).alias("Won")),
+                F.struct(F.col("LTeamID").alias("TeamID"), F.col("WTeamID").alias("OpponentID"), F.lit(0).alias("Won")),
+            )
+        ),
+    )
+    return _keyed(sides).groupBy("Season", "TeamID", "OpponentID").agg(F.count(F.lit(1)).alias("Meetings"), F.sum("Won").alias("MeetingWins"))
+
+
+def schedule_strength(games: DataFrame) -> DataFrame:
     """Mean opponent win rate over the games a team played in a season.
 
     An opponent met twice counts twice, and its win rate includes its games
-    against this team.
+    against this team. Win rates come from the same meeting counts, so the
+    whole computation reads three columns of the games once.
     """
-    meetings = _keyed(rows).groupBy("Season", "TeamID", "OpponentID").agg(F.count(F.lit(1)).alias("Meetings"))
-    weighted = meetings.join(opponent_win_rates(totals), ["Season", "OpponentID"], "left")
+    met = meetings(games)
+    win_rates = met.groupBy("Season", "TeamID").agg((F.sum("MeetingWins") / F.sum("Meetings")).alias("OpponentWinPct"))
+    weighted = met.join(win_rates.withColumnRenamed("TeamID", "OpponentID"), ["Season", "OpponentID"], "left")
     return weighted.groupBy(*TEAM_SEASON_KEYS).agg(
         (F.sum(F.col("Meetings") * F.col("OpponentWinPct")) / F.sum("Meetings")).alias("StrengthOfSchedule")
     )
@@ -155,9 +176,8 @@ def feature_enrichment(totals: DataFrame, strength: DataFrame, seeds: DataFrame)
 
 def team_season_features(games: DataFrame, seeds: DataFrame) -> DataFrame:
     """The 28-column team-season table: totals, rates, schedule strength and seed."""
-    rows = team_game_rows(games)
-    totals = team_season_totals(rows)
-    strength = schedule_strength(rows, totals)
+    totals = team_season_totals(team_game_rows(games, with_location=False))
+    strength = schedule_strength(games)
     return (
         totals.join(strength, TEAM_SEASON_KEYS, "left")
         .join(season_seeds(seeds), TEAM_SEASON_KEYS, "left")

@@ -86,7 +86,7 @@ def seed_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_season_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.team_season_totals(feat.team_game_rows(_games(spark, folder)))
+    return feat.team_season_totals(feat.team_game_rows(_games(spark, folder), with_location=False))
 
 
 def shooting_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,14 +99,13 @@ def opponent_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
-    rows = feat.team_game_rows(_games(spark, folder))
-    return feat.schedule_strength(rows, feat.team_season_totals(rows))
+    return feat.schedule_strength(_games(spark, folder))
 
 
 def feature_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    rows = feat.team_game_rows(_games(spark, folder))
-    totals = feat.team_season_totals(rows)
-    return feat.feature_enrichment(totals, feat.schedule_strength(rows, totals), _seeds(spark, folder))
+    games = _games(spark, folder)
+    totals = feat.team_season_totals(feat.team_game_rows(games, with_location=False))
+    return feat.feature_enrichment(totals, feat.schedule_strength(games), _seeds(spark, folder))
 
 
 def team_season_features(spark: SparkSession, folder: str) -> DataFrame:

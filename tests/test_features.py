@@ -51,7 +51,7 @@ def test_two_rows_per_game_and_margins_cancel(spark):
 def test_schedule_strength_counts_repeat_opponents(spark):
     # 1 beats 2 twice, 3 beats 1, 2 beats 3.
     g = games(spark, [game(2020, 1, 1, 70, 2, 60), game(2020, 2, 1, 70, 2, 60), game(2020, 3, 3, 70, 1, 60), game(2020, 4, 2, 70, 3, 60)])
-    strength = by_team(feat.schedule_strength(feat.team_game_rows(g), feat.team_season_totals(feat.team_game_rows(g))))
+    strength = by_team(feat.schedule_strength(g))
     assert strength[1].StrengthOfSchedule == pytest.approx(7 / 18)
     assert strength[2].StrengthOfSchedule == pytest.approx(11 / 18)
     assert strength[3].StrengthOfSchedule == pytest.approx(1 / 2)
