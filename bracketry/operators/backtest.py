@@ -1,11 +1,9 @@
 """Walk-forward backtest: for each test season, fit on earlier seasons only.
 
-All folds are fitted together. Training rows are paired with the folds they
-belong to (``Season < TestSeason``) through a broadcast of the fold list -
-a handful of seasons - so each Newton pass over that table updates every
-fold's model at once; a season's rows appear once per later test season,
-never more than the number of folds. Test rows are scored in one projection
-that picks each row's fold model by its season.
+All folds are fitted together: the training rows are persisted once and each
+Newton pass updates every fold's model, each task masking its rows by season
+for each fold, so no row is copied per fold. Test rows are scored in one
+projection that picks each row's fold model by its season.
 """
 
 from __future__ import annotations
@@ -17,14 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bracketry.functions import clipped_log_loss
-from bracketry.operators.model import fit_logistic_models, model_feature_columns
+from bracketry.operators.model import ALL_ROWS, fit_season_models, model_feature_columns
 from bracketry.operators.quality import fold_audit, require_training_audit
 from bracketry.schemas import MATCHUP_IDENTITY, TARGET_COLUMN
 
 DEFAULT_FOLDS = 5
-# Fold key of the final model: a test season after every season, so its
-# training rows are all rows.
-FINAL_FOLD = 2**31 - 1
+# Key of the final model, trained on all rows.
+FINAL_FOLD = ALL_ROWS
 
 
 def latest_seasons(matchups: DataFrame, count: int = DEFAULT_FOLDS) -> DataFrame:
@@ -110,10 +107,7 @@ def walk_forward_backtest(
     require_valid_folds(matchups, seasons)
 
     spark = matchups.sparkSession
-    fold_keys = seasons + ([FINAL_FOLD] if include_final else [])
-    folds = F.broadcast(spark.createDataFrame([(s,) for s in fold_keys], "TestSeason int"))
-    training = matchups.select("Season", target, *features).join(folds, F.col("Season") < F.col("TestSeason"))
-    models = fit_logistic_models(training, features, target, group="TestSeason")
+    models = fit_season_models(matchups.select("Season", target, *features), features, target, seasons + ([FINAL_FOLD] if include_final else []))
 
     probability = None
     for season in seasons:

@@ -10,7 +10,9 @@ with the intercept unpenalised. The solver is Newton's method on Spark
 aggregates: each iteration is one pass in which every task sums, per model,
 the objective, the gradient and the (k+1) x (k+1) Hessian of its rows with
 NumPy on Arrow batches; a grouped aggregate adds the partial sums across
-tasks, and the driver solves the small system for the next coefficients. The penalty makes the
+tasks, and the driver solves the small system for the next coefficients.
+Models that differ only in which seasons they train on (backtest folds and
+the final model) share the persisted rows and every pass. The penalty makes the
 problem strictly convex, so Newton converges quadratically to the exact
 optimum in a handful of passes, and several models (one per backtest fold)
 share each pass.
@@ -112,140 +114,160 @@ def _sql_double(value: float) -> str:
     return f"CAST({float(value)!r} AS DOUBLE)"
 
 
-def _sql_by_group(values: dict) -> str:
-    """A per-group constant: a literal when there is one group, else a CASE on the group."""
-    if len(values) == 1:
-        return _sql_double(next(iter(values.values())))
-    cases = " ".join(f"WHEN {int(key)} THEN {_sql_double(value)}" for key, value in values.items())
-    return f"(CASE _g {cases} END)"
+# Key of the model trained on every row (no season bound).
+ALL_ROWS = 2**31 - 1
 
 
-def fit_logistic_models(
+def _merge_moments(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Combine (count, mean, sum of squared deviations) of disjoint parts exactly."""
+    n, mean, m2 = 0, None, None
+    for count, part_mean, part_m2 in parts:
+        if count == 0:
+            continue
+        if n == 0:
+            n, mean, m2 = count, part_mean.copy(), part_m2.copy()
+            continue
+        total = n + count
+        delta = part_mean - mean
+        mean = mean + delta * (count / total)
+        m2 = m2 + part_m2 + delta * delta * (n * count / total)
+        n = total
+    return n, mean, m2
+
+
+def fit_season_models(
     rows: DataFrame,
     features: list[str],
     target: str = TARGET_COLUMN,
-    group: str | None = None,
+    bounds: list[int] | None = None,
     *,
     max_iter: int = 100,
     tol: float = 1e-11,
 ) -> dict:
-    """Fit one penalised logistic model per value of ``group`` (or one overall).
+    """Fit one penalised logistic model per season bound in one set of passes.
+
+    The model for bound ``b`` trains on rows with ``Season < b``; the bound
+    ``ALL_ROWS`` (the default) trains on every row. Returns ``{bound: WinModel}``.
 
-    Returns ``{group value: WinModel}``; the key is 0 without a group. Every
-    pass over the data serves all groups still iterating. The standardised
-    training table is persisted for the duration of the fit.
+    The training rows are persisted once. Standardisation comes from one
+    per-season aggregate of count, mean and squared deviations, merged exactly
+    on the driver for each bound. Each Newton pass then lets every task apply
+    every model's season mask to its own rows, so no row is copied per model.
     """
+    bounds = sorted(set(bounds or [ALL_ROWS]))
     k = len(features)
-    key = (F.col(group) if group else F.lit(0)).cast(T.LongType())
     season = F.col("Season") if "Season" in rows.columns else F.lit(None).cast(T.IntegerType())
     data = rows.select(
-        key.alias("_g"),
-        season.alias("_season"),
+        season.cast(T.IntegerType()).alias("_s"),
         F.col(target).cast(T.DoubleType()).alias("_y"),
         *[F.col(name).cast(T.DoubleType()).alias(f"_x{i}") for i, name in enumerate(features)],
-    )
-    stats_rows = data.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("_season").alias("last"),
-        *[F.avg(f"_x{i}").alias(f"m{i}") for i in range(k)],
-        *[F.stddev_pop(f"_x{i}").alias(f"s{i}") for i in range(k)],
-    ).collect()
-    if not stats_rows:
-        raise ValueError("Training data is empty")
-    stats = {row["_g"]: row for row in stats_rows}
-    means = {g: [float(r[f"m{i}"]) for i in range(k)] for g, r in stats.items()}
-    scales = {}
-    for g, r in stats.items():
-        scales[g] = []
-        for i in range(k):
-            sd = float(r[f"s{i}"] or 0.0)
-            scales[g].append(sd if sd > 1e-12 * max(1.0, abs(means[g][i])) else 0.0)
-
-    standardized = data.selectExpr(
-        "_g",
-        "_y",
-        *[
-            f"(_x{i} - {_sql_by_group({g: means[g][i] for g in stats})}) * {_sql_by_group({g: (1.0 / scales[g][i] if scales[g][i] else 0.0) for g in stats})} AS _z{i}"
-            for i in range(k)
-        ],
     ).persist(StorageLevel.MEMORY_AND_DISK)
-
     try:
-        theta = {g: np.zeros(k + 1) for g in stats}
-        solved = _newton(standardized, theta, k, max_iter, tol)
+        per_season = data.groupBy("_s").agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.avg(f"_x{i}").alias(f"m{i}") for i in range(k)],
+            *[F.var_pop(f"_x{i}").alias(f"v{i}") for i in range(k)],
+        ).collect()
+        moments = {
+            row["_s"]: (
+                int(row["n"]),
+                np.array([float(row[f"m{i}"]) for i in range(k)]),
+                np.array([float(row[f"v{i}"]) * int(row["n"]) for i in range(k)]),
+            )
+            for row in per_season
+        }
+        params = {}
+        for bound in bounds:
+            seasons = [s for s in moments if bound == ALL_ROWS or (s is not None and s < bound)]
+            n, mean, m2 = _merge_moments([moments[s] for s in sorted(seasons, key=lambda v: (v is None, v or 0))])
+            if n == 0:
+                raise ValueError(f"No training rows before season {bound}")
+            sd = np.sqrt(np.maximum(m2 / n, 0.0))
+            sd = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mean)), sd, 0.0)
+            known = [s for s in seasons if s is not None]
+            params[bound] = (n, mean, sd, max(known) if known else None)
+        theta = {bound: np.zeros(k + 1) for bound in bounds}
+        solved = _newton(data, theta, {b: (params[b][1], params[b][2]) for b in bounds}, k, max_iter, tol)
     finally:
-        standardized.unpersist()
+        data.unpersist()
 
-    models = {}
-    for g, params in solved.items():
-        models[g] = WinModel(
+    return {
+        bound: WinModel(
             feature_columns=list(features),
-            coefficients=[float(v) for v in params[1:]],
-            intercept=float(params[0]),
-            means=means[g],
-            scales=scales[g],
-            trained_through_season=None if stats[g]["last"] is None else int(stats[g]["last"]),
-            training_rows=int(stats[g]["n"]),
+            coefficients=[float(v) for v in solved[bound][1:]],
+            intercept=float(solved[bound][0]),
+            means=[float(v) for v in params[bound][1]],
+            scales=[float(v) for v in params[bound][2]],
+            trained_through_season=params[bound][3],
+            training_rows=params[bound][0],
             target_column=target,
         )
-    return models
+        for bound in bounds
+    }
 
 
-def _partial_sums(betas: dict, k: int):
-    """Per-partition objective, gradient and Hessian sums for each model.
+def _partial_sums(models: dict, k: int):
+    """Per-task objective, gradient and Hessian sums for each model.
 
-    Runs inside tasks on Arrow batches; yields one long-format row per
-    statistic and model, so the cross-partition reduction is an ordinary
-    grouped Spark aggregate.
+    ``models`` maps a bound to (mean, inverse scale, coefficients). Runs
+    inside tasks on Arrow batches of raw rows, applies each model's season
+    mask and standardisation there, and yields one long-format row per
+    statistic and model, so the cross-task reduction is an ordinary grouped
+    Spark aggregate. The closure travels to executors by value.
     """
     upper = np.triu_indices(k + 1)
-    columns = [f"_z{i}" for i in range(k)]
+    columns = [f"_x{i}" for i in range(k)]
 
     def run(batches):
         totals: dict = {}
         for batch in batches:
-            for g, part in batch.groupby("_g", sort=False):
-                beta = betas.get(int(g))
-                if beta is None:
+            x_all = batch[columns].to_numpy(dtype="float64")
+            y_all = batch["_y"].to_numpy(dtype="float64")
+            season = batch["_s"].to_numpy(dtype="float64")
+            for bound, (mean, inverse, beta) in models.items():
+                mask = np.ones(len(batch), dtype=bool) if bound == ALL_ROWS else season < bound
+                if not mask.any():
                     continue
-                x = np.column_stack([np.ones(len(part)), part[columns].to_numpy(dtype="float64")])
-                y = part["_y"].to_numpy(dtype="float64")
+                z = (x_all[mask] - mean) * inverse
+                x = np.column_stack([np.ones(int(mask.sum())), z])
+                y = y_all[mask]
                 eta = x @ beta
                 p = 1.0 / (1.0 + np.exp(-eta))
                 loss = np.sum(np.maximum(eta, 0.0) + np.log1p(np.exp(-np.abs(eta))) - y * eta)
                 gradient = x.T @ (p - y)
                 hessian = (x * (p * (1.0 - p))[:, None]).T @ x
                 values = np.concatenate([[loss], gradient, hessian[upper]])
-                totals[int(g)] = totals[int(g)] + values if int(g) in totals else values
-        for g, values in totals.items():
-            yield pd.DataFrame({"_g": np.full(len(values), g, dtype="int64"), "idx": np.arange(len(values), dtype="int32"), "value": values})
+                totals[bound] = totals[bound] + values if bound in totals else values
+        for bound, values in totals.items():
+            yield pd.DataFrame({"_g": np.full(len(values), bound, dtype="int64"), "idx": np.arange(len(values), dtype="int32"), "value": values})
 
     return run
 
 
-def _newton(standardized: DataFrame, theta: dict, k: int, max_iter: int, tol: float) -> dict:
+def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int, tol: float) -> dict:
     upper = np.triu_indices(k + 1)
+    inverse = {b: np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0) for b, (_, sd) in scaling.items()}
     previous: dict = {}
     active = set(theta)
     for _ in range(max_iter):
         if not active:
             break
-        betas = {int(g): theta[g].copy() for g in active}
-        partials = standardized.mapInPandas(_partial_sums(betas, k), "_g long, idx int, value double")
+        models = {int(b): (scaling[b][0], inverse[b], theta[b].copy()) for b in active}
+        partials = data.mapInPandas(_partial_sums(models, k), "_g long, idx int, value double")
         sums: dict = {}
         for row in partials.groupBy("_g", "idx").agg(F.sum("value").alias("value")).collect():
             sums.setdefault(row["_g"], np.zeros(1 + (k + 1) + len(upper[0])))[row["idx"]] = row["value"]
 
-        for g in list(active):
-            values = sums[int(g)]
-            beta = theta[g]
+        for b in list(active):
+            values = sums[int(b)]
+            beta = theta[b]
             objective = float(values[0]) + 0.5 * float(np.dot(beta[1:], beta[1:]))
-            if g in previous and objective > previous[g][1] + 1e-12 * abs(previous[g][1]):
+            if b in previous and objective > previous[b][1] + 1e-12 * abs(previous[b][1]):
                 # The full step overshot: retreat halfway towards the last accepted point.
-                theta[g] = 0.5 * (beta + previous[g][0])
-                if np.max(np.abs(theta[g] - previous[g][0])) < tol:
-                    theta[g] = previous[g][0]
-                    active.discard(g)
+                theta[b] = 0.5 * (beta + previous[b][0])
+                if np.max(np.abs(theta[b] - previous[b][0])) < tol:
+                    theta[b] = previous[b][0]
+                    active.discard(b)
                 continue
             gradient = values[1 : k + 2].copy()
             gradient[1:] += beta[1:]
@@ -254,10 +276,10 @@ def _newton(standardized: DataFrame, theta: dict, k: int, max_iter: int, tol: fl
             hessian = hessian + np.triu(hessian, 1).T
             hessian[np.arange(1, k + 1), np.arange(1, k + 1)] += 1.0
             step = np.linalg.solve(hessian, gradient)
-            previous[g] = (beta.copy(), objective)
-            theta[g] = beta - step
-            if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(theta[g]))):
-                active.discard(g)
+            previous[b] = (beta.copy(), objective)
+            theta[b] = beta - step
+            if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(theta[b]))):
+                active.discard(b)
     if active:
         raise RuntimeError(f"Newton iterations did not converge for {sorted(active)} in {max_iter} passes")
     return theta
@@ -266,8 +288,8 @@ def _newton(standardized: DataFrame, theta: dict, k: int, max_iter: int, tol: fl
 def fit_win_model(matchups: DataFrame, target: str = TARGET_COLUMN) -> WinModel:
     """Fit the win model on every row; the training audit must pass first."""
     features = model_feature_columns(matchups)
-    require_training_audit(matchups.select("Season", target, *features), target)
-    return fit_logistic_models(matchups, features, target)[0]
+    require_training_audit(matchups.select(*[c for c in ["Season"] if c in matchups.columns], target, *features), target)
+    return fit_season_models(matchups, features, target)[ALL_ROWS]
 
 
 def model_metadata(spark: SparkSession, model: WinModel) -> DataFrame:
