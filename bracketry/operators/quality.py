@@ -121,25 +121,30 @@ def require_holdout_audit(results: DataFrame, holdout_season: int, expected_rows
 def fold_audit(matchups: DataFrame, test_seasons: list[int], target: str = TARGET_COLUMN) -> DataFrame:
     """Per test season: test rows, earlier training rows and their label counts.
 
-    Per-season counts are computed in one aggregate, then summed over earlier
-    seasons for each test season on the (tiny) per-season table.
+    One grouped count per season (the test seasons added with zero counts),
+    then running sums over the season order on that small per-season table.
     """
     spark = matchups.sparkSession
-    per_season = matchups.groupBy("Season").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(target) == 1).alias("wins"),
-        F.count_if(F.col(target) == 0).alias("losses"),
+    folds = spark.createDataFrame([(int(s),) for s in sorted(set(test_seasons))], "Season int")
+    counted = matchups.select(
+        "Season", F.lit(1).alias("n"), (F.col(target) == 1).cast("int").alias("wins"), (F.col(target) == 0).cast("int").alias("losses")
+    ).where(F.col("Season").isNotNull())
+    zeros = folds.select("Season", F.lit(0).alias("n"), F.lit(0).alias("wins"), F.lit(0).alias("losses"))
+    per_season = counted.unionByName(zeros).groupBy("Season").agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("wins").cast("bigint").alias("wins"), F.sum("losses").cast("bigint").alias("losses")
     )
-    folds = spark.createDataFrame([(int(s),) for s in sorted(set(test_seasons))], "TestSeason int")
-    joined = folds.join(F.broadcast(per_season), F.col("Season") <= F.col("TestSeason"), "left")
-    audit = joined.groupBy("TestSeason").agg(
-        F.coalesce(F.sum(F.when(F.col("Season") == F.col("TestSeason"), F.col("n"))), F.lit(0)).cast("bigint").alias("TestRows"),
-        F.coalesce(F.sum(F.when(F.col("Season") < F.col("TestSeason"), F.col("n"))), F.lit(0)).cast("bigint").alias("TrainingRows"),
-        F.coalesce(F.sum(F.when(F.col("Season") < F.col("TestSeason"), F.col("wins"))), F.lit(0)).cast("bigint").alias("TrainingWins"),
-        F.coalesce(F.sum(F.when(F.col("Season") < F.col("TestSeason"), F.col("losses"))), F.lit(0)).cast("bigint").alias("TrainingLosses"),
+    earlier = Window.orderBy("Season").rowsBetween(Window.unboundedPreceding, -1)
+    running = per_season.select(
+        F.col("Season").alias("TestSeason"),
+        F.col("n").alias("TestRows"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("bigint").alias("TrainingRows"),
+        F.coalesce(F.sum("wins").over(earlier), F.lit(0)).cast("bigint").alias("TrainingWins"),
+        F.coalesce(F.sum("losses").over(earlier), F.lit(0)).cast("bigint").alias("TrainingLosses"),
     )
     valid = (F.col("TestRows") > 0) & (F.col("TrainingWins") > 0) & (F.col("TrainingLosses") > 0)
-    return audit.select("TestSeason", "TestRows", "TrainingRows", "TrainingWins", "TrainingLosses", valid.alias("Valid"))
+    return running.join(folds.withColumnRenamed("Season", "TestSeason"), "TestSeason").select(
+        "TestSeason", "TestRows", "TrainingRows", "TrainingWins", "TrainingLosses", valid.alias("Valid")
+    )
 
 
 def violation_preview(unknown_ids: DataFrame, incomplete: DataFrame, unknown_limit: int = 10, incomplete_limit: int = 5) -> DataFrame:

@@ -28,6 +28,7 @@ from bracketry.sources import (
     Dataset,
     is_complete,
     load_dataset,
+    read_delimited,
     read_holdout,
     read_table,
     report_unknown_team_ids,
@@ -204,7 +205,7 @@ def evaluate_holdout_season(
     teams = read_table(spark, data_dir, "teams", with_row_order=True)
     report = evaluate_holdout(results, read_features(spark, features_path), teams, model, holdout_season)
     write_holdout_report(report, report_dir)
-    return spark.read.option("header", True).csv(f"{report_dir}/predictions")
+    return read_delimited(spark, f"{report_dir}/predictions", ho.PREDICTION_SCHEMA)
 
 
 def upsert_season_features(spark: SparkSession, games: DataFrame, seeds: DataFrame, table_path: str, changed_seasons: list[int]) -> DataFrame:

@@ -216,10 +216,9 @@ def load_and_profile_dataset(spark: SparkSession, folder: str) -> DataFrame:
     data = load_dataset(spark, folder, include_rankings=True)
     unknown = qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams)
     tables = {name: data.tables()[name] for name in ["teams", "regular_games", "tourney_games", "tourney_seeds", "rankings"]}
-    count = unknown.agg(F.count(F.lit(1)).alias("UnknownTeamIDs"))
-    return pf.dataset_profile(tables).join(F.broadcast(count), how="left").select(
-        "TableName", "Rows", "FirstSeason", "LastSeason", "SeasonRange", "UnknownTeamIDs"
-    )
+    count = unknown.count()
+    report_unknown_team_ids(unknown)
+    return pf.dataset_profile(tables).withColumn("UnknownTeamIDs", F.lit(count).cast("bigint"))
 
 
 def holdout_scan(spark: SparkSession, folder: str) -> DataFrame:

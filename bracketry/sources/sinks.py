@@ -26,9 +26,19 @@ def write_delimited(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+# Null marker for reading delimited files: Spark writes null as an empty field
+# and an empty string as "", and reading with a marker that never occurs keeps
+# the two apart (an unquoted empty field still reads as null).
+READ_NULL_MARKER = "\u0001"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed comma-separated part files, binding columns by header name."""
-    raw = spark.read.option("header", True).csv(path)
+    """Read headed comma-separated part files, binding columns by header name.
+
+    Empty text written as "" reads back as the empty string; empty fields
+    read back as null.
+    """
+    raw = spark.read.option("header", True).option("nullValue", READ_NULL_MARKER).csv(path)
     return raw.select(*[raw[f"`{field.name}`"].cast(field.dataType).alias(field.name) for field in schema.fields])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketry.schemas import REQUIRED_COLUMNS, ROW_ORDER, TABLE_SCHEMAS, require_columns
+from bracketry.sources.sinks import READ_NULL_MARKER
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +57,20 @@ def read_games_csv(spark: SparkSession, path: str, table: str = "regular_games")
     """Read headed comma-separated game files by header name.
 
     Every field is read as text and then cast to the declared type, so the
-    column order in the file does not matter; empty fields become null and
-    extra columns are kept after the declared ones. A missing path raises
+    column order in the file does not matter; empty fields become null, a
+    quoted empty string stays empty, blanks are kept, and extra columns are
+    kept after the declared ones. A missing path raises
     ``FileNotFoundError``; missing required columns raise ``ValueError``.
     """
     try:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", READ_NULL_MARKER)
+            .csv(path)
+        )
         columns = raw.columns
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):

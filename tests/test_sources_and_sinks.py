@@ -8,10 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from bracketry.operators import features as feat
+from bracketry.operators.holdout import PREDICTION_SCHEMA
 from bracketry.operators import model as mdl
 from bracketry.plans import jobs, queries
 from bracketry.schemas import TABLE_SCHEMAS
-from bracketry.sources import is_complete, read_games_csv, read_holdout, read_record, read_table, write_record
+from bracketry.sources import (
+    is_complete,
+    read_delimited,
+    read_games_csv,
+    read_holdout,
+    read_record,
+    read_table,
+    write_delimited,
+    write_record,
+)
 from compare import assert_same_rows
 from fixtures import game, games
 
@@ -115,3 +125,12 @@ def test_summary_record_is_one_json_object(spark, scratch):
     with open(f"{scratch}/summary/{parts[0]}") as handle:
         assert len(handle.read().strip().splitlines()) == 1
     assert read_record(spark, f"{scratch}/summary", record.schema).first().TestRows == 100
+
+
+def test_delimited_round_trip_keeps_empty_text_and_nulls(spark, scratch):
+    rows = [(2026, "Final Four", "", 1, None, 2, "B", 1, "A", 1, 0.75, 1, 1), (2026, "Round of 64", "East", 3, "C", 4, "D", 4, "D", 0, None, None, None)]
+    df = spark.createDataFrame(rows, PREDICTION_SCHEMA)
+    write_delimited(df, f"{scratch}/predictions")
+    back = read_delimited(spark, f"{scratch}/predictions", PREDICTION_SCHEMA)
+    assert back.schema == df.schema
+    assert sorted(back.collect()) == sorted(df.collect())
