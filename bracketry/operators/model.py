@@ -232,7 +232,8 @@ def _partial_sums(models: dict, k: int):
                 x = np.column_stack([np.ones(int(mask.sum())), z])
                 y = y_all[mask]
                 eta = x @ beta
-                p = 1.0 / (1.0 + np.exp(-eta))
+                with np.errstate(over="ignore"):
+                    p = 1.0 / (1.0 + np.exp(-eta))
                 loss = np.sum(np.maximum(eta, 0.0) + np.log1p(np.exp(-np.abs(eta))) - y * eta)
                 gradient = x.T @ (p - y)
                 hessian = (x * (p * (1.0 - p))[:, None]).T @ x

@@ -28,7 +28,14 @@ def _oriented(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("_Lower", F.least("_IdA", "_IdB")).withColumn("_Higher", F.greatest("_IdA", "_IdB"))
 
 
-def pair_features(requests: DataFrame, teams: DataFrame, team_seasons: DataFrame, features: list[str] | None = None) -> DataFrame:
+def pair_features(
+    requests: DataFrame,
+    teams: DataFrame | None,
+    team_seasons: DataFrame,
+    features: list[str] | None = None,
+    *,
+    lookup: DataFrame | None = None,
+) -> DataFrame:
     """Model inputs for every request naming two different known teams.
 
     TeamAID is the lower ID. Diff_ columns are sorted by name; MissingTeams
@@ -36,7 +43,7 @@ def pair_features(requests: DataFrame, teams: DataFrame, team_seasons: DataFrame
     features null or absent on either side.
     """
     names = sorted(features or TEAM_SEASON_FEATURES)
-    resolved = _oriented(resolve_requests(requests, teams)).where(
+    resolved = _oriented(resolve_requests(requests, teams, lookup)).where(
         F.col("_IdA").isNotNull() & F.col("_IdB").isNotNull() & (F.col("_IdA") != F.col("_IdB"))
     )
     sided = attach_sides(resolved, team_seasons, names, a_id="_Lower", b_id="_Higher")

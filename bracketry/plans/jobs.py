@@ -22,6 +22,7 @@ from bracketry.operators import holdout as ho
 from bracketry.operators import matchups as mu
 from bracketry.operators import model as mdl
 from bracketry.operators import quality as qa
+from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
 from bracketry.schemas import FEATURE_TABLE_SCHEMA
 from bracketry.sources import (
@@ -156,7 +157,9 @@ def predict_requested_games(
 ) -> DataFrame:
     """Score every request with the stored model and stored features; write the rows."""
     model = mdl.load_model(spark, model_path)
-    predictions = sc.predict_pairs(requests, teams, read_features(spark, features_path), model)
+    lookup = materialize(rs.reference_lookup(teams))
+    names = materialize(mu.dedupe_teams(teams))
+    predictions = sc.predict_pairs(requests, None, read_features(spark, features_path), model, lookup=lookup, names=names)
     write_table(predictions, output_path)
     return spark.read.parquet(output_path)
 

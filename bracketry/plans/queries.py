@@ -315,12 +315,22 @@ def suggest_teams(spark: SparkSession, folder: str) -> DataFrame:
     return rs.suggest_teams(rs.resolve_teams(read_table(spark, folder, "pair_requests"), teams), teams)
 
 
+def _lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Reference lookup and display names, each computed once for both request sides."""
+    teams = _teams(spark, folder)
+    return {"lookup": jobs.materialize(rs.reference_lookup(teams)), "names": jobs.materialize(mu.dedupe_teams(teams))}
+
+
 def pair_features(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.pair_features(read_table(spark, folder, "pair_requests"), _teams(spark, folder), _team_seasons(spark, folder))
+    lookups = _lookups(spark, folder)
+    return sc.pair_features(read_table(spark, folder, "pair_requests"), None, _team_seasons(spark, folder), lookup=lookups["lookup"])
 
 
 def predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.predict_pairs(read_table(spark, folder, "pair_requests"), _teams(spark, folder), _team_seasons(spark, folder), mdl.MARGIN_SEED_BASELINE)
+    lookups = _lookups(spark, folder)
+    return sc.predict_pairs(
+        read_table(spark, folder, "pair_requests"), None, _team_seasons(spark, folder), mdl.MARGIN_SEED_BASELINE, **lookups
+    )
 
 
 def _baseline_scored(spark: SparkSession, folder: str) -> DataFrame:
