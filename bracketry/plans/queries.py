@@ -78,45 +78,55 @@ def _training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_game_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sides of every regular-season game as team-game rows (two per game, repeats kept)."""
     return feat.team_game_rows(_games(spark, folder))
 
 
 def seed_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seeding row with the number in its code; codes without digits give null."""
     return feat.seed_numbers(_seeds(spark, folder))
 
 
 def team_season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, wins, win rate, per-game means and shooting sums per team and season."""
     return feat.team_season_totals(feat.team_game_rows(_games(spark, folder), with_location=False))
 
 
 def shooting_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Field-goal, three-point and free-throw rates as ratios of season sums."""
     return feat.shooting_rates(team_season_totals(spark, folder))
 
 
 def opponent_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team-game row with its opponent's win rate in the same season."""
     rows = feat.team_game_rows(_games(spark, folder))
     return feat.opponent_join(rows, feat.team_season_totals(rows))
 
 
 def schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean season win rate of the opponents each team played, repeat meetings counted."""
     return feat.schedule_strength(_games(spark, folder))
 
 
 def feature_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule strength and seed for every team-season with games; unseeded teams stay."""
     games = _games(spark, folder)
     totals = feat.team_season_totals(feat.team_game_rows(games, with_location=False))
     return feat.feature_enrichment(totals, feat.schedule_strength(games), _seeds(spark, folder))
 
 
 def team_season_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 28-column team-season feature table from regular-season games and seeds."""
     return feat.team_season_features(_games(spark, folder), _seeds(spark, folder))
 
 
 def dedupe_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """One display name per team ID: its first listing in stored order."""
     return mu.dedupe_teams(_teams(spark, folder))
 
 
 def referenced_team_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct team IDs named by either game table or the seeds."""
     return qa.referenced_team_ids(_games(spark, folder), read_table(spark, folder, "tourney_games"), _seeds(spark, folder))
 
 
@@ -125,38 +135,47 @@ def referenced_team_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tournament game oriented lower ID against higher, labelled by whether the lower ID won."""
     return mu.canonical_pairs(read_table(spark, folder, "tourney_games"))
 
 
 def two_sided_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every oriented tournament game with both teams' 25 features (A_ and B_ columns)."""
     return mu.two_sided_features(canonical_pairs(spark, folder), _team_seasons(spark, folder))
 
 
 def feature_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every oriented tournament game with lower-minus-higher differences of the 25 features."""
     return mu.feature_differences(canonical_pairs(spark, folder), _team_seasons(spark, folder))
 
 
 def team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every oriented tournament game with both teams' display names."""
     return mu.team_names(canonical_pairs(spark, folder), _teams(spark, folder))
 
 
 def training_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled training table: complete oriented games with names and 25 differences."""
     return mu.training_matchups(_oriented(spark, folder))
 
 
 def incomplete_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Oriented tournament games lacking a feature on either side, with the missing names."""
     return mu.incomplete_matchups(_oriented(spark, folder))
 
 
 def ordered_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table in export order (Season, DayNum, TeamAID, TeamBID)."""
     return mu.ordered_outputs(training_matchups(spark, folder))
 
 
 def latest_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The five latest seasons of the training table, the default backtest seasons."""
     return bt.latest_seasons(training_matchups(spark, folder))
 
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows before the test season ('train') and of it ('test')."""
     return bt.temporal_split(training_matchups(spark, folder), SPLIT_TEST_SEASON)
 
 
@@ -165,31 +184,38 @@ def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed and team-listing keys on more than one row, which would multiply join rows."""
     return qa.duplicate_keys(_seeds(spark, folder), _teams(spark, folder))
 
 
 def unknown_team_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Team IDs used by games or seeds that no team listing names."""
     return qa.unknown_team_ids(_games(spark, folder), read_table(spark, folder, "tourney_games"), _seeds(spark, folder), _teams(spark, folder))
 
 
 def training_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, rows missing a feature and label problems of all oriented games before fitting."""
     return qa.training_audit(_oriented(spark, folder))
 
 
 def holdout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation counts of the five held-out-results rules."""
     return qa.holdout_audit(read_holdout(read_table(spark, folder, "holdout_results")), HOLDOUT_SEASON)
 
 
 def fold_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows and earlier training rows with both labels for each default backtest season."""
     training = training_matchups(spark, folder)
     return qa.fold_audit(training, bt.resolve_test_seasons(training, None))
 
 
 def violation_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten smallest unknown team IDs and the first five incomplete games."""
     return qa.violation_preview(unknown_team_ids(spark, folder), incomplete_matchups(spark, folder))
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One violation count per data-quality check (non-strict)."""
     return jobs.validation_summary(spark, folder)
 
 
@@ -198,14 +224,17 @@ def _profiled_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts and season spans of the loaded tables."""
     return pf.dataset_profile(_profiled_tables(spark, folder))
 
 
 def approx_distinct_teams_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimates of distinct teams per season in each game table."""
     return pf.approx_distinct_teams_per_season({name: read_table(spark, folder, name) for name in ["regular_games", "tourney_games"]})
 
 
 def dataset_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and stored column counts of every table loaded by name, rankings included."""
     data = load_dataset(spark, folder, include_rankings=True)
     report_unknown_team_ids(qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams))
     stored = {name: spark.read.parquet(table_path(folder, name)) for name in [*CORE_TABLES, "rankings"]}
@@ -213,6 +242,7 @@ def dataset_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_and_profile_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The loading job's profile: counts, season spans and the number of unknown team IDs."""
     data = load_dataset(spark, folder, include_rankings=True)
     unknown = qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams)
     tables = {name: data.tables()[name] for name in ["teams", "regular_games", "tourney_games", "tourney_seeds", "rankings"]}
@@ -222,6 +252,7 @@ def load_and_profile_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out results read by name with blank text as empty strings, audited."""
     results = read_holdout(read_table(spark, folder, "holdout_results"))
     qa.holdout_audit(results, HOLDOUT_SEASON).collect()
     return results
@@ -232,41 +263,50 @@ def holdout_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients (standardised scale, plus intercept) of the win model fitted on all training rows."""
     return mdl.fit_win_model(_training(spark, folder)).coefficient_table(spark)
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-season metrics of the walk-forward backtest on the five latest seasons."""
     return bt.walk_forward_backtest(_training(spark, folder)).season_metrics
 
 
 def fold_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-sample predictions of every backtest fold."""
     return bt.walk_forward_backtest(_training(spark, folder)).predictions
 
 
 def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled backtest metrics over all out-of-sample predictions."""
     return bt.walk_forward_backtest(_training(spark, folder)).summary
 
 
 def backtest_requested_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward backtest metrics for named test seasons (a season named twice is used once)."""
     return bt.walk_forward_backtest(_training(spark, folder), REQUESTED_TEST_SEASONS).season_metrics
 
 
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata of the stored final model, as read back."""
     path = scratch_path(spark, "model")
     mdl.save_model(spark, mdl.fit_win_model(_training(spark, folder)), path)
     return mdl.read_model_metadata(spark, path)
 
 
 def training_read_or_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table, stored once and reused when a complete copy exists."""
     return _training(spark, folder)
 
 
 def feature_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored team-season feature table (partitioned by season), as read back."""
     tables = jobs.build_feature_tables(spark, folder, scratch_path(spark, "team_seasons"), scratch_path(spark, "matchups"))
     return tables.team_seasons
 
 
 def backtest_report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest's pooled summary written as one JSON record, as read back."""
     report_dir = scratch_path(spark, "backtest_report")
     result = bt.walk_forward_backtest(_training(spark, folder))
     jobs.write_backtest_report(result, report_dir)
@@ -274,10 +314,12 @@ def backtest_report_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole feature job: validated load, both feature tables stored; returns the training table."""
     return jobs.build_feature_tables(spark, folder, scratch_path(spark, "team_seasons"), scratch_path(spark, "matchups")).matchups
 
 
 def train_and_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole training job: backtest, final fit, model and reports stored; returns season metrics."""
     result, _ = jobs.train_and_backtest(
         spark, folder, scratch_path(spark, "training"), scratch_path(spark, "backtest_report"), scratch_path(spark, "model")
     )
@@ -285,6 +327,7 @@ def train_and_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_requested_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole prediction job: every request scored with the stored final model."""
     tables = jobs.build_feature_tables(spark, folder, scratch_path(spark, "team_seasons"), scratch_path(spark, "matchups"))
     model_path = scratch_path(spark, "model")
     mdl.save_model(spark, mdl.fit_win_model(tables.matchups), model_path)
@@ -294,6 +337,7 @@ def predict_requested_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_holdout_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole holdout job with a model fitted through the season before; returns predictions."""
     training = _training(spark, folder)
     model = mdl.fit_win_model(training.where(F.col("Season") <= HOLDOUT_TRAIN_THROUGH))
     features_path = scratch_path(spark, "team_seasons")
@@ -307,10 +351,12 @@ def evaluate_holdout_season(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request side resolved to a team ID with a status."""
     return rs.resolve_teams(read_table(spark, folder, "pair_requests"), _teams(spark, folder))
 
 
 def suggest_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three close team names for each unresolved name reference."""
     teams = _teams(spark, folder)
     return rs.suggest_teams(rs.resolve_teams(read_table(spark, folder, "pair_requests"), teams), teams)
 
@@ -322,11 +368,13 @@ def _lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def pair_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Model inputs for every request naming two different known teams."""
     lookups = _lookups(spark, folder)
     return sc.pair_features(read_table(spark, folder, "pair_requests"), None, _team_seasons(spark, folder), lookup=lookups["lookup"])
 
 
 def predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request scored by the fixed margin-and-seed baseline model, with a status."""
     lookups = _lookups(spark, folder)
     return sc.predict_pairs(
         read_table(spark, folder, "pair_requests"), None, _team_seasons(spark, folder), mdl.MARGIN_SEED_BASELINE, **lookups
@@ -338,10 +386,12 @@ def _baseline_scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def winner_decision(spark: SparkSession, folder: str) -> DataFrame:
+    """Training matchups scored by the baseline model with winner flag, winner ID and correctness."""
     return sc.winner_decision(_baseline_scored(spark, folder))
 
 
 def probability_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, log loss and Brier score of the baseline model per season and pooled."""
     return bt.probability_metrics(_baseline_scored(spark, folder))
 
 
@@ -353,18 +403,22 @@ def _baseline_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every held-out game scored by the baseline model and compared with the actual winner."""
     return _baseline_holdout(spark, folder)
 
 
 def round_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out games, correct picks and accuracy per round under the baseline model."""
     return ho.round_accuracy(_baseline_holdout(spark, folder))
 
 
 def holdout_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row of the held-out season under the baseline model."""
     return ho.holdout_summary(_baseline_holdout(spark, folder), mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON)
 
 
 def holdout_report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out round metrics written as a delimited table, as read back."""
     results = read_holdout(read_table(spark, folder, "holdout_results"))
     report = jobs.evaluate_holdout(
         results, _season_features(spark, folder, HOLDOUT_SEASON), _teams(spark, folder), mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON
@@ -379,6 +433,7 @@ def holdout_report_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_team_season_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Running team-season records maintained from the games read as a stream."""
     base = scratch_path(spark, "season_records")
     query = records.start_season_records(stream_table(spark, folder, "regular_games"), f"{base}/records", f"{base}/checkpoint")
     query.awaitTermination()
@@ -386,6 +441,7 @@ def stream_team_season_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests scored as they arrive on a stream, once each."""
     base = scratch_path(spark, "request_scores")
     lookups = stream_scoring.store_lookups(spark, _teams(spark, folder), team_season_features(spark, folder), f"{base}/static")
     query = stream_scoring.start_request_scoring(
@@ -396,6 +452,7 @@ def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out results scored as they arrive on a stream."""
     ho.require_holdout_model(mdl.MARGIN_SEED_BASELINE, HOLDOUT_SEASON)
     base = scratch_path(spark, "holdout_scores")
     season_features = feat.team_season_features(
