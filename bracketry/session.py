@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for: adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when it is measured small) and
 # splits skewed shuffle partitions, e.g. those of a team that plays a large
-# share of all games.
+# share of all games. Scan splits and shuffle targets are sized so a task's
+# input stays well inside executor memory at any scale; the shuffle starts
+# wide and adaptive execution coalesces it to the target size.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
