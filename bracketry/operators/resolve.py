@@ -118,18 +118,27 @@ def _pair_scorer(cutoff: float):
     return run
 
 
-def _tokens(strings: DataFrame, text: str) -> DataFrame:
-    """(text, Token) for each character occurrence: char plus occurrence number.
+def _keyed(strings: DataFrame, text: str) -> DataFrame:
+    """Id (SHA-256 of the text), length and text of each distinct string.
+
+    Token rows carry the 32-byte id instead of the text, so a very long
+    string costs one short row per character, not one copy of itself.
+    """
+    return strings.select(F.sha2(F.col(text), 256).alias("Id"), F.length(F.col(text)).alias("Len"), F.col(text))
+
+
+def _tokens(keyed: DataFrame) -> DataFrame:
+    """(Id, Len, Token) for each character occurrence: char plus occurrence number.
 
     Treating the k-th copy of a character as its own token turns multiset
     overlap into set overlap.
     """
-    chars = strings.select(text, F.posexplode(F.regexp_extract_all(F.col(text), F.lit(r"(?s)(.)"), 1)).alias("pos", "ch"))
-    nth = F.row_number().over(Window.partitionBy(text, "ch").orderBy("pos"))
-    return chars.select(text, F.concat(F.col("ch"), F.lit("\u0000"), nth.cast(T.StringType())).alias("Token"))
+    chars = keyed.select("Id", "Len", F.posexplode(F.regexp_extract_all(F.col(keyed.columns[2]), F.lit(r"(?s)(.)"), 1)).alias("pos", "ch"))
+    nth = F.row_number().over(Window.partitionBy("Id", "ch").orderBy("pos"))
+    return chars.select("Id", "Len", F.concat(F.col("ch"), F.lit("\u0000"), nth.cast(T.StringType())).alias("Token"))
 
 
-def _prefixes(strings: DataFrame, text: str, frequency: DataFrame) -> DataFrame:
+def _prefixes(keyed: DataFrame, frequency: DataFrame) -> DataFrame:
     """The rarest-first prefix of each string's tokens that any match must share.
 
     A pair scoring at least 0.6 has multiset overlap O >= 0.3 (|x| + |y|) and
@@ -138,13 +147,12 @@ def _prefixes(strings: DataFrame, text: str, frequency: DataFrame) -> DataFrame:
     share a token among the first |x| - t_x + 1 and |y| - t_y + 1 tokens in
     any fixed global order; rare tokens first keeps the join small.
     """
-    ranked = _tokens(strings, text).join(frequency, "Token", "left").select(
-        text, "Token", F.coalesce(F.col("Frequency"), F.lit(0)).alias("Frequency")
+    ranked = _tokens(keyed).join(frequency, "Token", "left").select(
+        "Id", "Len", "Token", F.coalesce(F.col("Frequency"), F.lit(0)).alias("Frequency")
     )
-    length = F.length(F.col(text))
-    keep = length - F.floor((F.lit(3) * length + F.lit(6)) / F.lit(7)) + F.lit(1)
-    order = Window.partitionBy(text).orderBy("Frequency", "Token")
-    return ranked.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= keep).select(text, "Token")
+    keep = F.col("Len") - F.floor((F.lit(3) * F.col("Len") + F.lit(6)) / F.lit(7)) + F.lit(1)
+    order = Window.partitionBy("Id").orderBy("Frequency", "Token")
+    return ranked.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= keep).select("Id", "Len", "Token")
 
 
 def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
@@ -166,12 +174,20 @@ def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
         .agg(F.max_by("TeamName", "TeamID").alias("Suggestion"))
         .where(F.length("Candidate") > 0)
     )
-    frequency = _tokens(candidates, "Candidate").groupBy("Token").agg(F.count(F.lit(1)).alias("Frequency"))
-    query_prefix = _prefixes(queries, "Query", frequency)
-    candidate_prefix = _prefixes(candidates.select("Candidate"), "Candidate", frequency)
-    pairs = query_prefix.join(candidate_prefix, "Token").select("Query", "Candidate").distinct()
-    lq, lc = F.length("Query"), F.length("Candidate")
-    pairs = pairs.where((F.lit(7) * lc >= F.lit(3) * lq) & (F.lit(7) * lq >= F.lit(3) * lc))
+    keyed_queries = _keyed(queries, "Query")
+    keyed_candidates = _keyed(candidates.select("Candidate"), "Candidate")
+    frequency = _tokens(keyed_candidates).groupBy("Token").agg(F.count(F.lit(1)).alias("Frequency"))
+    query_prefix = _prefixes(keyed_queries, frequency).select(F.col("Id").alias("QueryId"), F.col("Len").alias("lq"), "Token")
+    candidate_prefix = _prefixes(keyed_candidates, frequency).select(F.col("Id").alias("CandidateId"), F.col("Len").alias("lc"), "Token")
+    lq, lc = F.col("lq"), F.col("lc")
+    pairs = (
+        query_prefix.join(candidate_prefix, "Token")
+        .where((F.lit(7) * lc >= F.lit(3) * lq) & (F.lit(7) * lq >= F.lit(3) * lc))
+        .select("QueryId", "CandidateId")
+        .distinct()
+        .join(keyed_queries.select(F.col("Id").alias("QueryId"), "Query"), "QueryId")
+        .join(keyed_candidates.select(F.col("Id").alias("CandidateId"), "Candidate"), "CandidateId")
+    )
     # Candidate pairs are few bytes but many CPU-heavy scores: spread them over
     # every core rather than letting adaptive execution pack them into the
     # handful of partitions their size alone would suggest.
