@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bracketry.functions import clipped_log_loss
-from bracketry.operators.model import ALL_ROWS, fit_season_models, model_feature_columns
-from bracketry.operators.quality import fold_audit, require_training_audit
+from bracketry.operators.model import ALL_ROWS, TrainingSet, model_feature_columns
 from bracketry.schemas import MATCHUP_IDENTITY, TARGET_COLUMN
 
 DEFAULT_FOLDS = 5
@@ -84,30 +83,31 @@ def resolve_test_seasons(matchups: DataFrame, test_seasons: list[int] | None) ->
     return sorted({int(s) for s in test_seasons})
 
 
-def require_valid_folds(matchups: DataFrame, test_seasons: list[int]) -> None:
-    """Raise ValueError, before any fit, for a season that cannot be backtested."""
-    bad = [row.asDict() for row in fold_audit(matchups, test_seasons).where(~F.col("Valid")).collect()]
-    if bad:
-        raise ValueError(f"Test seasons without test rows or earlier rows of both labels: {bad}")
-
-
 def walk_forward_backtest(
     matchups: DataFrame, test_seasons: list[int] | None = None, target: str = TARGET_COLUMN, *, include_final: bool = False
 ) -> BacktestResult:
     """Refit on earlier seasons for each test season and score that season.
 
-    ``matchups`` should be stored: the fit standardises it once and then reads
-    the persisted copy once per Newton pass. Seasons named twice are used
-    once. With ``include_final`` the model on all rows is fitted in the same
-    passes and returned as ``final_model``.
+    ``matchups`` should be stored. One per-season summary gives the audit,
+    the default seasons, the fold checks (all before any fit) and every
+    model's standardisation; the fit then reads the persisted rows once per
+    Newton pass. Seasons named twice are used once. With ``include_final``
+    the model on all rows is fitted in the same passes and returned as
+    ``final_model``.
     """
     features = model_feature_columns(matchups)
-    require_training_audit(matchups.select("Season", target, *features), target)
-    seasons = resolve_test_seasons(matchups, test_seasons)
-    require_valid_folds(matchups, seasons)
+    training = TrainingSet(matchups, features, target)
+    try:
+        training.require_audit()
+        seasons = training.latest_seasons(DEFAULT_FOLDS) if test_seasons is None else sorted({int(s) for s in test_seasons})
+        bad = [fold for fold in training.fold_report(seasons) if not fold["Valid"]]
+        if bad:
+            raise ValueError(f"Test seasons without test rows or earlier rows of both labels: {bad}")
+        models = training.fit(seasons + ([FINAL_FOLD] if include_final else []))
+    finally:
+        training.close()
 
     spark = matchups.sparkSession
-    models = fit_season_models(matchups.select("Season", target, *features), features, target, seasons + ([FINAL_FOLD] if include_final else []))
 
     probability = None
     for season in seasons:

@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bracketry.operators.quality import require_training_audit
 from bracketry.schemas import DIFF_PREFIX, TARGET_COLUMN
 from bracketry.sources import read_record, write_record, write_table
 
@@ -135,75 +134,129 @@ def _merge_moments(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int
     return n, mean, m2
 
 
-def fit_season_models(
-    rows: DataFrame,
-    features: list[str],
-    target: str = TARGET_COLUMN,
-    bounds: list[int] | None = None,
-    *,
-    max_iter: int = 100,
-    tol: float = 1e-11,
-) -> dict:
-    """Fit one penalised logistic model per season bound in one set of passes.
+class TrainingSet:
+    """Labelled rows prepared for fitting: persisted once, summarised per season.
 
-    The model for bound ``b`` trains on rows with ``Season < b``; the bound
-    ``ALL_ROWS`` (the default) trains on every row. Returns ``{bound: WinModel}``.
-
-    The training rows are persisted once. Standardisation comes from one
-    per-season aggregate of count, mean and squared deviations, merged exactly
-    on the driver for each bound. Each Newton pass then lets every task apply
-    every model's season mask to its own rows, so no row is copied per model.
+    One aggregate per season gives row and label counts, rows with a missing
+    input, bad labels, and each input's mean and squared deviations. The
+    training audit, the choice and validation of backtest seasons and the
+    standardisation of every model are all derived from that small table (one
+    row per season) on the driver, so they cost one pass together.
     """
-    bounds = sorted(set(bounds or [ALL_ROWS]))
-    k = len(features)
-    season = F.col("Season") if "Season" in rows.columns else F.lit(None).cast(T.IntegerType())
-    data = rows.select(
-        season.cast(T.IntegerType()).alias("_s"),
-        F.col(target).cast(T.DoubleType()).alias("_y"),
-        *[F.col(name).cast(T.DoubleType()).alias(f"_x{i}") for i, name in enumerate(features)],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_season = data.groupBy("_s").agg(
+
+    def __init__(self, rows: DataFrame, features: list[str], target: str = TARGET_COLUMN):
+        self.features = list(features)
+        self.target = target
+        k = len(features)
+        season = F.col("Season") if "Season" in rows.columns else F.lit(None).cast(T.IntegerType())
+        self.data = rows.select(
+            season.cast(T.IntegerType()).alias("_s"),
+            F.col(target).cast(T.DoubleType()).alias("_y"),
+            *[F.col(name).cast(T.DoubleType()).alias(f"_x{i}") for i, name in enumerate(features)],
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        missing = " OR ".join(f"(_x{i} IS NULL OR isnan(_x{i}))" for i in range(k)) or "false"
+        label = F.col("_y")
+        per_season = self.data.groupBy("_s").agg(
             F.count(F.lit(1)).alias("n"),
+            F.count_if(label == 1).alias("wins"),
+            F.count_if(label == 0).alias("losses"),
+            F.count_if(F.expr(missing)).alias("missing"),
+            F.count_if(label.isNull() | ~label.isin(0, 1)).alias("bad"),
             *[F.avg(f"_x{i}").alias(f"m{i}") for i in range(k)],
             *[F.var_pop(f"_x{i}").alias(f"v{i}") for i in range(k)],
         ).collect()
-        moments = {
-            row["_s"]: (
-                int(row["n"]),
-                np.array([float(row[f"m{i}"]) for i in range(k)]),
-                np.array([float(row[f"v{i}"]) * int(row["n"]) for i in range(k)]),
+        self.seasons = {}
+        for row in per_season:
+            n = int(row["n"])
+            means = np.array([float(row[f"m{i}"]) if row[f"m{i}"] is not None else np.nan for i in range(k)])
+            m2 = np.array([float(row[f"v{i}"]) * n if row[f"v{i}"] is not None else np.nan for i in range(k)])
+            self.seasons[row["_s"]] = dict(n=n, wins=int(row["wins"]), losses=int(row["losses"]), missing=int(row["missing"]), bad=int(row["bad"]), mean=means, m2=m2)
+
+    def close(self) -> None:
+        self.data.unpersist()
+
+    def audit(self) -> dict:
+        """The training audit (Rows, RowsMissingFeature, RowsBadLabel, Labels, Passed)."""
+        rows = sum(v["n"] for v in self.seasons.values())
+        missing = sum(v["missing"] for v in self.seasons.values())
+        bad = sum(v["bad"] for v in self.seasons.values())
+        labels = [label for label, count in ((0, sum(v["losses"] for v in self.seasons.values())), (1, sum(v["wins"] for v in self.seasons.values()))) if count]
+        return dict(Rows=rows, RowsMissingFeature=missing, RowsBadLabel=bad, Labels=labels, Passed=rows >= 1 and missing == 0 and bad == 0 and labels == [0, 1])
+
+    def require_audit(self) -> None:
+        audit = self.audit()
+        if not audit["Passed"]:
+            raise ValueError(f"Training data failed its audit: {audit}")
+
+    def latest_seasons(self, count: int) -> list[int]:
+        return sorted((s for s, v in self.seasons.items() if s is not None and v["n"] > 0), reverse=True)[:count]
+
+    def fold_report(self, test_seasons: list[int]) -> list[dict]:
+        """Test rows and earlier training rows with both labels per test season."""
+        report = []
+        for season in sorted(set(test_seasons)):
+            earlier = [v for s, v in self.seasons.items() if s is not None and s < season]
+            test = self.seasons.get(season, {"n": 0})["n"]
+            wins, losses = sum(v["wins"] for v in earlier), sum(v["losses"] for v in earlier)
+            report.append(
+                dict(TestSeason=season, TestRows=test, TrainingRows=sum(v["n"] for v in earlier), TrainingWins=wins, TrainingLosses=losses, Valid=test > 0 and wins > 0 and losses > 0)
             )
-            for row in per_season
-        }
+        return report
+
+    def fit(self, bounds: list[int] | None = None, *, max_iter: int = 100, tol: float = 1e-11) -> dict:
+        """One model per season bound (``Season < bound``; ``ALL_ROWS`` for all rows)."""
+        bounds = sorted(set(bounds or [ALL_ROWS]))
         params = {}
         for bound in bounds:
-            seasons = [s for s in moments if bound == ALL_ROWS or (s is not None and s < bound)]
-            n, mean, m2 = _merge_moments([moments[s] for s in sorted(seasons, key=lambda v: (v is None, v or 0))])
+            seasons = [s for s in self.seasons if bound == ALL_ROWS or (s is not None and s < bound)]
+            ordered = sorted(seasons, key=lambda v: (v is None, v or 0))
+            n, mean, m2 = _merge_moments([(self.seasons[s]["n"], self.seasons[s]["mean"], self.seasons[s]["m2"]) for s in ordered])
             if n == 0:
                 raise ValueError(f"No training rows before season {bound}")
             sd = np.sqrt(np.maximum(m2 / n, 0.0))
             sd = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mean)), sd, 0.0)
             known = [s for s in seasons if s is not None]
             params[bound] = (n, mean, sd, max(known) if known else None)
+        k = len(self.features)
         theta = {bound: np.zeros(k + 1) for bound in bounds}
-        solved = _newton(data, theta, {b: (params[b][1], params[b][2]) for b in bounds}, k, max_iter, tol)
+        solved = _newton(self.data, theta, {b: (params[b][1], params[b][2]) for b in bounds}, k, max_iter, tol)
+        return {
+            bound: WinModel(
+                feature_columns=list(self.features),
+                coefficients=[float(v) for v in solved[bound][1:]],
+                intercept=float(solved[bound][0]),
+                means=[float(v) for v in params[bound][1]],
+                scales=[float(v) for v in params[bound][2]],
+                trained_through_season=params[bound][3],
+                training_rows=params[bound][0],
+                target_column=self.target,
+            )
+            for bound in bounds
+        }
+
+
+def fit_season_models(
+    rows: DataFrame,
+    features: list[str],
+    target: str = TARGET_COLUMN,
+    bounds: list[int] | None = None,
+    *,
+    max_iter: int = 100,
+    tol: float = 1e-11,
+) -> dict:
+    """Fit one penalised logistic model per season bound in one set of passes.
+
+    The model for bound ``b`` trains on rows with ``Season < b``; the bound
+    ``ALL_ROWS`` (the default) trains on every row. Returns ``{bound: WinModel}``.
+    Standardisation comes from per-season counts, means and squared deviations
+    merged exactly on the driver; each Newton pass lets every task apply every
+    model's season mask to its own rows, so no row is copied per model.
+    """
+    training = TrainingSet(rows, features, target)
+    try:
+        return training.fit(bounds, max_iter=max_iter, tol=tol)
     finally:
-        data.unpersist()
-
-    return {
-        bound: WinModel(
-            feature_columns=list(features),
-            coefficients=[float(v) for v in solved[bound][1:]],
-            intercept=float(solved[bound][0]),
-            means=[float(v) for v in params[bound][1]],
-            scales=[float(v) for v in params[bound][2]],
-            trained_through_season=params[bound][3],
-            training_rows=params[bound][0],
-            target_column=target,
-        )
-        for bound in bounds
-    }
+        training.close()
 
 
 def _partial_sums(models: dict, k: int):
@@ -288,9 +341,12 @@ def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int,
 
 def fit_win_model(matchups: DataFrame, target: str = TARGET_COLUMN) -> WinModel:
     """Fit the win model on every row; the training audit must pass first."""
-    features = model_feature_columns(matchups)
-    require_training_audit(matchups.select(*[c for c in ["Season"] if c in matchups.columns], target, *features), target)
-    return fit_season_models(matchups, features, target)[ALL_ROWS]
+    training = TrainingSet(matchups, model_feature_columns(matchups), target)
+    try:
+        training.require_audit()
+        return training.fit([ALL_ROWS])[ALL_ROWS]
+    finally:
+        training.close()
 
 
 def model_metadata(spark: SparkSession, model: WinModel) -> DataFrame:
