@@ -59,8 +59,14 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_features(features: DataFrame, path: str) -> None:
-    """Replace the stored feature table, one folder per season."""
-    write_table(features, path, partition_by=["Season"])
+    """Replace the stored feature table, one folder per season.
+
+    Rows are range-partitioned on (Season, TeamID) first, so each task holds
+    a contiguous block of seasons and writes to one or two season folders:
+    few files per season, while the write stays spread over many tasks
+    (a shuffle on the few season values alone would not be).
+    """
+    write_table(features.repartitionByRange("Season", "TeamID"), path, partition_by=["Season"])
 
 
 def report_incomplete(oriented: DataFrame, sample: int = 5) -> int:
