@@ -227,7 +227,9 @@ def upsert_season_features(spark: SparkSession, games: DataFrame, seeds: DataFra
     """
     seasons = sorted({int(s) for s in changed_seasons})
     fresh = feat.team_season_features(games.where(F.col("Season").isin(seasons)), seeds.where(F.col("Season").isin(seasons)))
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Season").parquet(table_path)
+    fresh.repartitionByRange("Season", "TeamID").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Season").parquet(
+        table_path
+    )
     return read_features(spark, table_path)
 
 

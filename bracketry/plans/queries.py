@@ -294,6 +294,13 @@ def model_save(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.read_model_metadata(spark, path)
 
 
+def model_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The final model stored and loaded back (metadata checked): its coefficients as loaded."""
+    path = scratch_path(spark, "model")
+    mdl.save_model(spark, mdl.fit_win_model(_training(spark, folder)), path)
+    return mdl.load_model(spark, path).coefficient_table(spark)
+
+
 def training_read_or_build(spark: SparkSession, folder: str) -> DataFrame:
     """The training table, stored once and reused when a complete copy exists."""
     return _training(spark, folder)

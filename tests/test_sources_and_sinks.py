@@ -134,3 +134,11 @@ def test_delimited_round_trip_keeps_empty_text_and_nulls(spark, scratch):
     back = read_delimited(spark, f"{scratch}/predictions", PREDICTION_SCHEMA)
     assert back.schema == df.schema
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_loaded_model_has_the_fitted_coefficients(spark, sf001):
+    loaded = {r.Feature: r.Coefficient for r in queries.model_load(spark, sf001).collect()}
+    fitted = {r.Feature: r.Coefficient for r in queries.fit_win_model(spark, sf001).collect()}
+    assert set(loaded) == set(fitted) and len(loaded) == 26
+    for name, value in fitted.items():
+        assert loaded[name] == pytest.approx(value, rel=1e-9, abs=1e-12)
