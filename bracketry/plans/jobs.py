@@ -170,6 +170,15 @@ def predict_requested_games(
     return spark.read.parquet(output_path)
 
 
+def report_holdout_audit(results: DataFrame, holdout_season: int, expected_rows: int | None = None) -> dict[str, int]:
+    """Run the holdout audit (one small job) and log the rules with violations."""
+    counts = {row.Rule: row.Violations for row in qa.holdout_audit(results, holdout_season, expected_rows).collect()}
+    broken = [f"{rule}={n}" for rule, n in counts.items() if n]
+    if broken:
+        log.warning("Held-out results break audit rules: %s", ", ".join(broken))
+    return counts
+
+
 @dataclass(frozen=True)
 class HoldoutReport:
     predictions: DataFrame
@@ -208,9 +217,7 @@ def evaluate_holdout_season(
     """
     ho.require_holdout_model(model, holdout_season)
     results = read_holdout(read_table(spark, data_dir, "holdout_results"))
-    broken = [f"{row.Rule}={row.Violations}" for row in qa.holdout_audit(results, holdout_season, expected_rows).collect() if row.Violations]
-    if broken:
-        log.warning("Held-out results break audit rules: %s", ", ".join(broken))
+    report_holdout_audit(results, holdout_season, expected_rows)
     teams = read_table(spark, data_dir, "teams", with_row_order=True)
     report = evaluate_holdout(results, read_features(spark, features_path), teams, model, holdout_season)
     write_holdout_report(report, report_dir)

@@ -205,7 +205,7 @@ def holdout_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def fold_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows and earlier training rows with both labels for each default backtest season."""
-    training = training_matchups(spark, folder)
+    training = _training(spark, folder)
     return qa.fold_audit(training, bt.resolve_test_seasons(training, None))
 
 
@@ -246,15 +246,14 @@ def load_and_profile_dataset(spark: SparkSession, folder: str) -> DataFrame:
     data = load_dataset(spark, folder, include_rankings=True)
     unknown = qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams)
     tables = {name: data.tables()[name] for name in ["teams", "regular_games", "tourney_games", "tourney_seeds", "rankings"]}
-    count = unknown.count()
-    report_unknown_team_ids(unknown)
+    count = report_unknown_team_ids(unknown)
     return pf.dataset_profile(tables).withColumn("UnknownTeamIDs", F.lit(count).cast("bigint"))
 
 
 def holdout_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out results read by name with blank text as empty strings, audited."""
     results = read_holdout(read_table(spark, folder, "holdout_results"))
-    qa.holdout_audit(results, HOLDOUT_SEASON).collect()
+    jobs.report_holdout_audit(results, HOLDOUT_SEASON)
     return results
 
 
