@@ -89,3 +89,28 @@ def test_unknown_ids_do_not_depend_on_partitioning(spark):
     one = sorted(r.TeamID for r in qa.unknown_team_ids(games(spark, rows).coalesce(1), games(spark, rows).limit(0), seeds(spark, []), known).collect())
     many = sorted(r.TeamID for r in qa.unknown_team_ids(games(spark, rows).repartition(6), games(spark, rows).limit(0), seeds(spark, []), known).collect())
     assert one == many == [100, 101, 102]
+
+
+def test_a_team_in_a_third_of_all_games_gives_whole_results(spark):
+    # Team 1 plays in every third game; the other games spread over 40 teams.
+    rows = []
+    for i in range(600):
+        season = 2020 + i % 2
+        if i % 3 == 0:
+            w, l = (1, 2 + i % 40) if i % 2 == 0 else (2 + i % 40, 1)
+        else:
+            w, l = 2 + i % 40, 2 + (i * 7 + 1) % 40
+        rows.append((season, w, l, 70 + i % 9, 60 + i % 7, i % 11 == 0))
+    built = []
+    for day, (season, w, l, ws, ls, null_or) in enumerate(rows):
+        line = dict(WINNER_LINE, OR=None) if null_or else WINNER_LINE
+        built.append(game(season, day % 130, w, ws, l, ls, wline=line))
+    table = feat.team_season_features(games(spark, built).repartition(12), seeds(spark, []))
+    got = {(r.Season, r.TeamID): r for r in table.collect()}
+    want = expected_features(rows)
+    assert set(got) == set(want)
+    assert got[(2020, 1)].Games == sum(1 for r in rows if r[0] == 2020 and 1 in (r[1], r[2])) + sum(1 for r in rows if r[0] == 2020 and r[1] == r[2] == 1)
+    for key, expected in want.items():
+        for name, value in expected.items():
+            actual = getattr(got[key], name)
+            assert (actual is None) if value is None else actual == pytest.approx(value, rel=1e-12), (key, name)
