@@ -152,7 +152,7 @@ def _prefixes(keyed: DataFrame, frequency: DataFrame) -> DataFrame:
     )
     keep = F.col("Len") - F.floor((F.lit(3) * F.col("Len") + F.lit(6)) / F.lit(7)) + F.lit(1)
     order = Window.partitionBy("Id").orderBy("Frequency", "Token")
-    return ranked.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= keep).select("Id", "Len", "Token")
+    return ranked.withColumn("Pos", F.row_number().over(order)).where(F.col("Pos") <= keep).select("Id", "Len", "Token", "Pos")
 
 
 def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
@@ -177,14 +177,25 @@ def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
     keyed_queries = _keyed(queries, "Query")
     keyed_candidates = _keyed(candidates.select("Candidate"), "Candidate")
     frequency = _tokens(keyed_candidates).groupBy("Token").agg(F.count(F.lit(1)).alias("Frequency"))
-    query_prefix = _prefixes(keyed_queries, frequency).select(F.col("Id").alias("QueryId"), F.col("Len").alias("lq"), "Token")
-    candidate_prefix = _prefixes(keyed_candidates, frequency).select(F.col("Id").alias("CandidateId"), F.col("Len").alias("lc"), "Token")
+    query_prefix = _prefixes(keyed_queries, frequency).select(
+        F.col("Id").alias("QueryId"), F.col("Len").alias("lq"), "Token", F.col("Pos").alias("pq")
+    )
+    candidate_prefix = _prefixes(keyed_candidates, frequency).select(
+        F.col("Id").alias("CandidateId"), F.col("Len").alias("lc"), "Token", F.col("Pos").alias("pc")
+    )
     lq, lc = F.col("lq"), F.col("lc")
+    # Positional filter: both token lists follow one global order, so the first
+    # shared prefix token is the pair's first common token, and at most one
+    # token plus those after it on the shorter remainder can match. A pair
+    # needs an overlap of ceil(0.3 (|c| + |q|)) to reach the cutoff.
+    needed = F.floor((F.lit(3) * (lc + lq) + F.lit(9)) / F.lit(10))
     pairs = (
         query_prefix.join(candidate_prefix, "Token")
         .where((F.lit(7) * lc >= F.lit(3) * lq) & (F.lit(7) * lq >= F.lit(3) * lc))
+        .groupBy("QueryId", "CandidateId", "lq", "lc")
+        .agg(F.min("pq").alias("pq"), F.min("pc").alias("pc"))
+        .where(F.lit(1) + F.least(lc - F.col("pc"), lq - F.col("pq")) >= needed)
         .select("QueryId", "CandidateId")
-        .distinct()
         .join(keyed_queries.select(F.col("Id").alias("QueryId"), "Query"), "QueryId")
         .join(keyed_candidates.select(F.col("Id").alias("CandidateId"), "Candidate"), "CandidateId")
     )
