@@ -7,7 +7,6 @@ from bracketry.functions.expressions import (
     clipped_log_loss,
     first_digit_run,
     loser_location,
-    sigmoid,
     strip_unicode_space,
 )
 
@@ -18,6 +17,5 @@ __all__ = [
     "clipped_log_loss",
     "first_digit_run",
     "loser_location",
-    "sigmoid",
     "strip_unicode_space",
 ]

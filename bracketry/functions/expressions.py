@@ -36,10 +36,6 @@ def loser_location(winner_location: Column) -> Column:
     )
 
 
-def sigmoid(z: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-
-
 def clipped_log_loss(probability: Column, label: Column) -> Column:
     """Per-row binary log loss with the probability clipped to [eps, 1 - eps]."""
     q = F.least(F.greatest(probability, F.lit(LOG_LOSS_EPSILON)), F.lit(1.0 - LOG_LOSS_EPSILON))

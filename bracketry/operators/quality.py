@@ -7,7 +7,7 @@ are combined into single aggregates so a check costs one pass over its input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,7 +181,7 @@ def violation_preview(unknown_ids: DataFrame, incomplete: DataFrame, unknown_lim
     return ids.unionByName(games)
 
 
-def validation_summary(spark: SparkSession, counts: dict[str, DataFrame]) -> DataFrame:
+def validation_summary(counts: dict[str, DataFrame]) -> DataFrame:
     """One row per check with its violation count and whether it passed.
 
     ``counts`` maps check names to one-row DataFrames with a ``Violations``

@@ -91,14 +91,12 @@ def resolve_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
 # Suggestions
 
 
-def similarity(candidate: str, query: str) -> float:
-    """Ratcliff/Obershelp ratio 2M / (|candidate| + |query|), candidate first."""
-    return difflib.SequenceMatcher(None, candidate, query).ratio()
-
-
 def _pair_scorer(cutoff: float):
     """A map function over Arrow batches of (Query, Candidate) keeping scores >= cutoff.
 
+    The score is the Ratcliff/Obershelp ratio 2M / (|candidate| + |query|)
+    with the candidate as the first string (difflib's ``ratio``).
+
     difflib's cheap upper bounds skip the full match for hopeless pairs. The
     function is a closure so it travels to executors by value.
     """

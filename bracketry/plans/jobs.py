@@ -258,7 +258,7 @@ def validation_summary(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     """One violation count per check; strict mode raises with a bounded sample."""
     data = load_dataset(spark, data_dir)
     results = read_holdout(read_table(spark, data_dir, "holdout_results"))
-    summary = qa.validation_summary(spark, validation_checks(data, results))
+    summary = qa.validation_summary(validation_checks(data, results))
     if strict:
         team_seasons = materialize(feat.team_season_features(data.regular_games, data.tourney_seeds))
         oriented = mu.oriented_matchups(data.tourney_games, team_seasons, data.teams)

@@ -12,7 +12,7 @@ from bracketry.operators import holdout as ho
 from bracketry.operators import model as mdl
 from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
-from bracketry.operators.quality import holdout_audit
+from bracketry.operators.quality import holdout_audit, require_holdout_audit
 from bracketry.plans import queries
 from bracketry.schemas import TABLE_SCHEMAS
 from fixtures import teams
@@ -163,6 +163,9 @@ def test_holdout_audit_counts_each_rule(spark):
     )
     rules = {row.Rule: row.Violations for row in holdout_audit(results, 2026, expected_rows=67).collect()}
     assert rules == {"row_count": 1, "season": 1, "same_team": 1, "score_order": 1, "duplicate_game": 2}
+    with pytest.raises(ValueError, match="duplicate_game"):
+        require_holdout_audit(results, 2026)
+    require_holdout_audit(results.limit(1), 2026, expected_rows=1)
 
 
 def test_winner_decision_flags(spark):
