@@ -77,3 +77,21 @@ def test_streamed_holdout_matches_batch_and_refuses_late_model(spark, odd, scrat
     late = mdl.WinModel(feature_columns=["Diff_AvgPointMargin"], coefficients=[0.1], intercept=0.0, trained_through_season=2026)
     with pytest.raises(ValueError):
         stream_scoring.start_holdout_scoring(stream, lookups, late, f"{scratch}/late", f"{scratch}/late_checkpoint")
+
+
+def test_compacted_records_equal_the_full_log(spark, odd, scratch):
+    source = f"{scratch}/source"
+    games = spark.read.parquet(f"{odd}/regular_games.parquet")
+    first, second = games.randomSplit([0.6, 0.4], seed=5)
+    first.repartition(3).write.parquet(f"{source}/regular_games.parquet")
+    out, ckpt = f"{scratch}/records", f"{scratch}/checkpoint"
+    records.start_season_records(stream_table(spark, source, "regular_games", files_per_trigger=1), out, ckpt).awaitTermination()
+    covered = records.compact_season_records(spark, out, f"{scratch}/snapshot")
+    second.repartition(2).write.mode("append").parquet(f"{source}/regular_games.parquet")
+    records.start_season_records(stream_table(spark, source, "regular_games", files_per_trigger=1), out, ckpt).awaitTermination()
+    assert covered >= 2
+    combined = records.read_season_records(spark, out, f"{scratch}/snapshot").toPandas()
+    expected = batch_records(queries.read_table(spark, odd, "regular_games")).select(*records.RECORD_COLUMNS).toPandas()
+    assert_same_rows(combined, expected)
+    records.compact_season_records(spark, out, f"{scratch}/snapshot2", f"{scratch}/snapshot")
+    assert_same_rows(records.read_season_records(spark, out, f"{scratch}/snapshot2").toPandas(), expected)
