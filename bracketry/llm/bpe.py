@@ -41,7 +41,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of byte-level BPE vocabularies of this family.
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Parts a task remembers, and the longest such part in characters.
-REMEMBERED, LONGEST = 300_000, 48
+REMEMBERED, LONGEST = 600_000, 48
 NONE = np.int32(2**31 - 1)
 
 
@@ -73,7 +73,8 @@ class Merges:
     def __init__(self, tokenizer: str):
         found = json.loads(tokenizer)
         letters, vocabulary = byte_letters(), found["model"]["vocab"]
-        raw = lambda token: bytes(map(letters.__getitem__, token))
+        suffix = found["model"].get("end_of_word_suffix") or ""  # carried by the last letter of a piece
+        raw = lambda token: bytes(map(letters.__getitem__, token.removesuffix(suffix)))
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in found["model"]["merges"]]
         self.specials = {t["content"]: t["id"] for t in found.get("added_tokens", [])}
         self.size = max([*vocabulary.values(), *self.specials.values()]) + 1
@@ -83,7 +84,7 @@ class Merges:
                 self.token_bytes[k] = raw(token)
         for token, k in self.specials.items():
             self.token_bytes[k] = token.encode()
-        self.of_byte = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])], np.int32)
+        self.of_byte, self.of_last = (np.array([vocabulary[c + end] for c, _ in sorted(letters.items(), key=lambda x: x[1])], np.int32) for end in ("", suffix))
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order.astype(np.int32)
@@ -106,7 +107,10 @@ class Merges:
             lengths = np.array([len(parts[k]) for k in rows])
             filled = np.arange(width) < lengths[:, None]
             ids = np.full((len(rows), width + 1), -1, np.int32)
-            ids[:, :width][filled] = self.of_byte[np.frombuffer(b"".join(parts[k] for k in rows), np.uint8)]
+            letters = np.frombuffer(b"".join(parts[k] for k in rows), np.uint8)
+            ids[:, :width][filled] = self.of_byte[letters]
+            some = lengths > 0
+            ids[some, lengths[some] - 1] = self.of_last[letters[np.cumsum(lengths)[some] - 1]]
             ranks = np.full((len(rows), width + 1), NONE, np.int32)
             ranks[:, :width] = self.rank(ids[:, :-1], ids[:, 1:])
             while len(rows):
@@ -115,8 +119,11 @@ class Merges:
                 best = ranks[line, at]
                 ready = best == NONE
                 if ready.any():
-                    for k, row in zip(rows[ready], ids[ready]):
-                        out[k] = row[row >= 0].astype("<u4").tobytes()
+                    done = ids[ready]
+                    flat, end = done[done >= 0].astype("<u4").tobytes(), 0
+                    for k, size in zip(rows[ready].tolist(), (4 * (done >= 0).sum(1)).tolist()):
+                        out[k] = flat[end : end + size]
+                        end += size
                     rows, ids, ranks, at, best = rows[~ready], ids[~ready], ranks[~ready], at[~ready], best[~ready]
                     line = line[: len(rows)]
                     if not len(rows):
@@ -171,11 +178,15 @@ class Encoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new short parts side by side and remember them."""
-        split = [self.pattern.findall(p) for p in parts]
-        pieces = list(set(chain.from_iterable(split)))
-        ids = dict(zip(pieces, self.merges.merge_all([p.encode() for p in pieces])))
+        split = []
+        for part in parts:
+            word = part.rstrip(".,")  # the common case: one word, then perhaps punctuation
+            plain = word.isalpha() or word[:1] == " " and word[1:].isalpha()
+            split.append((word, part[len(word) :]) if plain else self.pattern.findall(part))
+        pieces = list(set(chain.from_iterable(split)).difference(self.known))
+        self.known |= zip(pieces, self.merges.merge_all([p.encode() for p in pieces]))
         for part, found in zip(parts, split):
-            self.known[part] = b"".join(map(ids.__getitem__, found))
+            self.known[part] = b"".join(map(self.known.__getitem__, found))
 
     def parts(self, text: str) -> list[str]:
         """Cuts a text before single spaces between other characters, where no token reaches across."""

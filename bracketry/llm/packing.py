@@ -28,14 +28,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .bpe import Merges
 from .common import stored, whole_text
 
 #: Words whose ids a task remembers, and the longest such word in bytes.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 600_000, 64
 
 
 def dominant_set(counts: np.ndarray, size: int) -> list[int] | None:
@@ -133,42 +134,59 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids of whole texts, word by word, for tokenizers that drop white space.
+    """Token ids of whole texts, word by word, for lower-case tokenizers that drop white space.
 
     No token of such a tokenizer spans white space, so a word's ids are the
-    same in every text. Ids are packed as little-endian unsigned 32-bit.
+    same in every text. Ids are packed as little-endian unsigned 32-bit. Plain
+    words are merged side by side; all others go through the library.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, merges: Merges):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer, self.merges = Tokenizer.from_str(tokenizer), merges
         self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {"": b""}
+
+    def _learn(self, new: list[bytes]) -> None:
+        plain, others = [], []
+        for word in new:
+            text = word.decode()
+            core = text.rstrip(".,")
+            if core.isalpha() and (core.isascii() or max(core) < "\u0100"):
+                plain.append((word, core.lower(), text[len(core) :]))
+            else:
+                others.append(word)
+        pieces = list({p for _, core, rest in plain for p in (core, rest)}.difference(self.pieces))
+        self.pieces |= zip(pieces, self.merges.merge_all([p.encode() for p in pieces]))
+        for word, core, rest in plain:
+            self.known[word] = self.pieces[core] + self.pieces[rest]
+        for start in range(0, len(others), 10_000):
+            part = others[start : start + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
+        split = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
+            self.known, self.pieces = {}, {"": b""}
             new = set().union(*split)
-        new = list(new)
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(list(new))
         for tokens in split:
             yield b"".join(map(self.known.__getitem__, tokens))
         for word in new:
             if len(word) > LONGEST:
                 del self.known[word]
+                self.pieces.pop(word.decode().rstrip(".,").lower(), None)
 
 
-def _pieces(tokenizer: str, capacity: int, end_id: int):
+def _pieces(tokenizer: Broadcast, capacity: int, end_id: int):
     """Task step: tokenise, cut, and number the pieces of each length within the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, task = WordEncoder(*tokenizer.value), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
@@ -193,10 +211,11 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """One row for each piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     ``tokenizer_file``: a ``tokenizers`` JSON file, read on the driver and
-    sent to the tasks. Its tokenizer must drop white space.
+    sent to the tasks. Its tokenizer must drop white space and letter case.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
-    run = _pieces(Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
+    content = Path(tokenizer_file).read_text(encoding="utf-8")
+    run = _pieces(docs.sparkSession.sparkContext.broadcast((content, Merges(content))), capacity, end_id)
     pieces = stored(texts.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, place bigint"), "pieces")
     by_task = stored(pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)

@@ -35,7 +35,7 @@ def check(df, capacity=2048):
 
 
 def test_odd_texts(spark):
-    check(documents(spark, [*ODD, "x<|endoftext|>y", "İstanbul ΑΣ Σ", "don't we'll 12 ½ a\x1cb"], extra=CLASHING), 64)
+    check(documents(spark, [*ODD, "x<|endoftext|>y", "İstanbul ΑΣ Σ", "Été, ÀB. Word. word, .,. µm ªº ÿ ŸÏ "+"y"*90+". don't we'll 12 ½ a\x1cb"], extra=CLASHING), 64)
     assert packed_sequences(documents(spark, []), FILE).count() == 0
 
 
