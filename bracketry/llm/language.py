@@ -181,7 +181,7 @@ def training_sample(docs: DataFrame, usable: Column, per_language: int) -> list:
     return labelled.where(F.pmod("draw", F.lit(1_000_003)) < share * 1_000_003).orderBy("draw", "text").select("text", "lang").collect()
 
 
-def document_languages(docs: DataFrame, usable: Column, per_language: int = 250) -> DataFrame:
+def document_languages(docs: DataFrame, usable: Column, per_language: int = 150) -> DataFrame:
     """One row for each document: doc_id, lang_pred, score.
 
     ``usable`` tells which rows of ``docs`` may be learned from;

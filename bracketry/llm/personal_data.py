@@ -123,7 +123,8 @@ def disclosing_terms(docs: DataFrame, width: int = 8, min_evidence: int = 3, gen
     total = texts.select("text_key").distinct().count()
     with_entity = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
     held = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))).alias("term"))
-    with_term = held.join(proven.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
+    wanted = stored(proven.select("term").distinct(), "proven-terms")  # stored, so that its size decides how it is joined
+    with_term = held.join(wanted, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
     shares = proven.join(with_entity, "entity").join(with_term, "term")
     shared = F.log(F.col("both") * total / (F.col("of_entity") * F.greatest("of_term", "both"))) / F.log(F.lit(float(total)) / F.col("of_entity"))
     worst = shares.where(F.col("of_entity") < total).groupBy("term").agg(F.max(shared).alias("disclosed"))
