@@ -18,7 +18,7 @@ Plan shape, for regular-season games G and seeds S:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -138,12 +138,14 @@ def schedule_strength(games: DataFrame) -> DataFrame:
     """Mean opponent win rate over the games a team played in a season.
 
     An opponent met twice counts twice, and its win rate includes its games
-    against this team. Win rates come from the same meeting counts, so the
-    whole computation reads three columns of the games once.
+    against this team. What a team lost its opponents won, so win rates come
+    from a window over the same meeting counts: one scan of three columns, no
+    join, and a window never holds more rows than a team has opponents.
     """
     met = meetings(games)
-    win_rates = met.groupBy("Season", "TeamID").agg((F.sum("MeetingWins") / F.sum("Meetings")).alias("OpponentWinPct"))
-    weighted = met.join(win_rates.withColumnRenamed("TeamID", "OpponentID"), ["Season", "OpponentID"], "left")
+    opponent = Window.partitionBy("Season", "OpponentID")
+    won_by_opponent = F.sum(F.col("Meetings") - F.col("MeetingWins")).over(opponent) / F.sum("Meetings").over(opponent)
+    weighted = met.withColumn("OpponentWinPct", F.when(F.col("OpponentID").isNotNull(), won_by_opponent))
     return weighted.groupBy(*TEAM_SEASON_KEYS).agg(
         (F.sum(F.col("Meetings") * F.col("OpponentWinPct")) / F.sum("Meetings")).alias("StrengthOfSchedule")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bracketry.functions import ascii_digits, casefold, strip_unicode_space
+from bracketry.schemas import ROW_ORDER
 
 SUGGESTION_CUTOFF = 0.6
 SUGGESTION_COUNT = 3
@@ -156,8 +157,8 @@ def _prefixes(keyed: DataFrame, frequency: DataFrame) -> DataFrame:
 def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
     """Up to three close team names for each unresolved name reference.
 
-    Query, Rank, Suggestion (display name) and Score >= 0.6, best first; equal
-    scores rank the greater folded name first. Suggestions never resolve a
+    Query, Rank, Suggestion (the spelling listed last) and Score >= 0.6, best
+    first; equal scores rank the greater folded name first. Suggestions never resolve a
     request.
     """
     queries = (
@@ -166,10 +167,11 @@ def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
         .where(F.col("Query") != "")
         .distinct()
     )
+    listed = F.col(ROW_ORDER) if ROW_ORDER in teams.columns else F.monotonically_increasing_id()
     candidates = (
-        teams.select(casefold(F.col("TeamName")).alias("Candidate"), "TeamID", "TeamName")
+        teams.select(casefold(F.col("TeamName")).alias("Candidate"), "TeamName", F.struct(listed.alias("listed"), "TeamID").alias("place"))
         .groupBy("Candidate")
-        .agg(F.max_by("TeamName", "TeamID").alias("Suggestion"))
+        .agg(F.max_by("TeamName", "place").alias("Suggestion"))
         .where(F.length("Candidate") > 0)
     )
     keyed_queries = _keyed(queries, "Query")

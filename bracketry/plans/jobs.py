@@ -189,8 +189,8 @@ class HoldoutReport:
 def evaluate_holdout(
     results: DataFrame, team_seasons: DataFrame, teams: DataFrame, model: mdl.WinModel, holdout_season: int = ho.DEFAULT_HOLDOUT_SEASON
 ) -> HoldoutReport:
-    """Predictions, per-round metrics and a summary for a held-out season."""
-    predictions = ho.holdout_evaluation(results, team_seasons, teams, model, holdout_season)
+    """Predictions, per-round metrics and a summary for a held-out season; games are scored once."""
+    predictions = materialize(ho.holdout_evaluation(results, team_seasons, teams, model, holdout_season))
     return HoldoutReport(predictions, ho.round_accuracy(predictions), ho.holdout_summary(predictions, model, holdout_season))
 
 
@@ -230,19 +230,17 @@ def upsert_season_features(spark: SparkSession, games: DataFrame, seeds: DataFra
     A season's features depend only on that season's games and seeds, so the
     season filter is pushed into the scans and only those partitions are
     rewritten (dynamic partition overwrite); other seasons' files are not
-    touched. Rerunning gives the same table. A changed season left with no
-    games has nothing to replace its stored rows with; it is logged and left
-    as it was.
+    touched. Rerunning gives the same table. The partition of a changed season
+    left with no games is replaced by an empty one.
     """
     seasons = sorted({int(s) for s in changed_seasons})
     fresh = materialize(feat.team_season_features(games.where(F.col("Season").isin(seasons)), seeds.where(F.col("Season").isin(seasons))))
     present = {row.Season for row in fresh.select("Season").distinct().collect()}
-    empty = [season for season in seasons if season not in present]
-    if empty:
-        log.warning("Changed seasons without any games keep their stored rows: %s", empty)
     fresh.repartitionByRange("Season", "TeamID").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Season").parquet(
         table_path
     )
+    for season in set(seasons) - present:
+        write_table(fresh.drop("Season").limit(0), f"{table_path}/Season={season}")
     return read_features(spark, table_path)
 
 

@@ -22,8 +22,9 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as headed comma-separated part files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite ``path`` with ``df`` as headed comma-separated part files, blanks around text kept."""
+    kept = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**kept).csv(path)
 
 
 # Null marker for reading delimited files: Spark writes null as an empty field

@@ -63,6 +63,12 @@ def brute_force_suggestions(queries_, names, n=3, cutoff=0.6):
     return out
 
 
+def test_suggestion_uses_the_spelling_listed_last(spark):
+    named = teams(spark, [(9, "Ullin Valley"), (2, "ULLIN VALLEY"), (1, "Ullin valley")]).coalesce(1)
+    resolved = rs.resolve_teams(requests(spark, [(2026, "ulin valley", "1")]), named)
+    assert [r.Suggestion for r in rs.suggest_teams(resolved, named).collect()] == ["Ullin valley"]
+
+
 def test_suggestions_match_brute_force(spark):
     names = [(1, "Michigan"), (2, "Michigan St"), (3, "abw"), (4, "abx"), (5, "aby"), (6, "abz"), (7, "Ohio St"), (8, "Ohio"), (9, "Indiana")]
     named = teams(spark, names)

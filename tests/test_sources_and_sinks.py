@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bracketry.operators import features as feat
+from bracketry.operators import holdout, scoring
 from bracketry.operators.holdout import PREDICTION_SCHEMA
 from bracketry.operators import model as mdl
 from bracketry.plans import jobs, queries
@@ -96,6 +97,39 @@ def test_upsert_replaces_only_changed_seasons(spark, sf001, scratch):
     assert_same_rows(result.toPandas(), queries.team_season_features(spark, sf001).toPandas())
 
 
+def test_upsert_empties_a_season_without_games(spark, sf001, scratch):
+    path = f"{scratch}/features"
+    games, seeds = read_table(spark, sf001, "regular_games"), read_table(spark, sf001, "tourney_seeds")
+    jobs.write_features(feat.team_season_features(games, seeds), path)
+    fewer = games.where("Season != 2012")
+    result = jobs.upsert_season_features(spark, fewer, seeds, path, [2012, 2013])
+    assert_same_rows(result.toPandas(), feat.team_season_features(fewer, seeds).toPandas())
+
+
+def test_whole_jobs_store_what_they_return(spark, sf001, scratch):
+    tables = jobs.build_feature_tables(spark, sf001, f"{scratch}/features", f"{scratch}/matchups")
+    result, model = jobs.train_and_backtest(spark, sf001, f"{scratch}/matchups", f"{scratch}/backtest", f"{scratch}/model")
+    stored = read_delimited(spark, f"{scratch}/backtest/predictions", result.predictions.schema)
+    assert_same_rows(stored.toPandas(), result.predictions.toPandas())
+    # Results whose names are padded with blanks for this test.
+    padded = f"{scratch}/padded"
+    for name in ("teams", "holdout_results"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        for column in {"TeamName", "WTeamName", "LTeamName"} & set(table.columns):
+            table = table.withColumn(column, F.concat(F.lit(" "), column, F.lit("  ")))
+        table.coalesce(1).write.parquet(f"{padded}/{name}.parquet")
+    evaluated = jobs.evaluate_holdout_season(spark, padded, model, tables.features_path, f"{scratch}/holdout")
+    results = read_holdout(read_table(spark, padded, "holdout_results"))
+    direct = holdout.holdout_evaluation(results, tables.team_seasons, read_table(spark, padded, "teams", with_row_order=True), model)
+    assert_same_rows(evaluated.toPandas(), direct.toPandas())
+    assert evaluated.where("ActualWinnerName like ' %  '").count() == evaluated.count() > 0
+    requests = read_table(spark, sf001, "pair_requests")
+    teams = read_table(spark, sf001, "teams", with_row_order=True)
+    predicted = jobs.predict_requested_games(spark, requests, teams, tables.features_path, f"{scratch}/model", f"{scratch}/predicted")
+    assert predicted.count() == requests.count()
+    assert_same_rows(predicted.toPandas(), scoring.predict_pairs(requests, teams, tables.team_seasons, model).toPandas())
+
+
 def test_backtest_and_holdout_reports_read_back(spark, sf001):
     summary = queries.backtest_report_sink(spark, sf001).first()
     direct = queries.backtest_summary(spark, sf001).first()
