@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import packed, stored, whole_text, with_texts, words
+from .common import packed, stored, whole_text, words
 
 #: Characters counted as symbols.
 SYMBOLS = "#*$%&|<>"
@@ -78,10 +78,12 @@ def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
     rows = packed(docs).withColumn("host", F.coalesce(F.col(f"row.`{host}`"), F.lit("")))
     text = whole_text("row.text")
     rows = rows.join(common, "host", "left").select("row", "line_hashes", text.alias("text"), words(text).alias("words"))
-    windows = F.when(
-        F.size("words") >= 3,
-        F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))),
+    # Bound to a name of its own: a filter on the verdict would otherwise make
+    # Spark split the text anew for every window.
+    hashed = lambda w: F.when(
+        F.size(w) >= 3, F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
     ).otherwise(F.array().cast("array<bigint>"))
+    windows = F.get(F.transform(F.array("words"), hashed), F.lit(0))
     without_symbols = F.col("text")
     for c in SYMBOLS:
         without_symbols = F.replace(without_symbols, F.lit(c), F.lit(""))
@@ -112,4 +114,8 @@ def quality_verdicts(docs: DataFrame, **limits) -> DataFrame:
 
 def good_documents(docs: DataFrame, **limits) -> DataFrame:
     """The kept documents with their frequent lines removed, in the columns of ``docs``."""
-    return with_texts(rated(docs, **limits).where("kept"), F.col("clean_text"))
+    found = rated(docs, **limits)
+    names = found.select("row.*").columns
+    new = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")}
+    changed = F.struct(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in names]).alias("row")
+    return stored(found.select(changed, "kept"), "rated-documents").where("kept").select("row.*")
