@@ -149,8 +149,9 @@ def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     rows = packed(docs).withColumn("text", whole_text("row.text")).withColumn("text_key", F.xxhash64("text"))
     if terms.isEmpty():
         return rows.withColumn("terms", F.lit(None).cast("map<string,boolean>"))
-    held = rows.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))).alias("term")).distinct()
-    found = held.join(terms, "term").groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "removed"))).alias("terms"))
+    # Joined before repeated texts are merged: most words disclose nothing, so little is left to shuffle.
+    held = rows.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))).alias("term"))
+    found = held.join(terms, "term").groupBy("text_key").agg(F.map_from_entries(F.collect_set(F.struct("term", "removed"))).alias("terms"))
     return rows.join(stored(found, "texts-with-terms"), "text_key", "left")
 
 
