@@ -40,7 +40,7 @@ from .common import whole_text
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of byte-level BPE vocabularies of this family.
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-#: Parts a task remembers, and the longest such part in characters.
+#: Parts a Python worker remembers, and the longest such part in characters.
 REMEMBERED, LONGEST = 600_000, 48
 NONE = np.int32(2**31 - 1)
 
@@ -232,10 +232,11 @@ class Decoder:
 
 def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row for each document: doc_id, ids (packed little-endian unsigned 32-bit)."""
-    merges = docs.sparkSession.sparkContext.broadcast(Merges(Path(tokenizer_file).read_text(encoding="utf-8")))
+    # A Python worker keeps the broadcast encoder, and with it the parts learned in earlier tasks.
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(Merges(Path(tokenizer_file).read_text(encoding="utf-8"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(merges.value)
+        encoder = shared.value
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from .bpe import Merges
 from .common import stored, whole_text
 
-#: Words whose ids a task remembers, and the longest such word in bytes.
+#: Words whose ids a Python worker remembers, and the longest such word in bytes.
 REMEMBERED, LONGEST = 600_000, 64
 
 
@@ -142,7 +142,6 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str, merges: Merges):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.merges = Tokenizer.from_str(tokenizer), merges
@@ -182,11 +181,16 @@ class WordEncoder:
                 self.pieces.pop(word.decode().rstrip(".,").lower(), None)
 
 
-def _pieces(tokenizer: Broadcast, capacity: int, end_id: int):
-    """Task step: tokenise, cut, and number the pieces of each length within the task."""
+def _pieces(shared: Broadcast, capacity: int, end_id: int):
+    """Task step: tokenise, cut, and number the pieces of each length within the task.
+
+    A Python worker keeps the broadcast encoder, so words learned in one task
+    are known to the worker's next ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = WordEncoder(*tokenizer.value), TaskContext.get().partitionId()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder, task = shared.value, TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
@@ -215,7 +219,7 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
     content = Path(tokenizer_file).read_text(encoding="utf-8")
-    run = _pieces(docs.sparkSession.sparkContext.broadcast((content, Merges(content))), capacity, end_id)
+    run = _pieces(docs.sparkSession.sparkContext.broadcast(WordEncoder(content, Merges(content))), capacity, end_id)
     pieces = stored(texts.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, place bigint"), "pieces")
     by_task = stored(pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)
