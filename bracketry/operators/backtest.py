@@ -64,6 +64,17 @@ def probability_metrics(scored: DataFrame, probability: str = "PredictedProbabil
     )
 
 
+def calibration(predictions: DataFrame, probability: str = "PredictedProbability", label: str = TARGET_COLUMN) -> DataFrame:
+    """Predicted probabilities against actual win rates, by tenths (Bin 0 to 9; 1.0 belongs to 9)."""
+    # Compared with the decimal edges: multiplying by ten would round some values across an edge.
+    tenth = sum(((F.col(probability) >= edge / 10).cast(T.IntegerType()) for edge in range(1, 10)), F.lit(0))
+    return (
+        predictions.where(F.col(probability).isNotNull())
+        .groupBy(tenth.alias("Bin"))
+        .agg(F.count(F.lit(1)).alias("Games"), F.avg(probability).alias("MeanProbability"), F.avg(label).alias("WinRate"))
+    )
+
+
 @dataclass(frozen=True)
 class BacktestResult:
     predictions: DataFrame

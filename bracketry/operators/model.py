@@ -90,6 +90,14 @@ class WinModel:
         return spark.createDataFrame(rows, "Feature string, Coefficient double")
 
 
+    def scaling_table(self, spark: SparkSession) -> DataFrame:
+        """The coefficients with each feature's position, mean and standard deviation; the intercept has position 0."""
+        inputs = zip(self.feature_columns, self.coefficients, self._means(), self._scales())
+        rows = [(name, k, float(beta), float(mean), float(scale)) for k, (name, beta, mean, scale) in enumerate(inputs, 1)]
+        rows.append((INTERCEPT_NAME, 0, float(self.intercept), None, None))
+        return spark.createDataFrame(rows, "Feature string, Position int, Coefficient double, Mean double, StandardDeviation double")
+
+
 # A fixed two-feature baseline: a transparent benchmark for the fitted model
 # and a model for checking scoring plans. Coefficients apply to raw differences.
 MARGIN_SEED_BASELINE = WinModel(

@@ -272,7 +272,25 @@ HOLDOUT_SUMMARY_SQL = (
 )
 
 # Query name -> SQL stating its result.
+CONSENSUS_RANKINGS_SQL = """
+WITH usable AS (
+  SELECT Season, TeamID, RankingDayNum, OrdinalRank,
+         lower(regexp_replace(SystemName, '^\\s+|\\s+$', '', 'g')) AS System
+  FROM rankings WHERE OrdinalRank IS NOT NULL AND RankingDayNum <= 133
+), latest AS (
+  SELECT Season, TeamID, System, max(RankingDayNum) AS Day FROM usable GROUP BY ALL
+), ranks AS (
+  SELECT u.Season, u.TeamID, u.System, min(u.OrdinalRank) AS Rank
+  FROM usable u JOIN latest l
+    ON u.Season = l.Season AND u.TeamID = l.TeamID AND u.System IS NOT DISTINCT FROM l.System AND u.RankingDayNum = l.Day
+  GROUP BY ALL
+)
+SELECT Season, TeamID, count(*) AS Systems, avg(Rank) AS MeanRank, min(Rank) AS BestRank, max(Rank) AS WorstRank
+FROM ranks GROUP BY Season, TeamID
+"""
+
 QUERY_SQL: dict[str, str] = {
+    "consensus_rankings": CONSENSUS_RANKINGS_SQL,
     "team_game_rows": TEAM_GAME_ROWS_SQL,
     "seed_numbers": SEED_NUMBERS_SQL,
     "team_season_totals": TEAM_SEASON_TOTALS_SQL,

@@ -18,6 +18,7 @@ from bracketry.operators import matchups as mu
 from bracketry.operators import model as mdl
 from bracketry.operators import profile as pf
 from bracketry.operators import quality as qa
+from bracketry.operators import rankings as rk
 from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
 from bracketry.plans import jobs
@@ -120,6 +121,11 @@ def team_season_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.team_season_features(_games(spark, folder), _seeds(spark, folder))
 
 
+def consensus_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, best and worst rank of every team-season over all ranking systems before the tournament."""
+    return rk.consensus_rankings(read_table(spark, folder, "rankings"))
+
+
 def dedupe_teams(spark: SparkSession, folder: str) -> DataFrame:
     """One display name per team ID: its first listing in stored order."""
     return mu.dedupe_teams(_teams(spark, folder))
@@ -281,6 +287,18 @@ def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return bt.walk_forward_backtest(_training(spark, folder)).summary
 
 
+def backtest_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted probabilities of all backtest folds against actual win rates, by tenths."""
+    return bt.calibration(fold_union(spark, folder))
+
+
+def backtest_final_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients and scaling of the final model that the whole training job stored, as read back."""
+    model_path = scratch_path(spark, "model")
+    jobs.train_and_backtest(spark, folder, scratch_path(spark, "training"), scratch_path(spark, "backtest_report"), model_path)
+    return mdl.load_model(spark, model_path).scaling_table(spark)
+
+
 def backtest_requested_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Walk-forward backtest metrics for named test seasons (a season named twice is used once)."""
     return bt.walk_forward_backtest(_training(spark, folder), REQUESTED_TEST_SEASONS).season_metrics
@@ -342,14 +360,25 @@ def predict_requested_games(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def evaluate_holdout_season(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole holdout job with a model fitted through the season before; returns predictions."""
+def _holdout_job(spark: SparkSession, folder: str, report_dir: str) -> DataFrame:
     training = _training(spark, folder)
     model = mdl.fit_win_model(training.where(F.col("Season") <= HOLDOUT_TRAIN_THROUGH))
     features_path = scratch_path(spark, "team_seasons")
     season = F.col("Season") == HOLDOUT_SEASON
     jobs.write_features(feat.team_season_features(_games(spark, folder).where(season), _seeds(spark, folder).where(season)), features_path)
-    return jobs.evaluate_holdout_season(spark, folder, model, features_path, scratch_path(spark, "holdout_report"), HOLDOUT_SEASON)
+    return jobs.evaluate_holdout_season(spark, folder, model, features_path, report_dir, HOLDOUT_SEASON)
+
+
+def evaluate_holdout_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole holdout job with a model fitted through the season before; returns predictions."""
+    return _holdout_job(spark, folder, scratch_path(spark, "holdout_report"))
+
+
+def holdout_round_metrics_fitted(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-round accuracy under the fitted model, as the whole holdout job stored it."""
+    report_dir = scratch_path(spark, "holdout_report")
+    _holdout_job(spark, folder, report_dir)
+    return read_delimited(spark, f"{report_dir}/round_metrics", ho.ROUND_METRICS_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
