@@ -8,10 +8,9 @@ Plan shape, for regular-season games G and seeds S:
   per partition and season, not a hot shuffle partition.
 * Schedule strength first counts games and wins per (Season, TeamID,
   OpponentID) from a three-column scan, which bounds every join key by the
-  number of distinct opponents, derives win rates from those counts, joins
-  them to the opponents and takes a weighted mean. Spark's adaptive
-  execution broadcasts the win-rate side when its measured size is small and
-  splits a skewed partition otherwise.
+  number of distinct opponents, derives win rates from those counts in a
+  window over each opponent's meetings and takes a weighted mean, without a
+  join.
 * The final joins are on (Season, TeamID) between aggregates already hash
   partitioned on those keys, so they need no further exchange.
 """
@@ -134,6 +133,26 @@ def meetings(games: DataFrame) -> DataFrame:
     return _keyed(sides).groupBy("Season", "TeamID", "OpponentID").agg(F.count(F.lit(1)).alias("Meetings"), F.sum("Won").alias("MeetingWins"))
 
 
+def game_opponents(games: DataFrame) -> DataFrame:
+    """Every team-game row with its opponent's win rate, from the six game columns it needs.
+
+    Win rates come from the counts of meetings, so no box-score column is read.
+    """
+    sides = [
+        F.struct(
+            F.col(f"{team}TeamID").alias("TeamID"),
+            F.col(f"{other}TeamID").alias("OpponentID"),
+            F.lit(won).alias("Won"),
+            F.col(f"{team}Score").alias("Points"),
+            F.col(f"{other}Score").alias("PointsAllowed"),
+        )
+        for team, other, won in (("W", "L", 1), ("L", "W", 0))
+    ]
+    rows = games.select("Season", "DayNum", F.inline(F.array(*sides)))
+    rates = meetings(games).groupBy(*TEAM_SEASON_KEYS).agg((F.sum("MeetingWins") / F.sum("Meetings")).alias("WinPct"))
+    return opponent_join(rows, rates)
+
+
 def schedule_strength(games: DataFrame) -> DataFrame:
     """Mean opponent win rate over the games a team played in a season.
 
@@ -166,12 +185,13 @@ def seed_numbers(seeds: DataFrame) -> DataFrame:
     return seeds.select("Season", "Seed", "TeamID", first_digit_run(F.col("Seed")).alias("SeedNumber"))
 
 
-def feature_enrichment(totals: DataFrame, strength: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Schedule strength and seed for each team-season with games; unseeded teams stay."""
+def feature_enrichment(strength: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Schedule strength and seed for each team-season with games; unseeded teams stay.
+
+    ``strength`` has a row for every team-season with games.
+    """
     return (
-        totals.select(*TEAM_SEASON_KEYS)
-        .join(strength, TEAM_SEASON_KEYS, "left")
-        .join(season_seeds(seeds), TEAM_SEASON_KEYS, "left")
+        strength.join(season_seeds(seeds), TEAM_SEASON_KEYS, "left")
         .select(*TEAM_SEASON_KEYS, "StrengthOfSchedule", "Seed", first_digit_run(F.col("Seed")).alias("SeedNumber"))
     )
 

@@ -100,8 +100,7 @@ def shooting_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def opponent_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every team-game row with its opponent's win rate in the same season."""
-    rows = feat.team_game_rows(_games(spark, folder))
-    return feat.opponent_join(rows, feat.team_season_totals(rows))
+    return feat.game_opponents(_games(spark, folder))
 
 
 def schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,9 +110,7 @@ def schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule strength and seed for every team-season with games; unseeded teams stay."""
-    games = _games(spark, folder)
-    totals = feat.team_season_totals(feat.team_game_rows(games, with_location=False))
-    return feat.feature_enrichment(totals, feat.schedule_strength(games), _seeds(spark, folder))
+    return feat.feature_enrichment(feat.schedule_strength(_games(spark, folder)), _seeds(spark, folder))
 
 
 def team_season_features(spark: SparkSession, folder: str) -> DataFrame:
