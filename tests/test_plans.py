@@ -29,6 +29,12 @@ def test_schedule_strength_reads_only_team_columns(spark, sf001):
     assert read_schemas(plan) and all(schema == "Season:int,WTeamID:bigint,LTeamID:bigint" for schema in read_schemas(plan))
 
 
+def test_opponent_and_enrichment_scans_read_no_box_scores(spark, sf001):
+    for query in (queries.opponent_join, queries.feature_enrichment):
+        schemas = read_schemas(plan_of(query(spark, sf001)))
+        assert schemas and all(len(schema.split(",")) <= 6 for schema in schemas)
+
+
 def test_feature_table_scans_skip_unused_columns(spark, sf001):
     plan = plan_of(queries.team_season_features(spark, sf001))
     for schema in read_schemas(plan):
