@@ -21,9 +21,10 @@ columns other than doc_id and text play no part.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +38,10 @@ from .common import stored, whole_text
 
 #: Words whose ids a Python worker remembers, and the longest such word in bytes.
 REMEMBERED, LONGEST = 600_000, 64
+#: Marks that may close a word; several in a row form one piece.
+MARKS = ".,;:!?#*$%&"
+#: A full stop or comma before a space that follows neither a letter, a digit nor white space (İ ends in a mark once in lower case).
+AFTER_MARK = re.compile(r"[.,](?<![^\W_İ][.,])(?<!\s[.,]) ")
 
 
 def dominant_set(counts: np.ndarray, size: int) -> list[int] | None:
@@ -133,6 +138,23 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 3)
 
 
+def split_words(text: str) -> list[bytes]:
+    """The words of a text, ASCII letters in lower case.
+
+    Case is kept where a text may hold special tokens: only those written
+    exactly count.
+
+    A full stop or comma that closes a word is a word of its own, unless the
+    text has one after another mark, with which it would form one piece.
+    """
+    words = text.encode("utf-8", "surrogatepass")
+    if "<|" not in text:
+        words = words.lower()
+    if not AFTER_MARK.search(text):
+        words = words.replace(b". ", b" . ").replace(b", ", b" , ")
+    return words.split()
+
+
 class WordEncoder:
     """Token ids of whole texts, word by word, for lower-case tokenizers that drop white space.
 
@@ -146,39 +168,45 @@ class WordEncoder:
 
         self.tokenizer, self.merges = Tokenizer.from_str(tokenizer), merges
         self.known: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {"": b""}
 
-    def _learn(self, new: list[bytes]) -> None:
-        plain, others = [], []
-        for word in new:
+    def _merge(self, pieces: Iterable[bytes]) -> None:
+        new = [p for p in pieces if p not in self.known]
+        self.known |= zip(new, self.merges.merge_all(new))
+
+    def _learn(self, new: set[bytes]) -> None:
+        self._merge(w for w in new if w.isalpha() and w.islower())
+        marked, others = [], []
+        for word in new.difference(self.known):
             text = word.decode()
-            core = text.rstrip(".,")
+            core = text.rstrip(MARKS)
             if core.isalpha() and (core.isascii() or max(core) < "\u0100"):
-                plain.append((word, core.lower(), text[len(core) :]))
+                marked.append((word, core.lower().encode(), text[len(core) :].encode()))
             else:
                 others.append(word)
-        pieces = list({p for _, core, rest in plain for p in (core, rest)}.difference(self.pieces))
-        self.pieces |= zip(pieces, self.merges.merge_all([p.encode() for p in pieces]))
-        for word, core, rest in plain:
-            self.known[word] = self.pieces[core] + self.pieces[rest]
+        self._merge({piece for _, core, marks in marked for piece in (core, marks)})
+        for word, core, marks in marked:
+            self.known[word] = self.known[core] + self.known[marks]
         for start in range(0, len(others), 10_000):
             part = others[start : start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
+        split = [split_words(t) for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, self.pieces = {}, {"": b""}
+            self.known = {}
             new = set().union(*split)
-        self._learn(list(new))
+        self._learn(new)
         for tokens in split:
             yield b"".join(map(self.known.__getitem__, tokens))
         for word in new:
             if len(word) > LONGEST:
-                del self.known[word]
-                self.pieces.pop(word.decode().rstrip(".,").lower(), None)
+                text = word.decode()
+                core = text.rstrip(MARKS)
+                for piece in (text, core.lower(), text[len(core) :]):
+                    if len(piece) > LONGEST // 4:
+                        self.known.pop(piece.encode(), None)
 
 
 def _pieces(shared: Broadcast, capacity: int, end_id: int):

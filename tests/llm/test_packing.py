@@ -4,11 +4,13 @@ import itertools
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from bracketry.llm.packing import dominant_set, packed_sequences, plan_sequences
+from bracketry.llm.bpe import Merges
+from bracketry.llm.packing import WordEncoder, dominant_set, packed_sequences, plan_sequences
 from rows import CLASHING, ODD, documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -39,6 +41,18 @@ def test_odd_texts(spark):
     assert packed_sequences(documents(spark, []), FILE).count() == 0
 
 
+def test_words_encode_like_whole_texts():
+    content = Path(FILE).read_text(encoding="utf-8")
+    encoder, whole = WordEncoder(content, Merges(content)), Tokenizer.from_str(content)
+    draw = random.Random(1)
+    letters = [*"ab.,'  \n\t!#É\u0301éΣ9²_½中ß\u2003\u00a0İẞªº", ". ", ", ", "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "x" * 90]
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 30))) for _ in range(5000)]
+    for low in range(0, len(texts), 500):
+        part = texts[low : low + 500]
+        for text, found, expected in zip(part, encoder.encode(part), whole.encode_batch(part, add_special_tokens=False)):
+            assert np.frombuffer(found, "<u4").tolist() == expected.ids, text
+
+
 def test_stored_documents_fill_their_sequences(spark):
     used, least = check(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "documents.parquet")))
     assert used <= np.ceil(least) * 1.02 + 1
