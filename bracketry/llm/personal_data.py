@@ -23,7 +23,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import packed, stored, whole_text, with_texts
@@ -122,12 +122,18 @@ def disclosing_terms(docs: DataFrame, width: int = 8, min_evidence: int = 3, gen
         return proven.select("term", F.lit(1.0).alias("disclosed"), F.lit(True).alias("removed"))
     total = texts.select("text_key").distinct().count()
     with_entity = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
+    near_any = pairs.select("term", "text_key").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_any"))
+
+    def disclosed(of_term: str) -> Column:
+        return F.log(F.col("both") * total / (F.col("of_entity") * F.greatest(of_term, "both"))) / F.log(F.lit(float(total)) / F.col("of_entity"))
+
+    # A term is in at least the texts that have it near some entity, which rules out common words before texts are searched.
+    able = proven.join(with_entity.where(F.col("of_entity") < total), "entity").join(near_any, "term").where(disclosed("near_any") >= generalise_at)
+    able = stored(able, "candidate-pairs")
+    wanted = stored(able.select("term").distinct(), "candidate-terms")  # stored, so that its size decides how it is joined
     held = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))).alias("term"))
-    wanted = stored(proven.select("term").distinct(), "proven-terms")  # stored, so that its size decides how it is joined
     with_term = held.join(wanted, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
-    shares = proven.join(with_entity, "entity").join(with_term, "term")
-    shared = F.log(F.col("both") * total / (F.col("of_entity") * F.greatest("of_term", "both"))) / F.log(F.lit(float(total)) / F.col("of_entity"))
-    worst = shares.where(F.col("of_entity") < total).groupBy("term").agg(F.max(shared).alias("disclosed"))
+    worst = able.join(with_term, "term").groupBy("term").agg(F.max(disclosed("of_term")).alias("disclosed"))
     return stored(worst.where(F.col("disclosed") >= generalise_at).withColumn("removed", F.col("disclosed") >= remove_at), "disclosing-terms")
 
 
