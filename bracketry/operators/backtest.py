@@ -95,7 +95,7 @@ def resolve_test_seasons(matchups: DataFrame, test_seasons: list[int] | None) ->
 
 
 def walk_forward_backtest(
-    matchups: DataFrame, test_seasons: list[int] | None = None, target: str = TARGET_COLUMN, *, include_final: bool = False
+    matchups: DataFrame, test_seasons: list[int] | None = None, target: str = TARGET_COLUMN, *, include_final: bool = False, strength: float = 1.0
 ) -> BacktestResult:
     """Refit on earlier seasons for each test season and score that season.
 
@@ -104,7 +104,7 @@ def walk_forward_backtest(
     model's standardisation; the fit then reads the persisted rows once per
     Newton pass. Seasons named twice are used once. With ``include_final``
     the model on all rows is fitted in the same passes and returned as
-    ``final_model``.
+    ``final_model``. ``strength`` is the regularisation strength of all models.
     """
     features = model_feature_columns(matchups)
     training = TrainingSet(matchups, features, target)
@@ -114,7 +114,7 @@ def walk_forward_backtest(
         bad = [fold for fold in training.fold_report(seasons) if not fold["Valid"]]
         if bad:
             raise ValueError(f"Test seasons without test rows or earlier rows of both labels: {bad}")
-        models = training.fit(seasons + ([FINAL_FOLD] if include_final else []))
+        models = training.fit(seasons + ([FINAL_FOLD] if include_final else []), strength=strength)
     finally:
         training.close()
 
@@ -153,3 +153,26 @@ def walk_forward_backtest(
     )
     return BacktestResult(predictions=predictions, season_metrics=season_metrics, summary=summary, models=models)
 
+
+
+def compare_strengths(matchups: DataFrame, strengths: list[float], test_seasons: list[int] | None = None) -> tuple[DataFrame, float]:
+    """Pooled backtest metrics for each regularisation strength, and the best strength.
+
+    Returns C, TestRows, Accuracy, LogLoss, BrierScore and Selected, which
+    marks the least log loss (the smaller C on a tie).
+    """
+    scores = [(float(c), walk_forward_backtest(matchups, test_seasons, strength=c).summary.first()) for c in sorted(set(strengths))]
+    best = min(scores, key=lambda s: (s[1].LogLoss, s[0]))[0]
+    rows = [(c, s.TestRows, s.Accuracy, s.LogLoss, s.BrierScore, c == best) for c, s in scores]
+    return matchups.sparkSession.createDataFrame(rows, "C double, TestRows bigint, Accuracy double, LogLoss double, BrierScore double, Selected boolean"), best
+
+
+def compare_feature_sets(matchups: DataFrame, feature_sets: dict[str, list[str]]) -> DataFrame:
+    """Per-season backtest metrics of models that see different Diff_ columns of the same rows."""
+    found = None
+    for name, columns in feature_sets.items():
+        unused = [c for c in model_feature_columns(matchups) if c not in columns]
+        metrics = walk_forward_backtest(matchups.drop(*unused)).season_metrics
+        metrics = metrics.select("TestSeason", F.lit(name).alias("FeatureSet"), "TrainingRows", "TestRows", "Accuracy", "LogLoss", "BrierScore")
+        found = metrics if found is None else found.unionByName(metrics)
+    return found

@@ -6,7 +6,8 @@ standard deviation; constant columns become 0),
     sum_i [log(1 + exp(eta_i)) - y_i eta_i] + 1/2 * sum_j beta_j^2,
     eta_i = beta_0 + sum_j beta_j z_ij,
 
-with the intercept unpenalised. The solver is Newton's method on Spark
+with the intercept unpenalised. A regularisation strength C other than 1
+multiplies the summed loss. The solver is Newton's method on Spark
 aggregates: each iteration is one pass in which every task sums, per model,
 the objective, the gradient and the (k+1) x (k+1) Hessian of its rows with
 NumPy on Arrow batches; a grouped aggregate adds the partial sums across
@@ -51,6 +52,7 @@ class WinModel:
     trained_through_season: int | None = None
     training_rows: int | None = None
     target_column: str = TARGET_COLUMN
+    strength: float = 1.0
 
     def _means(self) -> list[float]:
         return self.means or [0.0] * len(self.feature_columns)
@@ -211,8 +213,10 @@ class TrainingSet:
             )
         return report
 
-    def fit(self, bounds: list[int] | None = None, *, max_iter: int = 100, tol: float = 1e-11) -> dict:
+    def fit(self, bounds: list[int] | None = None, *, strength: float = 1.0, max_iter: int = 100, tol: float = 1e-11) -> dict:
         """One model per season bound (``Season < bound``; ``ALL_ROWS`` for all rows)."""
+        if not strength > 0:
+            raise ValueError(f"The regularisation strength must be positive, not {strength}")
         bounds = sorted(set(bounds or [ALL_ROWS]))
         params = {}
         for bound in bounds:
@@ -227,7 +231,7 @@ class TrainingSet:
             params[bound] = (n, mean, sd, max(known) if known else None)
         k = len(self.features)
         theta = {bound: np.zeros(k + 1) for bound in bounds}
-        solved = _newton(self.data, theta, {b: (params[b][1], params[b][2]) for b in bounds}, k, max_iter, tol)
+        solved = _newton(self.data, theta, {b: (params[b][1], params[b][2]) for b in bounds}, k, max_iter, tol, 1.0 / strength)
         return {
             bound: WinModel(
                 feature_columns=list(self.features),
@@ -238,6 +242,7 @@ class TrainingSet:
                 trained_through_season=params[bound][3],
                 training_rows=params[bound][0],
                 target_column=self.target,
+                strength=float(strength),
             )
             for bound in bounds
         }
@@ -306,7 +311,7 @@ def _partial_sums(models: dict, k: int):
     return run
 
 
-def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int, tol: float) -> dict:
+def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int, tol: float, penalty: float = 1.0) -> dict:
     upper = np.triu_indices(k + 1)
     inverse = {b: np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0) for b, (_, sd) in scaling.items()}
     previous: dict = {}
@@ -323,7 +328,7 @@ def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int,
         for b in list(active):
             values = sums[int(b)]
             beta = theta[b]
-            objective = float(values[0]) + 0.5 * float(np.dot(beta[1:], beta[1:]))
+            objective = float(values[0]) + 0.5 * penalty * float(np.dot(beta[1:], beta[1:]))
             if b in previous and objective > previous[b][1] + 1e-12 * abs(previous[b][1]):
                 # The full step overshot: retreat halfway towards the last accepted point.
                 theta[b] = 0.5 * (beta + previous[b][0])
@@ -332,11 +337,11 @@ def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int,
                     active.discard(b)
                 continue
             gradient = values[1 : k + 2].copy()
-            gradient[1:] += beta[1:]
+            gradient[1:] += penalty * beta[1:]
             hessian = np.zeros((k + 1, k + 1))
             hessian[upper] = values[k + 2 :]
             hessian = hessian + np.triu(hessian, 1).T
-            hessian[np.arange(1, k + 1), np.arange(1, k + 1)] += 1.0
+            hessian[np.arange(1, k + 1), np.arange(1, k + 1)] += penalty
             step = np.linalg.solve(hessian, gradient)
             previous[b] = (beta.copy(), objective)
             theta[b] = beta - step
@@ -347,19 +352,19 @@ def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int,
     return theta
 
 
-def fit_win_model(matchups: DataFrame, target: str = TARGET_COLUMN) -> WinModel:
+def fit_win_model(matchups: DataFrame, target: str = TARGET_COLUMN, *, strength: float = 1.0) -> WinModel:
     """Fit the win model on every row; the training audit must pass first."""
     training = TrainingSet(matchups, model_feature_columns(matchups), target)
     try:
         training.require_audit()
-        return training.fit([ALL_ROWS])[ALL_ROWS]
+        return training.fit([ALL_ROWS], strength=strength)[ALL_ROWS]
     finally:
         training.close()
 
 
 def model_metadata(spark: SparkSession, model: WinModel) -> DataFrame:
     return spark.createDataFrame(
-        [(list(model.feature_columns), model.trained_through_season, model.training_rows, model.target_column)],
+        [(list(model.feature_columns), model.trained_through_season, model.training_rows, model.target_column, float(model.strength))],
         METADATA_SCHEMA,
     )
 
@@ -370,6 +375,7 @@ METADATA_SCHEMA = T.StructType(
         T.StructField("trained_through_season", T.IntegerType(), True),
         T.StructField("training_rows", T.LongType(), True),
         T.StructField("target_column", T.StringType(), True),
+        T.StructField("strength", T.DoubleType(), True),
     ]
 )
 
@@ -415,5 +421,6 @@ def load_model(spark: SparkSession, path: str) -> WinModel:
         trained_through_season=meta.trained_through_season,
         training_rows=meta.training_rows,
         target_column=meta.target_column or TARGET_COLUMN,
+        strength=1.0 if meta.strength is None else meta.strength,
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bracketry.functions import casefold, strip_unicode_space
-from bracketry.schemas import TEAM_SEASON_KEYS
+from bracketry.schemas import DIFF_PREFIX, TEAM_SEASON_KEYS
 
 # The last ranking day before the tournaments begin.
 LAST_RANKING_DAY = 133
@@ -29,3 +29,10 @@ def consensus_rankings(rankings: DataFrame, last_day: int = LAST_RANKING_DAY) ->
     return systems.groupBy(*TEAM_SEASON_KEYS).agg(
         F.count(F.lit(1)).alias("Systems"), F.avg("Rank").alias("MeanRank"), F.min("Rank").alias("BestRank"), F.max("Rank").alias("WorstRank")
     )
+
+
+def with_rank_difference(matchups: DataFrame, consensus: DataFrame) -> DataFrame:
+    """The matchups in which both teams are ranked, with the difference of their mean ranks."""
+    sides = [consensus.select("Season", F.col("TeamID").alias(f"Team{side}ID"), F.col("MeanRank").alias(f"_{side}")) for side in "AB"]
+    ranked = matchups.join(sides[0], ["Season", "TeamAID"]).join(sides[1], ["Season", "TeamBID"])
+    return ranked.select(*matchups.columns, (F.col("_A") - F.col("_B")).alias(f"{DIFF_PREFIX}MeanRank"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bracketry.operators import backtest as bt
 from bracketry.operators import features as feat
+from bracketry.operators import form as fm
 from bracketry.operators import holdout as ho
 from bracketry.operators import matchups as mu
 from bracketry.operators import model as mdl
@@ -152,6 +153,20 @@ def train_and_backtest(
     return result, result.final_model
 
 
+def tune_win_model(spark: SparkSession, training: DataFrame, model_path: str, strengths: list[float]) -> DataFrame:
+    """Backtest every regularisation strength, then fit and store the final model with the best."""
+    scores, best = bt.compare_strengths(training, strengths)
+    mdl.save_model(spark, mdl.fit_win_model(training, strength=best), model_path)
+    return scores
+
+
+def backtest_regular_season(games: DataFrame, training_path: str) -> bt.BacktestResult:
+    """Store every regular-season game with both teams' form before it, then backtest on those rows."""
+    # Stored form has a known size, so a team that plays very many games can be split in the joins.
+    write_table(fm.form_matchups(games, materialize(fm.form_before_day(games))), training_path)
+    return bt.walk_forward_backtest(games.sparkSession.read.parquet(training_path))
+
+
 def write_backtest_report(result: bt.BacktestResult, report_dir: str) -> None:
     write_delimited(result.season_metrics, f"{report_dir}/season_metrics")
     write_delimited(result.predictions, f"{report_dir}/predictions")

@@ -36,6 +36,8 @@ HOLDOUT_TRAIN_THROUGH = HOLDOUT_SEASON - 1
 SPLIT_TEST_SEASON = 2025
 # Test seasons named for the requested-season backtest (2022 twice: used once).
 REQUESTED_TEST_SEASONS = [2019, 2022, 2022, 2025]
+# Regularisation strengths compared by the tuning job.
+STRENGTHS = [0.01, 0.1, 1.0, 10.0, 100.0]
 # Seasons refreshed by the feature upsert.
 CHANGED_SEASONS = [2026]
 
@@ -301,11 +303,28 @@ def backtest_requested_seasons(spark: SparkSession, folder: str) -> DataFrame:
     return bt.walk_forward_backtest(_training(spark, folder), REQUESTED_TEST_SEASONS).season_metrics
 
 
+def tune_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest metrics of each regularisation strength; the final model is stored with the best."""
+    return jobs.tune_win_model(spark, _training(spark, folder), scratch_path(spark, "model"), STRENGTHS)
+
+
+def backtest_with_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest metrics with and without the teams' consensus rank, on the same games."""
+    training = _training(spark, folder)
+    rows = jobs.materialize(rk.with_rank_difference(training, jobs.materialize(consensus_rankings(spark, folder))))
+    return bt.compare_feature_sets(rows, {"base": mdl.model_feature_columns(training), "ranked": mdl.model_feature_columns(rows)})
+
+
+def backtest_regular_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest metrics of a model that predicts regular-season games from both teams' earlier games."""
+    return jobs.backtest_regular_season(_games(spark, folder), scratch_path(spark, "form_matchups")).season_metrics
+
+
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata of the stored final model, as read back."""
     path = scratch_path(spark, "model")
     mdl.save_model(spark, mdl.fit_win_model(_training(spark, folder)), path)
-    return mdl.read_model_metadata(spark, path)
+    return mdl.read_model_metadata(spark, path).drop("strength")
 
 
 def model_load(spark: SparkSession, folder: str) -> DataFrame:
