@@ -1,13 +1,13 @@
 """Main text of web pages, without what the site repeats on every page.
 
-A page is read into elements. The subtree of each element outside the article
-is hashed (tags and text), Spark counts on how many pages of a host each hash
-occurs, and subtrees that recur on many of them are deleted: they are the
-site's template. Elements whose tag, role or class says that they are no main
+A page is read into elements. The subtree of each element is hashed (tags and
+text), Spark counts on how many pages of a host each hash occurs, and subtrees
+that recur on many of them are deleted: they are the site's template. Only
+pages whose other main text differs count, so a page or story that is published
+again stays whole. Elements whose tag, role or class says that they are no main
 text (menus, footers, adverts, forms, reader comments) go as well, since a
 host with few pages shows no repetition. When a page marks its article, only
-text inside it counts, and repetition deletes nothing there: an article may be
-published twice.
+text inside it counts, and repetition deletes nothing there.
 
 Defined results: null html is empty and gives an empty text; a page without a
 url belongs to one common host; unclosed elements end with their parents;
@@ -52,41 +52,46 @@ MAIN = frozenset(["article", "main"])
 
 
 class Element:
-    """An open element: whether its text is set aside, inside an article, and its template key."""
+    """An element: whether its text is set aside or inside an article, its parent, and its template key."""
 
-    __slots__ = ("tag", "aside", "main", "digest", "place")
+    __slots__ = ("tag", "aside", "main", "parent", "digest", "text_sum", "holds_main")
 
-    def __init__(self, tag: str, aside: bool, main: bool, place: int):
-        self.tag, self.aside, self.main, self.place = tag, aside, main, place
+    def __init__(self, tag: str, aside: bool, main: bool, parent: Element | None):
+        self.tag, self.aside, self.main, self.parent = tag, aside, main, parent
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
+        self.text_sum, self.holds_main = 0, tag in MAIN
 
 
-def read_page(page: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]]:
-    """Blocks of text with (is main text, subtrees it lies in), and the hash of each subtree.
+def _signed(value: int) -> int:
+    return (value + 2**63) % 2**64 - 2**63
 
-    Subtrees are those outside the article; a block names them by position.
+
+def _number(digest: bytes) -> int:
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def read_page(page: str) -> tuple[list[tuple[str, list[int]]], dict[int, int], int]:
+    """The blocks of main text, each with the subtrees it lies in; the rest of each subtree; the page's key.
+
+    Subtrees are named by hash. The rest of a subtree is a hash of the main
+    text around it. Subtrees that hold an article are left out.
     """
-    blocks: list[tuple[str, bool, list[int]]] = []
-    hashes: list[int] = []
-    stack, text = [Element("", False, False, -1)], []
-    found_main = False
+    elements = [Element("", False, False, None)]
+    stack, text = elements[:], []
+    blocks: list[tuple[str, Element]] = []
 
     def flush() -> None:
         words = "".join(text).split()
         text.clear()
         if words:
-            top = stack[-1]
             block = " ".join(words)
-            top.digest.update(b"\0" + block.encode("utf-8", "replace"))
-            blocks.append((block, top.main if found_main else not top.aside, [e.place for e in stack if e.place >= 0]))
+            stack[-1].digest.update(b"\0" + block.encode("utf-8", "replace"))
+            blocks.append((block, stack[-1]))
 
     def close() -> None:
         flush()
         done = stack.pop()
-        digest = done.digest.digest()
-        if done.place >= 0:
-            hashes[done.place] = int.from_bytes(digest, "little", signed=True)
-        stack[-1].digest.update(b"\1" + digest)
+        stack[-1].digest.update(b"\1" + done.digest.digest())
 
     for m in MARKUP.finditer(page):
         if m[3] is None:
@@ -116,19 +121,34 @@ def read_page(page: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]]:
         names = {w for a in ATTRIBUTE.finditer(m[4]) for w in re.split(r"[^a-z]+", (a[2] or a[3] or a[4] or "").lower())} if m[4] else ()
         top = stack[-1]
         aside = top.aside or tag in ASIDE or tag == "header" and not top.main or not ASIDE_NAMES.isdisjoint(names)
-        main = not aside and (top.main or tag in MAIN)
-        if main and not found_main:
-            found_main = True
-            blocks = [(b, False, inside) for b, _, inside in blocks]
-        place = -1
-        if not main:
-            place = len(hashes)
-            hashes.append(0)
-        stack.append(Element(tag, aside, main, place))
+        stack.append(Element(tag, aside, not aside and (top.main or tag in MAIN), top))
+        elements.append(stack[-1])
     while len(stack) > 1:
         close()
     flush()
-    return blocks, hashes
+    return _main_blocks(elements, blocks)
+
+
+def _main_blocks(elements: list[Element], blocks: list[tuple[str, Element]]) -> tuple[list[tuple[str, list[int]]], dict[int, int], int]:
+    marked = any(e.main for e in elements)
+    blocks = [(b, e) for b, e in blocks if (e.main if marked else not e.aside)]
+    for block, e in blocks:
+        e.text_sum += _number(hashlib.blake2b(block.encode("utf-8", "replace"), digest_size=8).digest())
+    for e in reversed(elements[1:]):
+        e.parent.text_sum += e.text_sum
+        e.parent.holds_main |= e.holds_main
+    whole = elements[0].text_sum
+    subtrees = {e: _number(e.digest.digest()) for e in elements[1:] if e.text_sum and not e.holds_main and not marked}
+    rests = {subtree: _signed(whole - e.text_sum) for e, subtree in subtrees.items()}
+
+    def around(e: Element | None) -> list[int]:
+        found = []
+        while e in subtrees:
+            found.append(subtrees[e])
+            e = e.parent
+        return found
+
+    return [(b, around(e)) for b, e in blocks], rests, _signed(whole)
 
 
 def host(url: str | None) -> str:
@@ -139,33 +159,36 @@ def host(url: str | None) -> str:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"host": pa.string(), "texts": pa.list_(pa.string()), "main": pa.list_(pa.bool_()), "inside": pa.list_(pa.list_(pa.int64()))}
+    seen = pa.list_(pa.struct([("subtree", pa.int64()), ("rest", pa.int64())]))
+    kinds = {"host": pa.string(), "page": pa.int64(), "texts": pa.list_(pa.string()), "inside": pa.list_(pa.list_(pa.int64())), "seen": seen}
     for batch in batches:
         for low in range(0, batch.num_rows, 200):
             part = batch.slice(low, 200)
             columns: dict[str, list] = {k: [] for k in kinds}
             for url, page in zip(part.column("url").to_pylist(), part.column("html").to_pylist()):
-                blocks, hashes = read_page(page)
+                blocks, rests, key = read_page(page)
                 columns["host"].append(host(url))
-                columns["texts"].append([b for b, _, _ in blocks])
-                columns["main"].append([m for _, m, _ in blocks])
-                columns["inside"].append([[hashes[p] for p in places] for _, _, places in blocks])
+                columns["page"].append(key)
+                columns["texts"].append([b for b, _ in blocks])
+                columns["inside"].append([i for _, i in blocks])
+                columns["seen"].append([{"subtree": s, "rest": r} for s, r in rests.items()])
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), *(pa.array(columns[k], t) for k, t in kinds.items())], ["page_id", "url", *kinds])
 
 
 def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
     """One row for each page: page_id, url, text, n_chars.
 
-    A subtree is template when it occurs on at least ``min_pages`` pages of
-    its host and on more than ``min_share`` of them.
+    A subtree is template when it occurs with at least ``min_pages`` different
+    texts around it, and with more than ``min_share`` times the number of
+    different pages its host has.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    read = stored(rows.mapInArrow(_read, "page_id bigint, url string, host string, texts array<string>, main array<boolean>, inside array<array<bigint>>"), "page-blocks")
-    subtrees = read.select("host", F.explode(F.array_distinct(F.flatten("inside"))).alias("subtree")).groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-    sizes = read.groupBy("host").agg(F.count(F.lit(1)).alias("of"))
+    columns = "page_id bigint, url string, host string, page bigint, texts array<string>, inside array<array<bigint>>, seen array<struct<subtree:bigint,rest:bigint>>"
+    read = stored(rows.mapInArrow(_read, columns), "page-blocks")
+    subtrees = read.select("host", F.inline("seen")).distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+    sizes = read.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
     repeated = subtrees.where(F.col("pages") >= min_pages).join(sizes, "host").where(F.col("pages") > F.col("of") * min_share)
     templates = stored(repeated.groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")
-    blocks = F.arrays_zip("texts", "main", "inside")
-    left = F.filter(blocks, lambda b: b["main"] & ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
+    left = F.filter(F.arrays_zip("texts", "inside"), lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
     text = F.array_join(F.transform(left, lambda b: b["texts"]), "\n")
     return read.join(templates, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -41,6 +41,12 @@ def test_repeated_articles_stay(spark):
     assert set(texts(spark, [("http://a.example.com/", page)] * 20).values()) == {"A & B\nSame text"}
 
 
+def test_repeated_whole_pages_stay(spark):
+    for story in ("<article><h1>A</h1><p>Same text</p></article>", "<div><h1>A</h1><p>Same text</p></div>"):
+        page = f"<html><body><div>{story}</div></body></html>"
+        assert set(texts(spark, [("http://a.example.com/", page)] * 20).values()) == {"A\nSame text"}
+
+
 def test_odd_markup(spark):
     odd = [None, "", "plain &lt;text&gt;  only", "<p>a<p>b<br>c<li>d", "<article><p>x</article>y", "<!-- <p>no</p>", "<script>if (a<b) '</p>'</script>z", "1 < 2 <b>and</b> 3", "<p a='>'>q</p>", "<article>un<i>clo</i>sed", "<" * 20_000, "<p>" * 3000 + "deep", "<a '" * 5000]
     found = texts(spark, [(None if k % 2 else "http://[bad", h) for k, h in enumerate(odd)])
