@@ -6,7 +6,8 @@ that recur on many of them are deleted: they are the site's template. Only
 pages whose other main text differs count, so a page or story that is published
 again stays whole. Elements whose tag, role or class says that they are no main
 text (menus, footers, adverts, forms, reader comments) go as well, since a
-host with few pages shows no repetition. When a page marks its article, only
+host with few pages shows no repetition. Class words such as "has-sidebar" do
+not set aside what is built around the article. When a page marks its article, only
 text inside it counts, and repetition deletes nothing there.
 
 Defined results: null html is empty and gives an empty text; a page without a
@@ -52,12 +53,15 @@ MAIN = frozenset(["article", "main"])
 
 
 class Element:
-    """An element: whether its text is set aside or inside an article, its parent, and its template key."""
+    """An element: whether its text is set aside or inside an article, its parent, and its template key.
 
-    __slots__ = ("tag", "aside", "main", "parent", "digest", "text_sum", "holds_main")
+    ``named``: its class, id or role says that it is no main text.
+    """
+
+    __slots__ = ("tag", "aside", "named", "main", "parent", "digest", "text_sum", "holds_main")
 
-    def __init__(self, tag: str, aside: bool, main: bool, parent: Element | None):
-        self.tag, self.aside, self.main, self.parent = tag, aside, main, parent
+    def __init__(self, tag: str, aside: bool, named: bool, main: bool, parent: Element | None):
+        self.tag, self.aside, self.named, self.main, self.parent = tag, aside, named, main, parent
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
         self.text_sum, self.holds_main = 0, tag in MAIN
 
@@ -76,7 +80,7 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], dict[int, int], i
     Subtrees are named by hash. The rest of a subtree is a hash of the main
     text around it. Subtrees that hold an article are left out.
     """
-    elements = [Element("", False, False, None)]
+    elements = [Element("", False, False, False, None)]
     stack, text = elements[:], []
     blocks: list[tuple[str, Element]] = []
 
@@ -120,8 +124,9 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], dict[int, int], i
                 close()
         names = {w for a in ATTRIBUTE.finditer(m[4]) for w in re.split(r"[^a-z]+", (a[2] or a[3] or a[4] or "").lower())} if m[4] else ()
         top = stack[-1]
-        aside = top.aside or tag in ASIDE or tag == "header" and not top.main or not ASIDE_NAMES.isdisjoint(names)
-        stack.append(Element(tag, aside, not aside and (top.main or tag in MAIN), top))
+        aside = top.aside or tag in ASIDE or tag == "header" and not top.main
+        named = tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names)
+        stack.append(Element(tag, aside, named, not aside and (top.main or tag in MAIN), top))
         elements.append(stack[-1])
     while len(stack) > 1:
         close()
@@ -129,7 +134,36 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], dict[int, int], i
     return _main_blocks(elements, blocks)
 
 
+def _set_aside(elements: list[Element]) -> None:
+    """Let ``named`` elements set their content aside, except those around the article.
+
+    These are the elements around ``main``, and around the articles that lie
+    in the fewest named elements: others are teasers or readers' comments.
+    """
+
+    def clear(inner: list[Element]) -> None:
+        done = set()
+        for e in inner:
+            while (e := e.parent) and e not in done:
+                done.add(e)
+                e.named = False
+
+    if any(e.named for e in elements):
+        clear([e for e in elements if e.tag == "main" and e.main])
+        depth = {None: 0}
+        for e in elements:
+            depth[e] = depth[e.parent] + e.named
+        articles = [e for e in elements if e.tag == "article" and e.main and not e.named]
+        least = min((depth[e] for e in articles), default=0)
+        if least:
+            clear([e for e in articles if depth[e] == least])
+    for e in elements[1:]:
+        e.aside |= e.named or e.parent.aside
+        e.main &= not e.aside
+
+
 def _main_blocks(elements: list[Element], blocks: list[tuple[str, Element]]) -> tuple[list[tuple[str, list[int]]], dict[int, int], int]:
+    _set_aside(elements)
     marked = any(e.main for e in elements)
     blocks = [(b, e) for b, e in blocks if (e.main if marked else not e.aside)]
     for block, e in blocks:

@@ -47,6 +47,20 @@ def test_repeated_whole_pages_stay(spark):
         assert set(texts(spark, [("http://a.example.com/", page)] * 20).values()) == {"A\nSame text"}
 
 
+def test_class_words_around_the_article_do_not_count(spark):
+    article = "<article><p>Story</p><div class='share'>share this</div></article>"
+    around = [
+        "<body class='has-sidebar'>{}</body>",
+        "<html class='no-banner'><body class='no-sidebar'><p>top</p>{}</body></html>",
+        "<div id='content-sidebar-wrap'>{}<div class='sidebar'>more</div></div>",
+        "<main><div class='no-sidebar'>{}</div></main>",
+        "<div class='widget-area'><main>{}</main></div><div class='related'><article>teaser</article></div>",
+        "{}<div class='comments'><article>first!</article></div>",
+    ]
+    found = texts(spark, [(f"http://{k}.example.com/", a.format(article)) for k, a in enumerate(around)] + [("http://x.example.com/", "<body class='has-menu'>plain</body>")])
+    assert [found[k] for k in sorted(found)] == ["Story"] * len(around) + ["plain"]
+
+
 def test_odd_markup(spark):
     odd = [None, "", "plain &lt;text&gt;  only", "<p>a<p>b<br>c<li>d", "<article><p>x</article>y", "<!-- <p>no</p>", "<script>if (a<b) '</p>'</script>z", "1 < 2 <b>and</b> 3", "<p a='>'>q</p>", "<article>un<i>clo</i>sed", "<" * 20_000, "<p>" * 3000 + "deep", "<a '" * 5000]
     found = texts(spark, [(None if k % 2 else "http://[bad", h) for k, h in enumerate(odd)])
