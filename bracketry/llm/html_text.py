@@ -7,8 +7,9 @@ pages whose other main text differs count, so a page or story that is published
 again stays whole. Elements whose tag, role or class says that they are no main
 text (menus, footers, adverts, forms, reader comments) go as well, since a
 host with few pages shows no repetition. Class words such as "has-sidebar" do
-not set aside what is built around the article. When a page marks its article, only
-text inside it counts, and repetition deletes nothing there.
+not set aside what is built around the article. When a page marks its article,
+only text inside it counts; share boxes and notices repeated between different
+articles are deleted there too.
 
 Defined results: null html is empty and gives an empty text; a page without a
 url belongs to one common host; unclosed elements end with their parents;
@@ -74,11 +75,12 @@ def _number(digest: bytes) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
-def read_page(page: str) -> tuple[list[tuple[str, list[int]]], dict[int, int], int]:
-    """The blocks of main text, each with the subtrees it lies in; the rest of each subtree; the page's key.
+def read_page(page: str) -> tuple[list[tuple[str, list[int]]], set[tuple[int, int]], int]:
+    """The blocks of main text, each with the subtrees it lies in; (subtree, rest) pairs; the page's key.
 
     Subtrees are named by hash. The rest of a subtree is a hash of the main
-    text around it. Subtrees that hold an article are left out.
+    text around it, in its article or else in the page. Subtrees that hold an
+    article are left out.
     """
     elements = [Element("", False, False, False, None)]
     stack, text = elements[:], []
@@ -162,7 +164,7 @@ def _set_aside(elements: list[Element]) -> None:
         e.main &= not e.aside
 
 
-def _main_blocks(elements: list[Element], blocks: list[tuple[str, Element]]) -> tuple[list[tuple[str, list[int]]], dict[int, int], int]:
+def _main_blocks(elements: list[Element], blocks: list[tuple[str, Element]]) -> tuple[list[tuple[str, list[int]]], set[tuple[int, int]], int]:
     _set_aside(elements)
     marked = any(e.main for e in elements)
     blocks = [(b, e) for b, e in blocks if (e.main if marked else not e.aside)]
@@ -171,9 +173,14 @@ def _main_blocks(elements: list[Element], blocks: list[tuple[str, Element]]) ->
     for e in reversed(elements[1:]):
         e.parent.text_sum += e.text_sum
         e.parent.holds_main |= e.holds_main
-    whole = elements[0].text_sum
-    subtrees = {e: _number(e.digest.digest()) for e in elements[1:] if e.text_sum and not e.holds_main and not marked}
-    rests = {subtree: _signed(whole - e.text_sum) for e, subtree in subtrees.items()}
+    subtrees: dict[Element, int] = {}
+    rests: set[tuple[int, int]] = set()
+    article = {elements[0]: elements[0]}
+    for e in elements[1:]:
+        article[e] = e if e.tag in MAIN else article[e.parent]
+        if e.text_sum and not e.holds_main:
+            subtrees[e] = _number(e.digest.digest())
+            rests.add((subtrees[e], _signed(article[e].text_sum - e.text_sum)))
 
     def around(e: Element | None) -> list[int]:
         found = []
@@ -182,7 +189,7 @@ def _main_blocks(elements: list[Element], blocks: list[tuple[str, Element]]) ->
             e = e.parent
         return found
 
-    return [(b, around(e)) for b, e in blocks], rests, _signed(whole)
+    return [(b, around(e)) for b, e in blocks], rests, _signed(elements[0].text_sum)
 
 
 def host(url: str | None) -> str:
@@ -205,21 +212,22 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 columns["page"].append(key)
                 columns["texts"].append([b for b, _ in blocks])
                 columns["inside"].append([i for _, i in blocks])
-                columns["seen"].append([{"subtree": s, "rest": r} for s, r in rests.items()])
+                columns["seen"].append([{"subtree": s, "rest": r} for s, r in rests])
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), *(pa.array(columns[k], t) for k, t in kinds.items())], ["page_id", "url", *kinds])
 
 
 def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
     """One row for each page: page_id, url, text, n_chars.
 
-    A subtree is template when it occurs with at least ``min_pages`` different
-    texts around it, and with more than ``min_share`` times the number of
-    different pages its host has.
+    A subtree is template when it occurs on at least ``min_pages`` different
+    pages of its host and on more than ``min_share`` of them, with as many
+    different texts around it.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     columns = "page_id bigint, url string, host string, page bigint, texts array<string>, inside array<array<bigint>>, seen array<struct<subtree:bigint,rest:bigint>>"
     read = stored(rows.mapInArrow(_read, columns), "page-blocks")
-    subtrees = read.select("host", F.inline("seen")).distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+    seen = read.select("host", "page", F.inline("seen")).groupBy("host", "subtree")
+    subtrees = seen.agg(F.least(F.count_distinct("page"), F.count_distinct("rest")).alias("pages"))
     sizes = read.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
     repeated = subtrees.where(F.col("pages") >= min_pages).join(sizes, "host").where(F.col("pages") > F.col("of") * min_share)
     templates = stored(repeated.groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")

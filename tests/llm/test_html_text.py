@@ -61,6 +61,16 @@ def test_class_words_around_the_article_do_not_count(spark):
     assert [found[k] for k in sorted(found)] == ["Story"] * len(around) + ["plain"]
 
 
+def test_boxes_repeated_inside_articles_go(spark):
+    box = "<div class='x1'><p>Tell your friends</p><p>Licence: free</p></div>"
+    page = "<body><main><article><h1>{0}</h1><p>Story {0}</p>" + box + "</article></main></body>"
+    site = [page.format(k) for k in range(10)] + [page.format("again")] * 10
+    index = "<main>" + "".join(f"<article><p>Story {k}</p><p>Read on</p></article>" for k in range(6)) + "</main>"
+    found = texts(spark, [("http://a.example.com/", h) for h in site] + [("http://b.example.com/", index)])
+    assert found[3] == "3\nStory 3" and found[15] == "again\nStory again"
+    assert found[20] == "\n".join(f"Story {k}\nRead on" for k in range(6))
+
+
 def test_odd_markup(spark):
     odd = [None, "", "plain &lt;text&gt;  only", "<p>a<p>b<br>c<li>d", "<article><p>x</article>y", "<!-- <p>no</p>", "<script>if (a<b) '</p>'</script>z", "1 < 2 <b>and</b> 3", "<p a='>'>q</p>", "<article>un<i>clo</i>sed", "<" * 20_000, "<p>" * 3000 + "deep", "<a '" * 5000]
     found = texts(spark, [(None if k % 2 else "http://[bad", h) for k, h in enumerate(odd)])
