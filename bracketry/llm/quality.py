@@ -4,10 +4,9 @@ A document fails when it is short or repeats itself. Lines that recur in a
 large share of a host's documents (licences, notices, menus) are removed, and
 a document that consists almost only of such lines is rejected.
 
-Everything is built from DataFrame functions. Copies count once: a line's
-documents are told apart by the smallest hash among their lines, which copies
-and most near copies share, so a much-copied article does not turn its own
-sentences into boilerplate.
+Everything is built from DataFrame functions. Copies count once: documents are
+told apart by a hash of their whole text, so a much-copied article does not
+turn its own sentences into boilerplate.
 
 Defined results: a null text is empty and fails the length rule; documents
 without a host (null) form one host; repeated rows get the same verdict each;
@@ -42,10 +41,11 @@ def frequent_lines(docs: DataFrame, host: str = "source", max_share: float = 0.0
     ``min_documents``. A host therefore has at most (mean lines a document) /
     ``max_share`` such lines, however large it is. Returns host, line_hashes.
     """
-    keyed = docs.select(F.coalesce(F.col(host), F.lit("")).alias("host"), _line_hashes(_normal_lines(whole_text("text"))).alias("hashes"))
-    seen = keyed.select("host", F.array_min("hashes").alias("document"), F.explode(F.array_distinct("hashes")).alias("line")).distinct()
+    text = whole_text("text")
+    keyed = docs.select(F.coalesce(F.col(host), F.lit("")).alias("host"), F.xxhash64(text).alias("document"), _line_hashes(_normal_lines(text)).alias("hashes"))
+    seen = keyed.select("host", "document", F.explode(F.array_distinct("hashes")).alias("line")).distinct()
     counts = seen.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > min_documents)
-    hosts = docs.groupBy(F.coalesce(F.col(host), F.lit("")).alias("host")).agg(F.count(F.lit(1)).alias("size"))
+    hosts = keyed.select("host", "document").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("size"))
     above = counts.join(hosts, "host").where(F.col("documents") > F.col("size") * max_share)
     return above.groupBy("host").agg(F.sort_array(F.collect_set("line")).alias("line_hashes"))
 

@@ -63,5 +63,12 @@ def test_copies_do_not_turn_an_article_into_boilerplate(spark):
     assert quality_verdicts(documents(spark, texts, source=None)).where("kept").count() == 80
 
 
+def test_documents_made_mostly_of_shared_lines_count_in_full(spark):
+    notice = "\n".join(sentence(k, 10) for k in range(20))
+    texts = [f"{notice}\nown {k}" for k in range(60)] + [sentence(k) for k in range(100, 160)]
+    kept = {r.doc_id for r in quality_verdicts(documents(spark, texts, source="a")).where("kept").collect()}
+    assert kept == set(range(60, 120))
+
+
 def test_empty_table(spark):
     assert quality_verdicts(documents(spark, [])).count() == 0
