@@ -1,8 +1,8 @@
 """Quality rules: word statistics and cross-document line frequency.
 
-A document fails when it is short or repeats itself. Lines that recur in a
-large share of a host's documents (licences, notices, menus) are removed, and
-a document that consists almost only of such lines is rejected.
+A document fails when it is short or repeats itself. Lines that recur in many
+of a host's documents (licences, notices, menus) are removed, and a document
+that consists almost only of such lines is rejected.
 
 Everything is built from DataFrame functions. Copies count once: documents are
 told apart by a hash of their whole text, so a much-copied article does not
@@ -22,6 +22,8 @@ from .common import packed, stored, whole_text, words
 
 #: Characters counted as symbols.
 SYMBOLS = "#*$%&|<>"
+#: Over so many join keys the documents with one line are spread.
+SALTS = 16
 
 
 def _line_hashes(lines: Column) -> Column:
@@ -34,20 +36,23 @@ def _normal_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(flat, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def frequent_lines(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_documents: int = 20) -> DataFrame:
-    """Per host: hashes of the lines found in more documents than the limit.
+def _document(host: Column, text: Column) -> Column:
+    return F.xxhash64(host, text)
 
-    The limit is ``max_share`` of the host's documents, and at least
-    ``min_documents``. A host therefore has at most (mean lines a document) /
-    ``max_share`` such lines, however large it is. Returns host, line_hashes.
+
+def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 20) -> DataFrame:
+    """Per distinct document: hashes of its lines found in more than ``min_documents`` of its host's.
+
+    Returns document, line_hashes; documents without such lines are left out.
     """
-    text = whole_text("text")
-    keyed = docs.select(F.coalesce(F.col(host), F.lit("")).alias("host"), F.xxhash64(text).alias("document"), _line_hashes(_normal_lines(text)).alias("hashes"))
-    seen = keyed.select("host", "document", F.explode(F.array_distinct("hashes")).alias("line")).distinct()
-    counts = seen.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > min_documents)
-    hosts = keyed.select("host", "document").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("size"))
-    above = counts.join(hosts, "host").where(F.col("documents") > F.col("size") * max_share)
-    return above.groupBy("host").agg(F.sort_array(F.collect_set("line")).alias("line_hashes"))
+    name, text = F.coalesce(F.col(host), F.lit("")).cast("string"), whole_text("text")
+    keyed = docs.select(name.alias("host"), _document(name, text).alias("document"), F.array_distinct(_line_hashes(_normal_lines(text))).alias("lines"))
+    seen = stored(keyed, "document-lines").select("host", "document", F.explode("lines").alias("line"))
+    counts = seen.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    frequent = stored(counts.where(F.col("documents") > min_documents).select("host", "line"), "frequent-lines")
+    spread = frequent.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    held = seen.withColumn("salt", F.pmod("document", F.lit(SALTS)).cast("int")).join(spread, ["host", "line", "salt"])
+    return held.groupBy("document").agg(F.collect_set("line").alias("line_hashes"))
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -67,17 +72,17 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(bound)
 
 
-def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeated_percent: int = 50, min_left: float = 0.2, max_share: float = 0.05, min_documents: int = 20) -> DataFrame:
+def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeated_percent: int = 50, min_left: float = 0.2, min_documents: int = 20) -> DataFrame:
     """Each row of ``docs`` as ``row``, with its statistics, clean text and verdict.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, n_words_left, clean_text and kept. ``min_left`` is the share
     of words that must be left once the frequent lines are gone.
     """
-    common = stored(frequent_lines(docs, host, max_share, min_documents), "frequent-lines")
-    rows = packed(docs).withColumn("host", F.coalesce(F.col(f"row.`{host}`"), F.lit("")))
+    common = stored(frequent_lines(docs, host, min_documents), "documents-with-frequent-lines")
     text = whole_text("row.text")
-    rows = rows.join(common, "host", "left").select("row", "line_hashes", text.alias("text"), words(text).alias("words"))
+    document = _document(F.coalesce(F.col(f"row.`{host}`"), F.lit("")).cast("string"), text)
+    rows = packed(docs).select("row", document.alias("document"), text.alias("text"), words(text).alias("words"))
     # Bound to a name of its own: a filter on the verdict would otherwise make
     # Spark split the text anew for every window.
     hashed = lambda w: F.when(
@@ -88,20 +93,26 @@ def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
     for c in SYMBOLS:
         without_symbols = F.replace(without_symbols, F.lit(c), F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t\\x0B\\f\\r]"))
-    normal = lambda line: F.trim(F.regexp_replace(F.lower(line), "[ \\t\\x0B\\f\\r]+", " "))
-    clean = F.when(F.col("line_hashes").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("line_hashes", F.xxhash64(normal(line)))), "\n")
-    )
     counted = rows.select(
         "row",
+        "document",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.octet_length("text") - F.octet_length(without_symbols)).cast("long").alias("n_symbols"),
         F.get(F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long").alias("n_dup_lines"),
         windows.alias("windows"),
-        clean.alias("clean_text"),
+        F.transform(_normal_lines(F.col("text")), lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("words"))).alias("lines"),
+    )
+    counted = counted.select("*", _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words")).drop("windows")
+    # Joined after the text is counted: where only the verdict is wanted, no text is shuffled.
+    counted = counted.join(common, "document", "left")
+    gone = F.filter("lines", lambda x: F.array_contains("line_hashes", x["line"]))
+    n_gone = F.coalesce(F.aggregate(gone, F.lit(0), lambda n, x: n + x["words"]), F.lit(0))
+    normal = lambda line: F.trim(F.regexp_replace(F.lower(line), "[ \\t\\x0B\\f\\r]+", " "))
+    clean = F.when(F.col("line_hashes").isNull(), whole_text("row.text")).otherwise(
+        F.array_join(F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("line_hashes", F.xxhash64(normal(line)))), "\n")
     )
-    counted = counted.select("*", _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"), F.size(words(F.col("clean_text"))).cast("long").alias("n_words_left")).drop("windows")
+    counted = counted.withColumn("n_words_left", F.col("n_words") - n_gone).withColumn("clean_text", clean).drop("document", "lines", "line_hashes")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("n_words_left") >= min_left * F.col("n_words")))
 

@@ -4,7 +4,7 @@ import os
 import re
 from collections import Counter
 
-from bracketry.llm.quality import good_documents, quality_verdicts
+from bracketry.llm.quality import good_documents, quality_verdicts, rated
 from rows import CLASHING, ODD, documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,5 +70,17 @@ def test_documents_made_mostly_of_shared_lines_count_in_full(spark):
     assert kept == set(range(60, 120))
 
 
+def test_the_limit_does_not_rise_with_the_host(spark):
+    texts = [f"{sentence(0)}\nown {k}" for k in range(25)] + [sentence(k) for k in range(1, 600)]
+    kept = {r.doc_id for r in quality_verdicts(documents(spark, texts, source="a")).where("kept").collect()}
+    assert kept == set(range(25, 624))
+
+
+def test_words_left_are_those_of_the_clean_text(spark):
+    texts = [f"{sentence(k)}\n \tA\x0b notice\r\n{sentence(-k)}\na  Notice\n" for k in range(1, 30)]
+    found = rated(documents(spark, texts, source="a")).collect()
+    assert all(r.n_words_left == len(WORD.findall(r.clean_text)) == 120 and r.n_words == 124 for r in found)
+
+
 def test_empty_table(spark):
     assert quality_verdicts(documents(spark, [])).count() == 0
