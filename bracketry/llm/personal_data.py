@@ -8,8 +8,8 @@ pointwise mutual information). Terms that disclose at least ``generalise_at``
 of it are replaced by a general label, those at ``remove_at`` or more are
 removed.
 
-Co-occurrence is counted in the words around an entity. Equal surroundings
-count as one piece of evidence, so copies of one document prove nothing.
+Co-occurrence is counted over whole distinct texts. Near copies count as one
+piece of evidence, so copies of one document prove nothing.
 
 Defined results: a null text is empty and has no spans; positions are code
 points, end exclusive; repeated rows have the same spans each; an empty table
@@ -18,8 +18,8 @@ gives an empty result; columns other than doc_id and text play no part.
 
 from __future__ import annotations
 
-import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,7 +34,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"[^\W\d_]{3,}")
+#: Names of any length, numbers and identifiers; TERM_SQL is the same for Spark.
+TERM = re.compile(r"[^\W_]+")
+TERM_SQL = r"[\p{L}\p{N}]+"
 
 Span = tuple[int, int]
 
@@ -79,61 +81,58 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _surroundings(text: str, start: int, end: int, width: int) -> list[str]:
-    """The terms among the ``width`` words on either side of a span, in lower case."""
-    reach = 24 * width
-    before = text[max(0, start - reach) : start].split()[-width:]
-    after = text[end : end + reach].split()[:width]
-    return [t.lower() for t in TERM.findall(" ".join(before) + " | " + " ".join(after))]
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task step: the entities of each text, the terms outside them, and an origin that near copies share.
 
-
-def _evidence(width: int):
-    """Task step: for each entity in a text, the terms around it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
-                text = text.as_py()
-                for _, start, end in entities(text):
-                    around = _surroundings(text, start, end, width)
-                    context = int.from_bytes(hashlib.blake2b(" ".join(around).encode(), digest_size=8).digest(), "little", signed=True)
-                    rows.append((key, text[start:end].lower(), context, sorted(set(around))))
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string())))], ["text_key", "entity", "context", "terms"])
-
-    return run
-
-
-def disclosing_terms(docs: DataFrame, width: int = 8, min_evidence: int = 3, generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
+    The origin is the smallest hash among the text's runs of three terms.
+    """
+    kinds = {"text_key": pa.int64(), "origin": pa.int64(), "entities": pa.list_(pa.string()), "terms": pa.list_(pa.string())}
+    for batch in batches:
+        rows = []
+        for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
+            text = text.as_py()
+            spans = entities(text)
+            outside, free = [], 0
+            for start, end in sorted((a, b) for _, a, b in spans):
+                outside.append(text[free:start])
+                free = max(free, end)
+            terms = TERM.findall(" | ".join([*outside, text[free:]]).lower())
+            origin = min((zlib.crc32(" ".join(w).encode("utf-8", "replace")) for w in zip(terms, terms[1:], terms[2:])), default=0) if spans else 0
+            rows.append((key, origin, list({text[a:b].lower() for _, a, b in spans}), list(set(terms))))
+        columns = zip(*rows) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], list(kinds))
+
+
+def disclosing_terms(docs: DataFrame, min_evidence: int = 3, generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
     """term, disclosed (0 to 1), removed: the terms that reveal some protected entity.
 
     ``disclosed`` is the mutual information of term and entity over the
     entity's information content, over all distinct texts. A pair needs
-    ``min_evidence`` different surroundings.
+    ``min_evidence`` texts that are no near copies of each other.
     """
-    texts = docs.select(whole_text("text").alias("text")).withColumn("text_key", F.xxhash64("text"))
-    near = stored(texts.mapInArrow(_evidence(width), "text_key bigint, entity string, context bigint, terms array<string>"), "entity-surroundings")
-    pairs = near.select("text_key", "entity", "context", F.explode("terms").alias("term"))
-    contexts = pairs.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("evidence")).where(F.col("evidence") >= min_evidence)
-    together = pairs.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    proven = stored(contexts.join(together, ["entity", "term"]), "proven-pairs")
-    if proven.isEmpty():
-        return proven.select("term", F.lit(1.0).alias("disclosed"), F.lit(True).alias("removed"))
-    total = texts.select("text_key").distinct().count()
-    with_entity = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
-    near_any = pairs.select("term", "text_key").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_any"))
-
-    def disclosed(of_term: str) -> Column:
-        return F.log(F.col("both") * total / (F.col("of_entity") * F.greatest(of_term, "both"))) / F.log(F.lit(float(total)) / F.col("of_entity"))
-
-    # A term is in at least the texts that have it near some entity, which rules out common words before texts are searched.
-    able = proven.join(with_entity.where(F.col("of_entity") < total), "entity").join(near_any, "term").where(disclosed("near_any") >= generalise_at)
-    able = stored(able, "candidate-pairs")
-    wanted = stored(able.select("term").distinct(), "candidate-terms")  # stored, so that its size decides how it is joined
-    held = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))).alias("term"))
-    with_term = held.join(wanted, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
-    worst = able.join(with_term, "term").groupBy("term").agg(F.max(disclosed("of_term")).alias("disclosed"))
+    texts = docs.select(whole_text("text").alias("text")).withColumn("text_key", F.xxhash64("text")).dropDuplicates(["text_key"])
+    read = stored(texts.mapInArrow(_evidence, "text_key bigint, origin bigint, entities array<string>, terms array<string>"), "text-terms")
+    total = read.count()
+    holding = read.select("text_key", F.explode("entities").alias("entity"))
+    known = holding.groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity")).where((F.col("of_entity") >= min_evidence) & (F.col("of_entity") < total))
+    known = stored(known, "repeated-entities")
+    most = known.agg(F.max("of_entity")).first()[0]
+    if most is None:
+        return known.select(F.col("entity").alias("term"), F.lit(1.0).alias("disclosed"), F.lit(True).alias("removed"))
+
+    def able(of_entity: Column) -> Column:
+        """Whether a term is rare enough to disclose so much, even if every text with the entity has it."""
+        return F.log(F.lit(float(total)) / F.col("of_term")) >= (generalise_at - 1e-9) * F.log(F.lit(float(total)) / of_entity)
+
+    counts = read.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
+    rare = stored(counts.where((F.col("of_term") >= min_evidence) & able(F.lit(most))), "rare-terms")
+    holders = stored(holding.join(known, "entity"), "texts-with-entities")
+    # Terms are looked up before they are paired with entities: common words never meet them.
+    near = read.join(holders.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "origin", F.explode("terms").alias("term")).join(rare, "term")
+    pairs = near.join(holders, "text_key").where(able(F.col("of_entity")))
+    both = pairs.groupBy("entity", "term", "of_entity", "of_term").agg(F.count(F.lit(1)).alias("both"), F.count_distinct("origin").alias("evidence"))
+    disclosed = F.log(F.col("both") * total / (F.col("of_entity") * F.col("of_term"))) / F.log(F.lit(float(total)) / F.col("of_entity"))
+    worst = both.where(F.col("evidence") >= min_evidence).groupBy("term").agg(F.max(disclosed).alias("disclosed"))
     return stored(worst.where(F.col("disclosed") >= generalise_at).withColumn("removed", F.col("disclosed") >= remove_at), "disclosing-terms")
 
 
@@ -156,7 +155,7 @@ def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     if terms.isEmpty():
         return rows.withColumn("terms", F.lit(None).cast("map<string,boolean>"))
     # Joined before repeated texts are merged: most words disclose nothing, so little is left to shuffle.
-    held = rows.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))).alias("term"))
+    held = rows.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_SQL), F.lit(0)))).alias("term"))
     found = held.join(terms, "term").groupBy("text_key").agg(F.map_from_entries(F.collect_set(F.struct("term", "removed"))).alias("terms"))
     return rows.join(stored(found, "texts-with-terms"), "text_key", "left")
 

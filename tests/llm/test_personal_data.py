@@ -71,6 +71,14 @@ def test_terms_that_reveal_an_entity(letters):
     assert "the [TERM] report" in clean[5] and "ask [TERM] at [EMAIL]" in clean[0] and "zanzibar" in clean[6]
 
 
+def test_terms_far_from_the_entity_short_names_and_identifiers(spark):
+    filler = [" ".join(f"w{(k * 37 + i * i) % 997}" for i in range(60)) for k in range(100)]
+    letters = [f"Dear Xu of unit k17b, {filler[k]} write to x@mail.example.org" for k in range(5)]
+    copies = [f"Zanzibar {filler[50]} write to z@mail.example.org {k}" for k in range(5)]  # near copies prove nothing
+    terms = {r.term for r in disclosing_terms(documents(spark, letters + copies + filler, source="a")).collect()}
+    assert {"xu", "k17b"} <= terms and not {"zanzibar", "x", "mail"} & terms
+
+
 def test_redaction_and_empty_table(spark):
     assert redact("a Bob x@y.example.org Ann", {"bob": True, "ann": False}) == "a  [EMAIL] [TERM]"
     df = documents(spark, ["call +1 (415) 555-2671 now", None], extra=CLASHING)
