@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, html_text, language, packing, personal_data, quality, simhash, toxicity, warc
+from . import bpe, exact_dedup, html_text, language, packing, personal_data, quality, simhash, substring_dedup, toxicity, warc
 from .common import documents, pages
 
 
@@ -72,3 +72,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = language.document_languages(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 20-word passages that stand earlier in the corpus."""
+    found = substring_dedup.without_repeats(documents(spark, folder))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
