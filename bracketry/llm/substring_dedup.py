@@ -125,7 +125,7 @@ def _suffixes(length: int):
                 path = word_codes.sequence_codes(words, length)[at]
                 # Within the task only the earliest occurrence of a passage goes on.
                 doc, tag = (part.column(c).to_numpy() for c in _KEY)
-                order = np.argsort(path, kind="stable")
+                order = np.argsort(path)
                 same = np.zeros(len(path) + 1, bool)
                 same[1:-1] = path[order[1:]] == path[order[:-1]]
                 twice = order[same[:-1] | same[1:]]
@@ -143,7 +143,7 @@ def _suffixes(length: int):
                 goes = np.isin(anchor, part.column("anchors").flatten().to_numpy().view(np.uint64))
                 goes[later] = False
                 at, text, start, path = at[goes], text[goes], start[goes], path[goes]
-                prefixes = [(word_codes.sequence_codes(words, max(1, length // k))[at] >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in (4, 2)]
+                prefixes = [(word_codes.sequence_codes_at(words, at, max(1, length // k)) >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in (4, 2)]
                 row = pa.array(text)
                 columns = [*map(pa.array, prefixes), pa.array(path.view(np.int64)), *(part.column(c).take(row) for c in _KEY), pa.array(start.astype(np.int32)), pa.nulls(len(text), pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, list(_SUFFIX))

@@ -13,36 +13,47 @@ import pyarrow as pa
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+_LETTER = np.where(_SPACE, 0, np.arange(1, 257)).astype(np.uint64)
 #: Bytes hashed at once: temporary arrays stay near 30 times that.
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over the whole number."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(32))
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
 
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The code of a sequence from the codes of its two parts."""
-    return mixed(left * np.uint64(0x9E3779B97F4A7C15) + right + np.uint64(1))
+    x = left * np.uint64(0x9E3779B97F4A7C15)
+    x ^= x >> np.uint64(32)
+    x += right
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
 
 
 def _chunk_codes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     letter = ~_SPACE[data]
     first = letter.copy()
-    first[1:] &= ~letter[:-1]
+    first[1:] &= _SPACE[data[:-1]]
     first[begins] = letter[begins]
     places = np.flatnonzero(first)
     if not len(places):
         return np.zeros(0, np.uint64), places
-    letters = data[letter].astype(np.uint64) + np.uint64(1)
-    starts = np.flatnonzero(first[letter])
-    sizes = np.diff(starts, append=len(letters))
+    low = places[0]
+    sizes = np.diff(places, append=len(data))  # with the white space after each word, which counts as 0
     factors = mixed(np.arange(1, int(sizes.max()) + 1, dtype=np.uint64)) | np.uint64(1)
-    within = np.arange(len(letters)) - np.repeat(starts, sizes)
-    return mixed(np.add.reduceat(letters * factors[within], starts)), places
+    within = np.arange(low, len(data), dtype=np.int32)
+    within -= np.repeat(places.astype(np.int32), sizes)
+    letters = _LETTER[data[low:]]
+    letters *= factors[within]
+    return mixed(np.add.reduceat(letters, places - low)), places
 
 
 def codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +94,15 @@ def sequence_codes(words: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def sequence_codes_at(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A code of the ``length`` words from each of the places ``at``, for few places."""
+    found = words[at]
+    for k in range(1, length):
+        found = joined(found, words[at + k])
+    return found
+
+
+def slices(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Bounds (first row, number of rows) of parts with about ``most_bytes`` of text, whole texts each."""
     sizes = np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False))
     low = 0
