@@ -5,8 +5,8 @@ Resolution is one equi-join per side against a lookup keyed by ``i<id>`` for
 numeric references and ``n<case-folded name>`` for names. Suggestions are an
 exact similarity join: candidate pairs come from an equi-join on the rarest
 characters of each string (a prefix filter that provably keeps every pair
-able to reach the score threshold), then a vectorised UDF scores only those
-pairs.
+able to reach the score threshold). Each name's candidates are then scored best
+first, by an upper bound of their score, until no other can be among the best.
 """
 
 from __future__ import annotations
@@ -92,49 +92,58 @@ def resolve_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
 # Suggestions
 
 
-def _pair_scorer(cutoff: float):
-    """A map function over Arrow batches of (Query, Candidate) keeping scores >= cutoff.
+def _best_first(count: int, cutoff: float):
+    """A map function over Arrow batches of (Query, Candidate, Bound) keeping the ``count`` best candidates per query.
 
-    The score is the Ratcliff/Obershelp ratio 2M / (|candidate| + |query|)
-    with the candidate as the first string (difflib's ``ratio``).
-
-    difflib's cheap upper bounds skip the full match for hopeless pairs. The
-    function is a closure so it travels to executors by value.
+    Rows come query by query, highest bound first. The score is the
+    Ratcliff/Obershelp ratio 2M / (|candidate| + |query|) with the candidate as
+    the first string (difflib's ``ratio``). It never exceeds the bound, so once
+    a bound falls below the worst score kept, no later candidate of the query is
+    scored. The function is a closure so it travels to executors by value.
     """
 
     def run(batches):
+        query, matcher, best = None, difflib.SequenceMatcher(), []
+
+        def done():
+            return [(query, rank, candidate, score) for rank, (score, candidate) in enumerate(best, 1)]
+
         for batch in batches:
-            scores = []
-            for candidate, query in zip(batch["Candidate"], batch["Query"]):
-                matcher = difflib.SequenceMatcher(None, candidate, query)
-                if matcher.real_quick_ratio() >= cutoff and matcher.quick_ratio() >= cutoff:
-                    scores.append(matcher.ratio())
-                else:
-                    scores.append(0.0)
-            scored = batch.assign(Score=pd.Series(scores, index=batch.index, dtype="float64"))
-            yield scored[scored["Score"] >= cutoff]
+            rows = []
+            for text, candidate, bound in zip(batch["Query"], batch["Candidate"], batch["Bound"]):
+                if text != query:
+                    rows += done()
+                    query, best = text, []
+                    matcher.set_seq2(text)
+                if bound < (best[-1][0] if len(best) == count else cutoff):
+                    continue
+                matcher.set_seq1(candidate)
+                score = matcher.ratio()
+                if score >= cutoff:
+                    best = sorted([*best, (score, candidate)], reverse=True)[:count]
+            yield pd.DataFrame(rows, columns=["Query", "Rank", "Candidate", "Score"])
+        yield pd.DataFrame(done(), columns=["Query", "Rank", "Candidate", "Score"])
 
     return run
 
 
 def _keyed(strings: DataFrame, text: str) -> DataFrame:
-    """Id (SHA-256 of the text), length and text of each distinct string.
+    """Id (SHA-256 of the text), length, text and tokens of each distinct string, computed once.
 
-    Token rows carry the 32-byte id instead of the text, so a very long
-    string costs one short row per character, not one copy of itself.
+    A token is a character with its occurrence number: treating the k-th copy
+    of a character as its own token turns multiset overlap into set overlap.
+    Token rows carry the 32-byte id instead of the text, so a very long string
+    costs one short row per character, not one copy of itself.
     """
-    return strings.select(F.sha2(F.col(text), 256).alias("Id"), F.length(F.col(text)).alias("Len"), F.col(text))
+    keyed = strings.select(F.sha2(F.col(text), 256).alias("Id"), F.length(F.col(text)).alias("Len"), F.col(text))
+    chars = keyed.select("Id", F.posexplode(F.regexp_extract_all(F.col(text), F.lit(r"(?s)(.)"), 1)).alias("pos", "ch"))
+    nth = F.row_number().over(Window.partitionBy("Id", "ch").orderBy("pos"))
+    tokens = chars.select("Id", F.concat(F.col("ch"), F.lit("\u0000"), nth.cast(T.StringType())).alias("Token"))
+    return keyed.join(tokens.groupBy("Id").agg(F.collect_list("Token").alias("Tokens")), "Id").checkpoint()
 
 
 def _tokens(keyed: DataFrame) -> DataFrame:
-    """(Id, Len, Token) for each character occurrence: char plus occurrence number.
-
-    Treating the k-th copy of a character as its own token turns multiset
-    overlap into set overlap.
-    """
-    chars = keyed.select("Id", "Len", F.posexplode(F.regexp_extract_all(F.col(keyed.columns[2]), F.lit(r"(?s)(.)"), 1)).alias("pos", "ch"))
-    nth = F.row_number().over(Window.partitionBy("Id", "ch").orderBy("pos"))
-    return chars.select("Id", "Len", F.concat(F.col("ch"), F.lit("\u0000"), nth.cast(T.StringType())).alias("Token"))
+    return keyed.select("Id", "Len", F.explode("Tokens").alias("Token"))
 
 
 def _prefixes(keyed: DataFrame, frequency: DataFrame) -> DataFrame:
@@ -195,20 +204,12 @@ def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
         .groupBy("QueryId", "CandidateId", "lq", "lc")
         .agg(F.min("pq").alias("pq"), F.min("pc").alias("pc"))
         .where(F.lit(1) + F.least(lc - F.col("pc"), lq - F.col("pq")) >= needed)
-        .select("QueryId", "CandidateId")
-        .join(keyed_queries.select(F.col("Id").alias("QueryId"), "Query"), "QueryId")
-        .join(keyed_candidates.select(F.col("Id").alias("CandidateId"), "Candidate"), "CandidateId")
-    )
-    # Candidate pairs are few bytes but many CPU-heavy scores: spread them over
-    # every core rather than letting adaptive execution pack them into the
-    # handful of partitions their size alone would suggest.
-    pairs = pairs.repartition(max(1, resolved.sparkSession.sparkContext.defaultParallelism), "Query", "Candidate")
-    # Scoring runs as an opaque map step so the optimizer cannot move it below
-    # the de-duplication of candidate pairs.
-    scored = pairs.select("Query", "Candidate").mapInPandas(_pair_scorer(SUGGESTION_CUTOFF), "Query string, Candidate string, Score double")
-    ranked = scored.withColumn("Rank", F.row_number().over(Window.partitionBy("Query").orderBy(F.desc("Score"), F.desc("Candidate"))))
-    return (
-        ranked.where(F.col("Rank") <= SUGGESTION_COUNT)
-        .join(candidates, "Candidate")
-        .select("Query", F.col("Rank").cast(T.IntegerType()).alias("Rank"), "Suggestion", "Score")
+        .select("QueryId", "CandidateId", (lc + lq).alias("Chars"))
+        .join(keyed_queries.select(F.col("Id").alias("QueryId"), F.col("Tokens").alias("QueryTokens"), "Query"), "QueryId")
+        .join(keyed_candidates.select(F.col("Id").alias("CandidateId"), F.col("Tokens").alias("CandidateTokens"), "Candidate"), "CandidateId")
     )
+    # All characters two names share, in whatever order, bound their score from above.
+    bounded = pairs.select("Query", "Candidate", (F.lit(2.0) * F.size(F.array_intersect("QueryTokens", "CandidateTokens")) / F.col("Chars")).alias("Bound"))
+    ordered = bounded.where(F.col("Bound") >= SUGGESTION_CUTOFF).repartition("Query").sortWithinPartitions("Query", F.desc("Bound"))
+    best = ordered.mapInPandas(_best_first(SUGGESTION_COUNT, SUGGESTION_CUTOFF), "Query string, Rank int, Candidate string, Score double")
+    return best.join(candidates, "Candidate").select("Query", "Rank", "Suggestion", "Score")
