@@ -63,3 +63,29 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         combined = combined.unionByName(part)
     return combined
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: Rows, Filled, MinValue, MaxValue, Total; one aggregate per table.
+
+    Numbers are compared as numbers, text by code point. Total sums a numeric
+    column, and the lengths of a text column.
+    """
+    parts = []
+    for table, df in tables.items():
+        measures = []
+        for field in df.schema.fields:
+            value = F.col(f"`{field.name}`")
+            size = F.char_length(value) if isinstance(field.dataType, T.StringType) else value
+            measures.append(
+                F.struct(
+                    F.lit(field.name).alias("ColumnName"),
+                    F.count(F.lit(1)).alias("Rows"),
+                    F.count(value).alias("Filled"),
+                    F.min(value).cast("string").alias("MinValue"),
+                    F.max(value).cast("string").alias("MaxValue"),
+                    F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("Total"),
+                )
+            )
+        parts.append(df.agg(F.array(*measures).alias("columns")).select(F.lit(table).alias("TableName"), F.inline("columns")))
+    return _union(parts)

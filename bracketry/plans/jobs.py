@@ -10,7 +10,7 @@ executor costs a re-read of stored files, not a rebuild from raw games.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from bracketry.operators import backtest as bt
 from bracketry.operators import features as feat
+from bracketry.operators import forecast as fc
 from bracketry.operators import form as fm
 from bracketry.operators import holdout as ho
 from bracketry.operators import matchups as mu
 from bracketry.operators import model as mdl
+from bracketry.operators import profile as pf
 from bracketry.operators import quality as qa
+from bracketry.operators import quarantine as qu
 from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
 from bracketry.schemas import FEATURE_TABLE_SCHEMA
@@ -33,11 +36,14 @@ from bracketry.sources import (
     read_delimited,
     read_holdout,
     read_table,
+    read_table_csv,
     report_unknown_team_ids,
+    table_path,
     write_delimited,
     write_record,
     write_table,
 )
+from bracketry.sources.tables import CORE_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -118,6 +124,46 @@ def build_feature_tables(spark: SparkSession, data_dir: str, features_path: str,
     return FeatureTables(team_seasons, spark.read.parquet(matchups_path), features_path, matchups_path)
 
 
+def import_csv_dataset(spark: SparkSession, csv_dir: str, target_dir: str) -> DataFrame:
+    """Store ``<csv_dir>/<table>.csv`` for every table as typed tables under ``target_dir``; returns their column profile.
+
+    All files and their headers are checked before anything is written.
+    Unknown team IDs are reported.
+    """
+    tables = {name: read_table_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name) for name in [*CORE_TABLES, "rankings"]}
+    for name, df in tables.items():
+        write_table(df, table_path(target_dir, name))
+    data = load_dataset(spark, target_dir)
+    report_unknown_team_ids(qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams))
+    return pf.column_profile({name: read_table(spark, target_dir, name) for name in tables})
+
+
+def quarantine_and_build_features(
+    spark: SparkSession, data_dir: str, set_aside_path: str, features_path: str, matchups_path: str, *, strict: bool = False, sample: int = 5
+) -> DataFrame:
+    """Set aside every row that strict loading refuses and build both feature tables from the rest.
+
+    Returns the stored rows set aside, each with the first reason that applies.
+    Strict mode stores nothing if there are any: it raises ``ValueError`` with
+    their number and a few of them.
+    """
+    data = load_dataset(spark, data_dir)
+    unknown = materialize(qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams))
+    regular = qu.checked_games(data.regular_games, unknown)
+    seeds = materialize(qu.checked_seeds(data.tourney_seeds, unknown, materialize(qu.conflicting_seeds(data.tourney_seeds))))
+    team_seasons = materialize(feat.team_season_features(qu.accepted(regular), qu.accepted(seeds)))
+    tourney = materialize(qu.checked_matchups(qu.checked_games(data.tourney_games, unknown), team_seasons))
+    refused = qu.set_aside({"regular_games": regular, "tourney_games": tourney, "tourney_seeds": seeds})
+    if strict:
+        first = [row.asDict() for row in refused.orderBy("TableName", "Season", "DayNum", "TeamID").limit(sample).collect()]
+        if first:
+            raise ValueError(f"{refused.count()} input rows would be set aside, among them: {first}")
+    write_table(refused, set_aside_path)
+    write_features(team_seasons, features_path)
+    store_training_matchups(replace(data, tourney_games=qu.accepted(tourney)), team_seasons, matchups_path)
+    return spark.read.parquet(set_aside_path)
+
+
 def training_read_or_build(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """The stored training table when a complete copy exists, else build and store it.
 
@@ -239,6 +285,24 @@ def evaluate_holdout_season(
     return read_delimited(spark, f"{report_dir}/predictions", ho.PREDICTION_SCHEMA)
 
 
+def forecast_tournament(
+    results: DataFrame, teams: DataFrame, team_seasons: DataFrame, model: mdl.WinModel, output_path: str, holdout_season: int = ho.DEFAULT_HOLDOUT_SEASON
+) -> DataFrame:
+    """Every team's chance to reach and to win each round of the held-out bracket, stored and read back.
+
+    Refuses a model trained through the holdout season, and results that form no knock-out bracket.
+    """
+    ho.require_holdout_model(model, holdout_season)
+    season = F.col("Season") == holdout_season
+    sides = materialize(fc.bracket_sides(results.where(season)))
+    fc.require_knock_out(sides)
+    strengths, constant = fc.team_strengths(team_seasons.where(season), model)
+    forecast = fc.forecast_bracket(sides, materialize(strengths), constant, materialize)
+    named = forecast.join(mu.dedupe_teams(teams), "TeamID", "left").select("Round", "TeamID", "TeamName", "ReachProbability", "WinProbability")
+    write_table(named, output_path)
+    return results.sparkSession.read.parquet(output_path)
+
+
 def upsert_season_features(spark: SparkSession, games: DataFrame, seeds: DataFrame, table_path: str, changed_seasons: list[int]) -> DataFrame:
     """Recompute the changed seasons from all their current rows and replace only them.
 

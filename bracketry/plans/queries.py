@@ -23,7 +23,7 @@ from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
 from bracketry.plans import jobs
 from bracketry.session import scratch_path
-from bracketry.streaming import records
+from bracketry.streaming import daily, records
 from bracketry.streaming import scoring as stream_scoring
 from bracketry.streaming.sources import stream_table
 from bracketry.sources import load_dataset, read_delimited, read_holdout, read_record, read_table, report_unknown_team_ids, table_path
@@ -334,6 +334,13 @@ def model_load(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.load_model(spark, path).coefficient_table(spark)
 
 
+def quarantine_and_build_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every input row that strict loading refuses, with its reason; the feature tables are built from the rest."""
+    return jobs.quarantine_and_build_features(
+        spark, folder, scratch_path(spark, "set_aside"), scratch_path(spark, "team_seasons"), scratch_path(spark, "matchups")
+    )
+
+
 def training_read_or_build(spark: SparkSession, folder: str) -> DataFrame:
     """The training table, stored once and reused when a complete copy exists."""
     return _training(spark, folder)
@@ -390,6 +397,14 @@ def evaluate_holdout_season(spark: SparkSession, folder: str) -> DataFrame:
     return _holdout_job(spark, folder, scratch_path(spark, "holdout_report"))
 
 
+def forecast_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's chance to reach and to win each round of the held-out bracket, under the model fitted through the season before."""
+    model = mdl.fit_win_model(_training(spark, folder).where(F.col("Season") <= HOLDOUT_TRAIN_THROUGH))
+    results = read_holdout(read_table(spark, folder, "holdout_results"))
+    features = _season_features(spark, folder, HOLDOUT_SEASON)
+    return jobs.forecast_tournament(results, _teams(spark, folder), features, model, scratch_path(spark, "forecast"), HOLDOUT_SEASON)
+
+
 def holdout_round_metrics_fitted(spark: SparkSession, folder: str) -> DataFrame:
     """Per-round accuracy under the fitted model, as the whole holdout job stored it."""
     report_dir = scratch_path(spark, "holdout_report")
@@ -491,6 +506,13 @@ def stream_team_season_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.read_season_records(spark, f"{base}/records")
 
 
+def stream_season_records_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's running record after each day it played, maintained from the games read as a stream."""
+    base = scratch_path(spark, "daily_records")
+    daily.start_daily_records(stream_table(spark, folder, "regular_games"), f"{base}/records", f"{base}/checkpoint").awaitTermination()
+    return daily.read_daily_records(spark, f"{base}/records")
+
+
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests scored as they arrive on a stream, once each."""
     base = scratch_path(spark, "request_scores")

@@ -15,6 +15,7 @@ from bracketry.sources.tables import (
     read_games_csv,
     read_holdout,
     read_table,
+    read_table_csv,
     report_unknown_team_ids,
     table_path,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "read_holdout",
     "read_record",
     "read_table",
+    "read_table_csv",
     "report_unknown_team_ids",
     "table_path",
     "write_delimited",

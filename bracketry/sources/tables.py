@@ -80,6 +80,26 @@ def read_games_csv(spark: SparkSession, path: str, table: str = "regular_games")
     return conform(raw, table)
 
 
+def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read any input table from headed comma-separated files, by header name and with declared types.
+
+    Values may hold separators, doubled quotes and line breaks inside quotes;
+    outer blanks stay. Empty text, quoted or not, becomes null. Files are read
+    whole, since a line break need not end a row: store large tables in many.
+    A missing path raises ``FileNotFoundError``; missing required columns
+    raise ``ValueError``; text that is no number in a numeric column fails.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    try:
+        raw = spark.read.options(**options).csv(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            raise FileNotFoundError(f"No such file or folder: {path}") from error
+        raise
+    require_columns(raw.columns, REQUIRED_COLUMNS[table], table)
+    return conform(raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns]), table)
+
+
 def read_holdout(df: DataFrame) -> DataFrame:
     """Held-out results bound by name, with null text turned into empty strings.
 

@@ -22,13 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 RECORD_COLUMNS = ["Season", "TeamID", "Games", "Wins", "PointsFor", "PointsAgainst"]
 
 
-def season_record_updates(games: DataFrame) -> DataFrame:
-    """Games, wins and points for and against per (Season, TeamID).
+def season_record_updates(games: DataFrame, keys: tuple[str, ...] = ("Season", "TeamID")) -> DataFrame:
+    """Games, wins and points for and against per (Season, TeamID), or by day as well.
 
     A team listed on both sides of a game counts two games.
     """
     sides = games.select(
-        "Season",
+        *[key for key in keys if key != "TeamID"],
         F.inline(
             F.array(
                 F.struct(F.col("WTeamID").alias("TeamID"), F.lit(1).alias("Won"), F.col("WScore").alias("For"), F.col("LScore").alias("Against")),
@@ -36,7 +36,7 @@ def season_record_updates(games: DataFrame) -> DataFrame:
             )
         ),
     )
-    return sides.groupBy("Season", "TeamID").agg(
+    return sides.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("Games"),
         F.sum("Won").cast("bigint").alias("Wins"),
         F.sum("For").cast("bigint").alias("PointsFor"),

@@ -9,7 +9,7 @@ from bracketry.operators import holdout as ho
 from bracketry.operators import model as mdl
 from bracketry.operators import scoring as sc
 from bracketry.plans import queries
-from bracketry.streaming import records
+from bracketry.streaming import daily, records
 from bracketry.streaming import scoring as stream_scoring
 from bracketry.streaming.sources import stream_table
 from compare import assert_same_rows
@@ -95,3 +95,21 @@ def test_compacted_records_equal_the_full_log(spark, odd, scratch):
     assert_same_rows(combined, expected)
     records.compact_season_records(spark, out, f"{scratch}/snapshot2", f"{scratch}/snapshot")
     assert_same_rows(records.read_season_records(spark, out, f"{scratch}/snapshot2").toPandas(), expected)
+
+
+def test_daily_records_correct_later_days(spark, odd, scratch):
+    source = f"{scratch}/source"
+    games = spark.read.parquet(f"{odd}/regular_games.parquet")
+    first, second = games.randomSplit([0.5, 0.5], seed=11)
+    first.repartition(3).write.parquet(f"{source}/regular_games.parquet")
+    out, ckpt = f"{scratch}/daily", f"{scratch}/checkpoint"
+    daily.start_daily_records(stream_table(spark, source, "regular_games", files_per_trigger=1), out, ckpt).awaitTermination()
+    second.repartition(3).write.mode("append").parquet(f"{source}/regular_games.parquet")
+    for _ in range(2):  # the second start finds nothing new
+        daily.start_daily_records(stream_table(spark, source, "regular_games", files_per_trigger=2), out, ckpt).awaitTermination()
+    days = records.season_record_updates(queries.read_table(spark, odd, "regular_games"), daily.KEYS)
+    actual = daily.read_daily_records(spark, out).toPandas()
+    assert_same_rows(actual, daily.running_records(days).toPandas())
+    last = actual.sort_values("DayNum").groupby(["Season", "TeamID"], as_index=False).last()
+    expected = batch_records(queries.read_table(spark, odd, "regular_games")).toPandas()
+    assert_same_rows(last[records.RECORD_COLUMNS], expected[records.RECORD_COLUMNS])
