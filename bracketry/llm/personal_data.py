@@ -82,7 +82,7 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task step: the entities of each text, the terms outside them, and an origin that near copies share.
+    """Task step: of each text with entities, these, the terms outside them, and an origin that near copies share.
 
     The origin is the smallest hash among the text's runs of three terms.
     """
@@ -92,12 +92,14 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
             text = text.as_py()
             spans = entities(text)
+            if not spans:
+                continue
             outside, free = [], 0
             for start, end in sorted((a, b) for _, a, b in spans):
                 outside.append(text[free:start])
                 free = max(free, end)
             terms = TERM.findall(" | ".join([*outside, text[free:]]).lower())
-            origin = min((zlib.crc32(" ".join(w).encode("utf-8", "replace")) for w in zip(terms, terms[1:], terms[2:])), default=0) if spans else 0
+            origin = min((zlib.crc32(" ".join(w).encode("utf-8", "replace")) for w in zip(terms, terms[1:], terms[2:])), default=0)
             rows.append((key, origin, list({text[a:b].lower() for _, a, b in spans}), list(set(terms))))
         columns = zip(*rows) if rows else [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], list(kinds))
@@ -110,32 +112,41 @@ def disclosing_terms(docs: DataFrame, min_evidence: int = 3, generalise_at: floa
     entity's information content, over all distinct texts. A pair needs
     ``min_evidence`` texts that are no near copies of each other.
     """
-    texts = docs.select(whole_text("text").alias("text")).withColumn("text_key", F.xxhash64("text")).dropDuplicates(["text_key"])
-    read = stored(texts.mapInArrow(_evidence, "text_key bigint, origin bigint, entities array<string>, terms array<string>"), "text-terms")
-    total = read.count()
+    texts = docs.select(whole_text("text").alias("text")).withColumn("text_key", F.xxhash64("text"))
+    total = texts.select("text_key").distinct().count()
+    found = texts.mapInArrow(_evidence, "text_key bigint, origin bigint, entities array<string>, terms array<string>")
+    read = stored(found.dropDuplicates(["text_key"]), "texts-with-entities")
     holding = read.select("text_key", F.explode("entities").alias("entity"))
     known = holding.groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity")).where((F.col("of_entity") >= min_evidence) & (F.col("of_entity") < total))
     known = stored(known, "repeated-entities")
-    most = known.agg(F.max("of_entity")).first()[0]
-    if most is None:
-        return known.select(F.col("entity").alias("term"), F.lit(1.0).alias("disclosed"), F.lit(True).alias("removed"))
-
-    def able(of_entity: Column) -> Column:
-        """Whether a term is rare enough to disclose so much, even if every text with the entity has it."""
-        return F.log(F.lit(float(total)) / F.col("of_term")) >= (generalise_at - 1e-9) * F.log(F.lit(float(total)) / of_entity)
-
-    counts = read.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
-    rare = stored(counts.where((F.col("of_term") >= min_evidence) & able(F.lit(most))), "rare-terms")
-    holders = stored(holding.join(known, "entity"), "texts-with-entities")
-    # Terms are looked up before they are paired with entities: common words never meet them.
-    near = read.join(holders.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "origin", F.explode("terms").alias("term")).join(rare, "term")
-    pairs = near.join(holders, "text_key").where(able(F.col("of_entity")))
-    both = pairs.groupBy("entity", "term", "of_entity", "of_term").agg(F.count(F.lit(1)).alias("both"), F.count_distinct("origin").alias("evidence"))
-    disclosed = F.log(F.col("both") * total / (F.col("of_entity") * F.col("of_term"))) / F.log(F.lit(float(total)) / F.col("of_entity"))
-    worst = both.where(F.col("evidence") >= min_evidence).groupBy("term").agg(F.max(disclosed).alias("disclosed"))
+
+    def disclosed(of_term: str) -> Column:
+        shared = F.log(F.col("both") * total / (F.col("of_entity") * F.col(of_term)))
+        return shared / F.log(F.lit(float(total)) / F.col("of_entity"))
+
+    # The texts with entities alone rule out nearly all terms: no term is in fewer texts than among these.
+    terms = read.select("text_key", "origin", F.explode("terms").alias("term"))
+    seen = stored(terms.groupBy("term").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= min_evidence), "terms-by-entities")
+    rare = F.log(F.lit(float(total)) / F.col("seen")) >= (generalise_at - 1e-9) * F.log(F.lit(float(total)) / F.col("of_entity"))
+    holders = stored(holding.join(known, "entity"), "texts-by-entity")
+    pairs = terms.join(seen, "term").join(holders, "text_key").where(rare)
+    both = pairs.groupBy("entity", "term", "of_entity", "seen").agg(F.count(F.lit(1)).alias("both"), F.count_distinct("origin").alias("evidence"))
+    able = stored(both.where((F.col("evidence") >= min_evidence) & (disclosed("seen") >= generalise_at)), "suspected-terms")
+    if able.isEmpty():
+        return able.select("term", F.lit(1.0).alias("disclosed"), F.lit(True).alias("removed"))
+    # Only suspected terms are counted in all other texts.
+    suspected = able.select("term").distinct()
+    held = texts.select("text_key", F.explode(_distinct_terms("text")).alias("term")).join(suspected, "term")
+    others = held.join(read.select("text_key"), "text_key", "left_anti").groupBy("term").agg(F.count_distinct("text_key").alias("others"))
+    counted = able.join(others, "term", "left").withColumn("of_term", F.col("seen") + F.coalesce("others", F.lit(0)))
+    worst = counted.groupBy("term").agg(F.max(disclosed("of_term")).alias("disclosed"))
     return stored(worst.where(F.col("disclosed") >= generalise_at).withColumn("removed", F.col("disclosed") >= remove_at), "disclosing-terms")
 
 
+def _distinct_terms(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_SQL), F.lit(0)))
+
+
 def term_spans(text: str, terms: dict[str, bool], taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Where the terms stand outside the spans already taken."""
     covered = sorted((s, e) for _, s, e in taken)
@@ -155,7 +166,7 @@ def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     if terms.isEmpty():
         return rows.withColumn("terms", F.lit(None).cast("map<string,boolean>"))
     # Joined before repeated texts are merged: most words disclose nothing, so little is left to shuffle.
-    held = rows.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_SQL), F.lit(0)))).alias("term"))
+    held = rows.select("text_key", F.explode(_distinct_terms("text")).alias("term"))
     found = held.join(terms, "term").groupBy("text_key").agg(F.map_from_entries(F.collect_set(F.struct("term", "removed"))).alias("terms"))
     return rows.join(stored(found, "texts-with-terms"), "text_key", "left")
 

@@ -12,7 +12,8 @@ one small table whatever the corpus.
 Defined results: a null text is empty and gets the probabilities of a text
 without any known word; repeated rows get equal scores; labels that are null
 or belong to no document are not used; without usable labels every
-probability is 0; other columns play no part.
+probability is 0; an empty table gives an empty result; other columns play no
+part.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import whole_text
+from .common import stored, whole_text
 
 WORD = re.compile(r"[^\W\d_]+|[^\w\s]+")
 FOLDS = 4
@@ -107,20 +108,30 @@ class Chain:
         return x[:, len(self.words) :]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int) -> list:
-    """At most ``rows`` labelled documents in hash order: (text, category ...)."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int, most_chars: int) -> list:
+    """At most ``rows`` labelled documents in hash order: (text, category ...).
+
+    They are chosen by id alone; only their texts are then read, up to ``most_chars`` of each.
+    """
     known = labels.select(F.col("doc_id").alias("labelled"), *categories).dropna()
-    found = docs.select("doc_id", whole_text("text").alias("text")).join(known, F.col("doc_id") == F.col("labelled"))
-    return found.orderBy(F.xxhash64("doc_id"), "doc_id").select("text", *categories).limit(rows).collect()
+    usable = stored(known.join(docs.select("doc_id"), F.col("doc_id") == F.col("labelled")).select("labelled", *categories), "usable-labels")
+    # Hashes are spread evenly, so a share of their range holds about that share of the documents.
+    share = min(1.0, (1.5 * rows + 100) / max(1, usable.count()))
+    place = F.xxhash64("labelled")
+    chosen = usable.where(place <= F.lit(int(-(2**63) + share * (2**64 - 2**12)))).orderBy(place, "labelled").limit(rows)
+    chosen = stored(chosen, "labelled-sample")
+    found = docs.select("doc_id", F.substring(whole_text("text"), 1, most_chars).alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    return found.orderBy(place, "labelled").select("text", *categories).collect()
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 4000, threshold: float = 0.5) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 4000, sample_chars: int = 20_000, threshold: float = 0.5) -> DataFrame:
     """One row for each document: doc_id, a probability p_<category> each, and ``toxic``.
 
     ``labels``: doc_id and a 0/1 column for each category, the deciding one
-    last. ``sample_rows`` bounds the labelled documents that are learned from.
+    last. ``sample_rows`` and ``sample_chars`` bound the labelled documents that
+    are learned from; scores are those of whole texts.
     """
-    rows = labelled_sample(docs, labels, categories, sample_rows)
+    rows = labelled_sample(docs, labels, categories, sample_rows, sample_chars)
     known = np.array([[float(r[c]) for c in categories] for r in rows]).reshape(-1, len(categories))
     model = Chain(categories).fit([features(r.text) for r in rows], known) if len(rows) >= FOLDS else None
     names = ["doc_id", *(f"p_{c}" for c in categories)]
