@@ -6,13 +6,17 @@ that recur on many of them are deleted: they are the site's template. Only
 pages whose other main text differs count, so a page or story that is published
 again stays whole. Elements whose tag, role or class says that they are no main
 text (menus, footers, adverts, forms, reader comments) go as well, since a
-host with few pages shows no repetition. Class words such as "has-sidebar" do
-not set aside what is built around the article. When a page marks its article,
-only text inside it counts; share boxes and notices repeated between different
-articles are deleted there too.
+host with few pages shows no repetition. Class words such as "has-sidebar" and
+forms do not set aside what is built around the article, and words with other
+uses, such as "widget", count only on elements that hold little of the text.
+When a page marks its article, only text inside it counts; share boxes and
+notices repeated between different articles are deleted there too, but no
+single paragraphs. Headings, list items and cells alone are never template: many
+articles share them.
 
 Defined results: null html is empty and gives an empty text; a page without a
-url belongs to one common host; unclosed elements end with their parents;
+url belongs to one common host; unclosed elements end with their parents, but
+an unclosed script or style runs to the end;
 repeated rows give equal texts each; an empty table gives an empty result;
 other columns play no part.
 """
@@ -33,38 +37,52 @@ from .common import stored
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|noscript|iframe|svg|template|title|select|button)\b[^>]*+(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
+    r"|<(script|style|textarea|noscript|iframe|svg|template|title|select|button)(?=[\s/>])[^>]*+(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?][^>]*+>"
     r"|[^<]++|<",
     re.S | re.I,
 )
+#: Elements whose content is skipped up to their end tag, if there is one.
+SKIPPED = ["textarea", "noscript", "iframe", "svg", "template", "title", "select", "button"]
+UNCLOSED = {tag: re.compile(rf"<{tag}(?=[\s/>])[^>]*+>?", re.I) for tag in SKIPPED}
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre search section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that end an open element of the same kind.
 SELF_CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
-ASIDE = frozenset("nav footer aside form menu dialog head search".split())
+ASIDE = frozenset("nav footer aside menu dialog head search".split())
+#: Elements that many different articles share and that are no template by themselves.
+ITEMS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption legend".split())
+#: In articles, whole paragraphs are none either.
+ARTICLE_ITEMS = ITEMS | {"p", "pre", "blockquote", "figure"}
 #: Words in class, id or role that mark text other than the main text.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies dialog disqus footer form gdpr menu nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
+#: Those that also name the parts of an article.
+LOOSE_NAMES = frozenset("banner menu notice promo related search share sharing social widget".split())
+#: Elements named by a loose word, or forms, are set aside only with at most this share of the text, or so many characters.
+LITTLE = {"loose": (0.1, 200), "form": (0.5, 0)}
 MAIN = frozenset(["article", "main"])
 
 
 class Element:
     """An element: whether its text is set aside or inside an article, its parent, and its template key.
 
-    ``named``: its class, id or role says that it is no main text.
+    ``named``: its tag, class, id or role says that it is no main text;
+    "loose" and "form" hold only where it has little of the text. ``first`` and
+    ``stop`` bound its blocks, ``size`` counts their characters.
     """
 
-    __slots__ = ("tag", "aside", "named", "main", "parent", "digest", "text_sum", "holds_main")
+    __slots__ = ("tag", "aside", "named", "main", "parent", "digest", "text_sum", "holds_main", "first", "stop", "size")
 
-    def __init__(self, tag: str, aside: bool, named: bool, main: bool, parent: Element | None):
+    def __init__(self, tag: str, aside: bool, named: str, main: bool, parent: Element | None, first: int):
         self.tag, self.aside, self.named, self.main, self.parent = tag, aside, named, main, parent
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
         self.text_sum, self.holds_main = 0, tag in MAIN
+        self.first, self.stop, self.size = first, first, 0
 
 
 def _signed(value: int) -> int:
@@ -75,14 +93,25 @@ def _number(digest: bytes) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
-def read_page(page: str) -> tuple[list[tuple[str, list[int]]], set[tuple[int, int]], int]:
-    """The blocks of main text, each with the subtrees it lies in; (subtree, rest) pairs; the page's key.
+def without_unclosed(page: str) -> str:
+    """The page without start tags that would skip everything after them for want of an end tag."""
+    lower = page.lower()
+    for tag in SKIPPED:
+        last = lower.rfind(f"</{tag}") + 1
+        if lower.find(f"<{tag}", last) >= 0:
+            page = page[:last] + UNCLOSED[tag].sub(lambda m: m[0] if m[0].endswith("/>") else "", page[last:])
+            lower = page.lower()
+    return page
+
+
+def read_page(page: str) -> tuple[list[str], list[tuple[int, int, int, int]], int]:
+    """The blocks of main text; the subtrees that hold some, as (subtree, rest, first block, block after the last); the page's key.
 
     Subtrees are named by hash. The rest of a subtree is a hash of the main
     text around it, in its article or else in the page. Subtrees that hold an
     article are left out.
     """
-    elements = [Element("", False, False, False, None)]
+    elements = [Element("", False, "", False, None, 0)]
     stack, text = elements[:], []
     blocks: list[tuple[str, Element]] = []
 
@@ -97,9 +126,10 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], set[tuple[int, in
     def close() -> None:
         flush()
         done = stack.pop()
+        done.stop = len(blocks)
         stack[-1].digest.update(b"\1" + done.digest.digest())
 
-    for m in MARKUP.finditer(page):
+    for m in MARKUP.finditer(without_unclosed(page)):
         if m[3] is None:
             if m[1] is None and page[m.start()] != "<" or m[0] == "<":
                 text.append(html.unescape(m[0]))
@@ -127,17 +157,21 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], set[tuple[int, in
         names = {w for a in ATTRIBUTE.finditer(m[4]) for w in re.split(r"[^a-z]+", (a[2] or a[3] or a[4] or "").lower())} if m[4] else ()
         top = stack[-1]
         aside = top.aside or tag in ASIDE or tag == "header" and not top.main
-        named = tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names)
-        stack.append(Element(tag, aside, named, not aside and (top.main or tag in MAIN), top))
+        telling = ASIDE_NAMES.intersection(names) if tag not in ("html", "body") else ()
+        named = "" if not telling else "loose" if LOOSE_NAMES.issuperset(telling) else "sure"
+        if tag == "form" and named != "sure":
+            named = "form"
+        stack.append(Element(tag, aside, named, not aside and (top.main or tag in MAIN), top, len(blocks)))
         elements.append(stack[-1])
     while len(stack) > 1:
         close()
     flush()
+    elements[0].stop = len(blocks)
     return _main_blocks(elements, blocks)
 
 
 def _set_aside(elements: list[Element]) -> None:
-    """Let ``named`` elements set their content aside, except those around the article.
+    """Let ``named`` elements set their content aside, except those around the article or with much of the text.
 
     These are the elements around ``main``, and around the articles that lie
     in the fewest named elements: others are teasers or readers' comments.
@@ -148,48 +182,59 @@ def _set_aside(elements: list[Element]) -> None:
         for e in inner:
             while (e := e.parent) and e not in done:
                 done.add(e)
-                e.named = False
+                e.named = ""
 
     if any(e.named for e in elements):
         clear([e for e in elements if e.tag == "main" and e.main])
         depth = {None: 0}
         for e in elements:
-            depth[e] = depth[e.parent] + e.named
+            depth[e] = depth[e.parent] + bool(e.named)
         articles = [e for e in elements if e.tag == "article" and e.main and not e.named]
         least = min((depth[e] for e in articles), default=0)
         if least:
             clear([e for e in articles if depth[e] == least])
+        for kind, (share, characters) in LITTLE.items():
+            # Of a page builder's boxes each is small, but together they hold the article.
+            inside = any(e.main for e in elements)
+            whole = sum(e.size for e in elements if e.tag in MAIN and e.main and not e.parent.main) if inside else elements[0].size
+            outer = [e for e in elements if e.named == kind and e.main == inside]
+            among, held = set(), 0
+            for e in outer:
+                if e.parent not in among:
+                    held += e.size
+                among.add(e)
+            if held > max(share * whole, characters):
+                for e in outer:
+                    e.named = ""
     for e in elements[1:]:
-        e.aside |= e.named or e.parent.aside
+        e.aside |= bool(e.named) or e.parent.aside
         e.main &= not e.aside
 
 
-def _main_blocks(elements: list[Element], blocks: list[tuple[str, Element]]) -> tuple[list[tuple[str, list[int]]], set[tuple[int, int]], int]:
+def _main_blocks(elements: list[Element], blocks: list[tuple[str, Element]]) -> tuple[list[str], list[tuple[int, int, int, int]], int]:
+    for block, e in blocks:
+        e.size += len(block)
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
     _set_aside(elements)
     marked = any(e.main for e in elements)
-    blocks = [(b, e) for b, e in blocks if (e.main if marked else not e.aside)]
+    places, kept = [0], []
     for block, e in blocks:
-        e.text_sum += _number(hashlib.blake2b(block.encode("utf-8", "replace"), digest_size=8).digest())
+        if e.main if marked else not e.aside:
+            kept.append(block)
+            e.text_sum += _number(hashlib.blake2b(block.encode("utf-8", "replace"), digest_size=8).digest())
+        places.append(len(kept))
     for e in reversed(elements[1:]):
         e.parent.text_sum += e.text_sum
         e.parent.holds_main |= e.holds_main
-    subtrees: dict[Element, int] = {}
-    rests: set[tuple[int, int]] = set()
+    subtrees = []
     article = {elements[0]: elements[0]}
     for e in elements[1:]:
         article[e] = e if e.tag in MAIN else article[e.parent]
-        if e.text_sum and not e.holds_main:
-            subtrees[e] = _number(e.digest.digest())
-            rests.add((subtrees[e], _signed(article[e].text_sum - e.text_sum)))
-
-    def around(e: Element | None) -> list[int]:
-        found = []
-        while e in subtrees:
-            found.append(subtrees[e])
-            e = e.parent
-        return found
-
-    return [(b, around(e)) for b, e in blocks], rests, _signed(elements[0].text_sum)
+        if places[e.first] < places[e.stop] and not e.holds_main and e.tag not in (ARTICLE_ITEMS if e.main else ITEMS):
+            rest = _signed(article[e].text_sum - e.text_sum)
+            subtrees.append((_number(e.digest.digest()), rest, places[e.first], places[e.stop]))
+    return kept, subtrees, _signed(elements[0].text_sum)
 
 
 def host(url: str | None) -> str:
@@ -200,37 +245,34 @@ def host(url: str | None) -> str:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = pa.list_(pa.struct([("subtree", pa.int64()), ("rest", pa.int64())]))
-    kinds = {"host": pa.string(), "page": pa.int64(), "texts": pa.list_(pa.string()), "inside": pa.list_(pa.list_(pa.int64())), "seen": seen}
+    parts = [("subtree", pa.int64()), ("rest", pa.int64()), ("first", pa.int32()), ("stop", pa.int32())]
+    kinds = {"host": pa.string(), "page": pa.int64(), "texts": pa.list_(pa.string()), "seen": pa.list_(pa.struct(parts))}
     for batch in batches:
         for low in range(0, batch.num_rows, 200):
             part = batch.slice(low, 200)
             columns: dict[str, list] = {k: [] for k in kinds}
             for url, page in zip(part.column("url").to_pylist(), part.column("html").to_pylist()):
-                blocks, rests, key = read_page(page)
+                blocks, subtrees, key = read_page(page)
                 columns["host"].append(host(url))
                 columns["page"].append(key)
-                columns["texts"].append([b for b, _ in blocks])
-                columns["inside"].append([i for _, i in blocks])
-                columns["seen"].append([{"subtree": s, "rest": r} for s, r in rests])
+                columns["texts"].append(blocks)
+                columns["seen"].append([dict(zip(("subtree", "rest", "first", "stop"), t)) for t in subtrees])
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), *(pa.array(columns[k], t) for k, t in kinds.items())], ["page_id", "url", *kinds])
 
 
-def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
+def main_texts(pages: DataFrame, min_pages: int = 8) -> DataFrame:
     """One row for each page: page_id, url, text, n_chars.
 
     A subtree is template when it occurs on at least ``min_pages`` different
-    pages of its host and on more than ``min_share`` of them, with as many
-    different texts around it.
+    pages of its host, with as many different texts around it.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    columns = "page_id bigint, url string, host string, page bigint, texts array<string>, inside array<array<bigint>>, seen array<struct<subtree:bigint,rest:bigint>>"
+    columns = "page_id bigint, url string, host string, page bigint, texts array<string>, seen array<struct<subtree:bigint,rest:bigint,first:int,stop:int>>"
     read = stored(rows.mapInArrow(_read, columns), "page-blocks")
     seen = read.select("host", "page", F.inline("seen")).groupBy("host", "subtree")
-    subtrees = seen.agg(F.least(F.count_distinct("page"), F.count_distinct("rest")).alias("pages"))
-    sizes = read.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
-    repeated = subtrees.where(F.col("pages") >= min_pages).join(sizes, "host").where(F.col("pages") > F.col("of") * min_share)
+    repeated = seen.agg(F.least(F.count_distinct("page"), F.count_distinct("rest")).alias("pages")).where(F.col("pages") >= min_pages)
     templates = stored(repeated.groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")
-    left = F.filter(F.arrays_zip("texts", "inside"), lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
-    text = F.array_join(F.transform(left, lambda b: b["texts"]), "\n")
-    return read.join(templates, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    gone = F.filter("seen", lambda s: F.coalesce(F.array_contains("template", s["subtree"]), F.lit(False)))
+    found = read.join(templates, "host", "left").select("page_id", "url", "texts", gone.alias("gone"))
+    left = F.filter("texts", lambda t, k: ~F.exists("gone", lambda g: (k >= g["first"]) & (k < g["stop"])))
+    return found.select("page_id", "url", F.array_join(left, "\n").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -2,7 +2,9 @@
 
 import html
 import os
+import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -71,6 +73,31 @@ def test_boxes_repeated_inside_articles_go(spark):
     assert found[20] == "\n".join(f"Story {k}\nRead on" for k in range(6))
 
 
+def test_what_articles_share_or_are_built_with_stays(spark):
+    story = "<h1>{0}</h1><p>Story {0} with some more words</p>"
+    forms = "<body><form action='x'><div><input>" + story + "</div></form></body>"
+    builder = "<article>" + "".join(f"<div class='elementor-widget widget-text'><p>{f'Part {k} ' * 20}</p></div>" for k in range(4)) + "</article>"
+    paper = "<article><p>We measure</p><section id='related-work'><p>" + "Others measured. " * 20 + "</p></section><p>Results</p></article>"
+    icons = "<article><svg-icon name='a'></svg-icon><button-group><p>One</p></button-group><button class='x'><p>Two</p><select><p>Three</p></article>"
+    recipe = "<article><h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>Salt</li><li>{0} eggs</li></ul><h2>Method</h2><p>Bake {0} hours</p></article>"
+    comments = "<article><p>Story</p><div class='comments'><p>a much longer comment than the story itself</p></div><form><p>Write to us</p></form></article>"
+    pages = [forms.format("a"), builder, paper, icons, comments] + [recipe.format(k) for k in range(20)]
+    found = texts(spark, [("http://a.example.com/", p) for p in pages])
+    assert [found[k] for k in range(5)] == ["a\nStory a with some more words", "\n".join(" ".join([f"Part {k}"] * 20) for k in range(4)), "We measure\n" + " ".join(["Others measured."] * 20) + "\nResults", "One\nTwo\nThree", "Story"]
+    assert found[12] == "Cake 7\nIngredients\nSalt\n7 eggs\nMethod\nBake 7 hours"
+
+
+def test_templates_match_a_count_of_all_boxes(spark):
+    """Boxes drawn at random: those on eight different pages of a host go, however large the host."""
+    draw = random.Random(3)
+    pages = [(f"http://{k % 2}.example.com/", sorted(draw.sample(range(60), 6)) if k % 3 else [k % 40]) for k in range(120)]
+    built = [(u, f"<article><p>Story {k}</p>" + "".join(f"<div><p>Box {b}</p></div>" for b in boxes) + "</article>") for k, (u, boxes) in enumerate(pages)]
+    count = Counter((u, b) for u, boxes in pages for b in boxes)
+    found = texts(spark, built)
+    for k, (u, boxes) in enumerate(pages):
+        assert found[k] == "\n".join([f"Story {k}", *(f"Box {b}" for b in boxes if count[u, b] < 8)])
+
+
 def test_odd_markup(spark):
     odd = [None, "", "plain &lt;text&gt;  only", "<p>a<p>b<br>c<li>d", "<article><p>x</article>y", "<!-- <p>no</p>", "<script>if (a<b) '</p>'</script>z", "1 < 2 <b>and</b> 3", "<p a='>'>q</p>", "<article>un<i>clo</i>sed", "<" * 20_000, "<p>" * 3000 + "deep", "<a '" * 5000]
     found = texts(spark, [(None if k % 2 else "http://[bad", h) for k, h in enumerate(odd)])
