@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bracketry.functions import clipped_log_loss
-from bracketry.operators.model import ALL_ROWS, TrainingSet, model_feature_columns
+from bracketry.operators.model import ALL_ROWS, TrainingSet, WinModel, model_feature_columns
 from bracketry.schemas import MATCHUP_IDENTITY, TARGET_COLUMN
 
 DEFAULT_FOLDS = 5
@@ -94,6 +94,13 @@ def resolve_test_seasons(matchups: DataFrame, test_seasons: list[int] | None) ->
     return sorted({int(s) for s in test_seasons})
 
 
+def require_folds(training: TrainingSet, seasons: list[int]) -> None:
+    """Raise ValueError for test seasons that cannot be scored or predicted."""
+    bad = [fold for fold in training.fold_report(seasons) if not fold["Valid"]]
+    if bad:
+        raise ValueError(f"Test seasons without test rows or earlier rows of both labels: {bad}")
+
+
 def walk_forward_backtest(
     matchups: DataFrame, test_seasons: list[int] | None = None, target: str = TARGET_COLUMN, *, include_final: bool = False, strength: float = 1.0
 ) -> BacktestResult:
@@ -111,9 +118,7 @@ def walk_forward_backtest(
     try:
         training.require_audit()
         seasons = training.latest_seasons(DEFAULT_FOLDS) if test_seasons is None else sorted({int(s) for s in test_seasons})
-        bad = [fold for fold in training.fold_report(seasons) if not fold["Valid"]]
-        if bad:
-            raise ValueError(f"Test seasons without test rows or earlier rows of both labels: {bad}")
+        require_folds(training, seasons)
         models = training.fit(seasons + ([FINAL_FOLD] if include_final else []), strength=strength)
     finally:
         training.close()
@@ -154,17 +159,47 @@ def walk_forward_backtest(
     return BacktestResult(predictions=predictions, season_metrics=season_metrics, summary=summary, models=models)
 
 
+def compare_variants(
+    matchups: DataFrame, variants: dict[object, tuple[float, list[str] | None]], test_seasons: list[int] | None = None, *, include_final: bool = False
+) -> tuple[dict, dict]:
+    """Backtest variants of the win model, each a strength and the features it sees (None: all), in shared passes.
+
+    Returns each variant's pooled (rows, accuracy, log loss, Brier score), and
+    with ``include_final`` its model fitted on all rows.
+    """
+    training = TrainingSet(matchups, model_feature_columns(matchups))
+    try:
+        training.require_audit()
+        seasons = training.latest_seasons(DEFAULT_FOLDS) if test_seasons is None else sorted({int(s) for s in test_seasons})
+        require_folds(training, seasons)
+        bounds = seasons + ([FINAL_FOLD] if include_final else [])
+        fitted = iter(training.fit_many([(bound, *variant) for variant in variants.values() for bound in bounds]))
+        models = {name: {bound: next(fitted) for bound in bounds} for name in variants}
+        finals = {name: found.pop(FINAL_FOLD) for name, found in models.items()} if include_final else {}
+        return dict(zip(variants, training.pooled_metrics(list(models.values())))), finals
+    finally:
+        training.close()
+
 
-def compare_strengths(matchups: DataFrame, strengths: list[float], test_seasons: list[int] | None = None) -> tuple[DataFrame, float]:
-    """Pooled backtest metrics for each regularisation strength, and the best strength.
+def compare_strengths(matchups: DataFrame, strengths: list[float], test_seasons: list[int] | None = None) -> tuple[DataFrame, WinModel]:
+    """Pooled backtest metrics for each regularisation strength, and the final model with the best.
 
     Returns C, TestRows, Accuracy, LogLoss, BrierScore and Selected, which
     marks the least log loss (the smaller C on a tie).
     """
-    scores = [(float(c), walk_forward_backtest(matchups, test_seasons, strength=c).summary.first()) for c in sorted(set(strengths))]
-    best = min(scores, key=lambda s: (s[1].LogLoss, s[0]))[0]
-    rows = [(c, s.TestRows, s.Accuracy, s.LogLoss, s.BrierScore, c == best) for c, s in scores]
-    return matchups.sparkSession.createDataFrame(rows, "C double, TestRows bigint, Accuracy double, LogLoss double, BrierScore double, Selected boolean"), best
+    scores, finals = compare_variants(matchups, {float(c): (float(c), None) for c in sorted(set(strengths))}, test_seasons, include_final=True)
+    best = min(scores, key=lambda c: (scores[c][2], c))
+    rows = [(c, *score, c == best) for c, score in scores.items()]
+    return matchups.sparkSession.createDataFrame(rows, "C double, TestRows bigint, Accuracy double, LogLoss double, BrierScore double, Selected boolean"), finals[best]
+
+
+def rank_features(matchups: DataFrame, test_seasons: list[int] | None = None) -> DataFrame:
+    """Backtest log loss of the model with each feature alone, with each left out, and with all of them."""
+    names = model_feature_columns(matchups)
+    variants = {("alone", n): (1.0, [n]) for n in names} | {("without", n): (1.0, [o for o in names if o != n]) for n in names} | {"all": (1.0, None)}
+    loss = {name: score[2] for name, score in compare_variants(matchups, variants, test_seasons)[0].items()}
+    rows = [(n, loss["alone", n], loss["without", n], loss["all"]) for n in names]
+    return matchups.sparkSession.createDataFrame(rows, "Feature string, AloneLogLoss double, WithoutLogLoss double, AllLogLoss double")
 
 
 def compare_feature_sets(matchups: DataFrame, feature_sets: dict[str, list[str]]) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bracketry.functions import LOG_LOSS_EPSILON
 from bracketry.schemas import DIFF_PREFIX, TARGET_COLUMN
 from bracketry.sources import read_record, write_record, write_table
 
@@ -215,37 +216,90 @@ class TrainingSet:
 
     def fit(self, bounds: list[int] | None = None, *, strength: float = 1.0, max_iter: int = 100, tol: float = 1e-11) -> dict:
         """One model per season bound (``Season < bound``; ``ALL_ROWS`` for all rows)."""
-        if not strength > 0:
-            raise ValueError(f"The regularisation strength must be positive, not {strength}")
         bounds = sorted(set(bounds or [ALL_ROWS]))
-        params = {}
-        for bound in bounds:
-            seasons = [s for s in self.seasons if bound == ALL_ROWS or (s is not None and s < bound)]
-            ordered = sorted(seasons, key=lambda v: (v is None, v or 0))
-            n, mean, m2 = _merge_moments([(self.seasons[s]["n"], self.seasons[s]["mean"], self.seasons[s]["m2"]) for s in ordered])
-            if n == 0:
-                raise ValueError(f"No training rows before season {bound}")
-            sd = np.sqrt(np.maximum(m2 / n, 0.0))
-            sd = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mean)), sd, 0.0)
-            known = [s for s in seasons if s is not None]
-            params[bound] = (n, mean, sd, max(known) if known else None)
-        k = len(self.features)
-        theta = {bound: np.zeros(k + 1) for bound in bounds}
-        solved = _newton(self.data, theta, {b: (params[b][1], params[b][2]) for b in bounds}, k, max_iter, tol, 1.0 / strength)
-        return {
-            bound: WinModel(
-                feature_columns=list(self.features),
-                coefficients=[float(v) for v in solved[bound][1:]],
-                intercept=float(solved[bound][0]),
-                means=[float(v) for v in params[bound][1]],
-                scales=[float(v) for v in params[bound][2]],
-                trained_through_season=params[bound][3],
-                training_rows=params[bound][0],
-                target_column=self.target,
-                strength=float(strength),
+        return dict(zip(bounds, self.fit_many([(bound, strength, None) for bound in bounds], max_iter=max_iter, tol=tol)))
+
+    def _scaling(self, bound: int) -> tuple[int, np.ndarray, np.ndarray, int | None]:
+        """Rows, means, standard deviations and last season of the rows before a season bound."""
+        seasons = [s for s in self.seasons if bound == ALL_ROWS or (s is not None and s < bound)]
+        ordered = sorted(seasons, key=lambda v: (v is None, v or 0))
+        n, mean, m2 = _merge_moments([(self.seasons[s]["n"], self.seasons[s]["mean"], self.seasons[s]["m2"]) for s in ordered])
+        if n == 0:
+            raise ValueError(f"No training rows before season {bound}")
+        sd = np.sqrt(np.maximum(m2 / n, 0.0))
+        sd = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mean)), sd, 0.0)
+        return n, mean, sd, max((s for s in seasons if s is not None), default=None)
+
+    def fit_many(self, specs: list[tuple[int, float, list[str] | None]], *, max_iter: int = 100, tol: float = 1e-11) -> list[WinModel]:
+        """One model per (season bound, strength, features or None for all), fitted in one shared set of passes.
+
+        A feature that a model must not see counts as constant for it, so its
+        coefficient is 0 and the model equals one fitted without the column.
+        """
+        if not all(strength > 0 for _, strength, _ in specs):
+            raise ValueError("Regularisation strengths must be positive")
+        bounds = {bound: self._scaling(bound) for bound in sorted({bound for bound, _, _ in specs})}
+        scaling = {}
+        for number, (bound, _, seen) in enumerate(specs):
+            _, mean, sd, _ = bounds[bound]
+            scaling[number] = (bound, mean, sd if seen is None else np.where(np.isin(self.features, seen), sd, 0.0))
+        theta = {number: np.zeros(len(self.features) + 1) for number in scaling}
+        solved = _newton(self.data, theta, scaling, len(self.features), max_iter, tol, {n: 1.0 / s[1] for n, s in enumerate(specs)})
+        models = []
+        for number, (bound, strength, seen) in enumerate(specs):
+            kept = [k for k, name in enumerate(self.features) if seen is None or name in seen]
+            _, mean, sd = scaling[number]
+            models.append(
+                WinModel(
+                    feature_columns=[self.features[k] for k in kept],
+                    coefficients=[float(solved[number][k + 1]) for k in kept],
+                    intercept=float(solved[number][0]),
+                    means=[float(mean[k]) for k in kept],
+                    scales=[float(sd[k]) for k in kept],
+                    trained_through_season=bounds[bound][3],
+                    training_rows=bounds[bound][0],
+                    target_column=self.target,
+                    strength=float(strength),
+                )
             )
-            for bound in bounds
-        }
+        return models
+
+    def pooled_metrics(self, variants: list[dict[int, WinModel]]) -> list[tuple[int, float, float, float]]:
+        """Rows, accuracy, log loss and Brier score of each variant, pooled over its test seasons; one pass for all.
+
+        A variant maps every test season to the model that predicts it.
+        """
+        weights = {season: np.zeros((len(self.features) + 1, len(variants))) for season in variants[0]}
+        for v, models in enumerate(variants):
+            for season, model in models.items():
+                for name, beta, mean, scale in zip(model.feature_columns, model.coefficients, model._means(), model._scales()):
+                    if scale:
+                        weights[season][self.features.index(name) + 1, v] = beta / scale
+                        weights[season][0, v] -= beta * mean / scale
+                weights[season][0, v] += model.intercept
+        scored = self.data.where(F.col("_s").isin(list(weights))).mapInPandas(_metric_sums(weights), "variant int, n double, correct double, loss double, brier double")
+        rows = scored.groupBy("variant").agg(*[F.sum(c).alias(c) for c in ("n", "correct", "loss", "brier")]).orderBy("variant").collect()
+        return [(int(r.n), r.correct / r.n, r.loss / r.n, r.brier / r.n) for r in rows]
+
+
+def _metric_sums(weights: dict[int, np.ndarray]):
+    """Per-task sums of the pooled metrics: ``weights`` holds a column for each variant by test season."""
+    columns = [f"_x{i}" for i in range(len(next(iter(weights.values()))) - 1)]
+    epsilon = LOG_LOSS_EPSILON
+
+    def run(batches):
+        for batch in batches:
+            x, y, season = batch[columns].to_numpy("float64"), batch["_y"].to_numpy("float64")[:, None], batch["_s"].to_numpy()
+            for test, w in weights.items():
+                at = season == test
+                with np.errstate(over="ignore"):
+                    p = 1.0 / (1.0 + np.exp(-(x[at] @ w[1:] + w[0])))
+                q, label = np.clip(p, epsilon, 1.0 - epsilon), y[at]
+                loss = -np.where(label == 1, np.log(q), np.log(1.0 - q))
+                sums = dict(correct=((p >= 0.5) == label).sum(0), loss=loss.sum(0), brier=((p - label) ** 2).sum(0))
+                yield pd.DataFrame({"variant": np.arange(w.shape[1], dtype="int32"), "n": float(at.sum()), **{c: v.astype("float64") for c, v in sums.items()}})
+
+    return run
 
 
 def fit_season_models(
@@ -275,7 +329,7 @@ def fit_season_models(
 def _partial_sums(models: dict, k: int):
     """Per-task objective, gradient and Hessian sums for each model.
 
-    ``models`` maps a bound to (mean, inverse scale, coefficients). Runs
+    ``models`` maps a number to (season bound, mean, inverse scale, coefficients). Runs
     inside tasks on Arrow batches of raw rows, applies each model's season
     mask and standardisation there, and yields one long-format row per
     statistic and model, so the cross-task reduction is an ordinary grouped
@@ -290,7 +344,7 @@ def _partial_sums(models: dict, k: int):
             x_all = batch[columns].to_numpy(dtype="float64")
             y_all = batch["_y"].to_numpy(dtype="float64")
             season = batch["_s"].to_numpy(dtype="float64")
-            for bound, (mean, inverse, beta) in models.items():
+            for number, (bound, mean, inverse, beta) in models.items():
                 mask = np.ones(len(batch), dtype=bool) if bound == ALL_ROWS else season < bound
                 if not mask.any():
                     continue
@@ -304,29 +358,30 @@ def _partial_sums(models: dict, k: int):
                 gradient = x.T @ (p - y)
                 hessian = (x * (p * (1.0 - p))[:, None]).T @ x
                 values = np.concatenate([[loss], gradient, hessian[upper]])
-                totals[bound] = totals[bound] + values if bound in totals else values
-        for bound, values in totals.items():
-            yield pd.DataFrame({"_g": np.full(len(values), bound, dtype="int64"), "idx": np.arange(len(values), dtype="int32"), "value": values})
+                totals[number] = totals[number] + values if number in totals else values
+        for number, values in totals.items():
+            yield pd.DataFrame({"_g": np.full(len(values), number, dtype="int64"), "idx": np.arange(len(values), dtype="int32"), "value": values})
 
     return run
 
 
-def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int, tol: float, penalty: float = 1.0) -> dict:
+def _newton(data: DataFrame, theta: dict, scaling: dict, k: int, max_iter: int, tol: float, penalties: dict) -> dict:
+    """The minimisers by model number; ``scaling`` maps it to (season bound, means, standard deviations)."""
     upper = np.triu_indices(k + 1)
-    inverse = {b: np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0) for b, (_, sd) in scaling.items()}
+    inverse = {b: np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0) for b, (_, _, sd) in scaling.items()}
     previous: dict = {}
     active = set(theta)
     for _ in range(max_iter):
         if not active:
             break
-        models = {int(b): (scaling[b][0], inverse[b], theta[b].copy()) for b in active}
+        models = {b: (*scaling[b][:2], inverse[b], theta[b].copy()) for b in active}
         partials = data.mapInPandas(_partial_sums(models, k), "_g long, idx int, value double")
         sums: dict = {}
         for row in partials.groupBy("_g", "idx").agg(F.sum("value").alias("value")).collect():
             sums.setdefault(row["_g"], np.zeros(1 + (k + 1) + len(upper[0])))[row["idx"]] = row["value"]
 
         for b in list(active):
-            values = sums[int(b)]
+            values, penalty = sums[b], penalties[b]
             beta = theta[b]
             objective = float(values[0]) + 0.5 * penalty * float(np.dot(beta[1:], beta[1:]))
             if b in previous and objective > previous[b][1] + 1e-12 * abs(previous[b][1]):

@@ -26,6 +26,7 @@ from bracketry.operators import model as mdl
 from bracketry.operators import profile as pf
 from bracketry.operators import quality as qa
 from bracketry.operators import quarantine as qu
+from bracketry.operators import resent as rg
 from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
 from bracketry.schemas import FEATURE_TABLE_SCHEMA
@@ -164,6 +165,23 @@ def quarantine_and_build_features(
     return spark.read.parquet(set_aside_path)
 
 
+def merge_resent_games(
+    spark: SparkSession, data_dir: str, merged_path: str, superseded_path: str, features_path: str, max_differences: int = 3
+) -> DataFrame:
+    """Merge repeated and corrected reports into one row per game; store games, superseded reports and features.
+
+    Returns the stored games with the number of reports behind each.
+    """
+    reports = read_table(spark, data_dir, "regular_games", with_row_order=True)
+    versions = materialize(rg.report_versions(reports))
+    grouped = materialize(rg.same_games(versions, max_differences, materialize))
+    write_table(rg.merged_games(grouped), merged_path)
+    write_table(rg.superseded_reports(grouped), superseded_path)
+    merged = spark.read.parquet(merged_path)
+    write_features(feat.team_season_features(merged, read_table(spark, data_dir, "tourney_seeds")), features_path)
+    return merged
+
+
 def training_read_or_build(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """The stored training table when a complete copy exists, else build and store it.
 
@@ -200,9 +218,9 @@ def train_and_backtest(
 
 
 def tune_win_model(spark: SparkSession, training: DataFrame, model_path: str, strengths: list[float]) -> DataFrame:
-    """Backtest every regularisation strength, then fit and store the final model with the best."""
+    """Backtest every regularisation strength and store the final model with the best, all fitted in shared passes."""
     scores, best = bt.compare_strengths(training, strengths)
-    mdl.save_model(spark, mdl.fit_win_model(training, strength=best), model_path)
+    mdl.save_model(spark, best, model_path)
     return scores
 
 

@@ -308,6 +308,11 @@ def tune_win_model(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.tune_win_model(spark, _training(spark, folder), scratch_path(spark, "model"), STRENGTHS)
 
 
+def rank_model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest log loss of the win model with each feature alone and with each feature left out."""
+    return bt.rank_features(_training(spark, folder))
+
+
 def backtest_with_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """Backtest metrics with and without the teams' consensus rank, on the same games."""
     training = _training(spark, folder)
@@ -341,6 +346,11 @@ def quarantine_and_build_features(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def merge_resent_games(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per regular-season game from its last report, with the number of reports merged into it."""
+    return jobs.merge_resent_games(spark, folder, scratch_path(spark, "games"), scratch_path(spark, "superseded"), scratch_path(spark, "team_seasons"))
+
+
 def training_read_or_build(spark: SparkSession, folder: str) -> DataFrame:
     """The training table, stored once and reused when a complete copy exists."""
     return _training(spark, folder)

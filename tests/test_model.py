@@ -150,3 +150,18 @@ def test_model_bundle_round_trip_and_overwrite(spark, scratch):
     assert loaded.coefficients == pytest.approx(model.coefficients, rel=1e-15)
     meta = mdl.read_model_metadata(spark, path).collect()
     assert len(meta) == 1
+
+
+def test_variants_equal_models_fitted_alone(spark, sf001):
+    """Models fitted in shared passes give the metrics of a backtest of their own."""
+    training = queries.training_read_or_build(spark, sf001)
+    names = mdl.model_feature_columns(training)
+    variants = {"all": (1.0, None), "weak": (0.01, None), "two": (1.0, names[:2])}
+    scores, finals = bt.compare_variants(training, variants, include_final=True)
+    for name, (strength, seen) in variants.items():
+        rows = training if seen is None else training.drop(*[n for n in names if n not in seen])
+        alone = bt.walk_forward_backtest(rows, strength=strength, include_final=True)
+        assert scores[name] == pytest.approx(tuple(alone.summary.select("TestRows", "Accuracy", "LogLoss", "BrierScore").first()), rel=1e-9)
+        assert finals[name].coefficients == pytest.approx(alone.final_model.coefficients, rel=1e-6, abs=1e-9)
+    ranked = {r.Feature: r for r in bt.rank_features(training).collect()}
+    assert sorted(ranked) == names and all(r.AllLogLoss == pytest.approx(scores["all"][2]) for r in ranked.values())
