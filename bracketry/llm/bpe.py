@@ -34,7 +34,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import whole_text
+from .common import shipped, whole_text
 
 #: White space as the tokenizer's pattern knows it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -233,10 +233,10 @@ class Decoder:
 def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row for each document: doc_id, ids (packed little-endian unsigned 32-bit)."""
     # A Python worker keeps the broadcast encoder, and with it the parts learned in earlier tasks.
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(Merges(Path(tokenizer_file).read_text(encoding="utf-8"))))
+    shared = shipped(docs.sparkSession, Encoder(Merges(Path(tokenizer_file).read_text(encoding="utf-8"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        encoder = shared()
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +66,23 @@ def without(docs: DataFrame, dropped: DataFrame, text_key: Column) -> DataFrame:
     return left.select("row.*")
 
 
+def shipped(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Broadcast an object of this package's own classes to tasks that cannot import the package.
+
+    Returns a function for the tasks. Each Python worker unpacks the object
+    once and keeps it, with all that it has learned, for its later tasks.
+    """
+    box = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def unpacked() -> object:
+        held = box.value
+        if "value" not in held:
+            held["value"] = pickle.loads(held.pop("packed"))
+        return held["value"]
+
+    return unpacked
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 

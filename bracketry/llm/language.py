@@ -168,7 +168,8 @@ class Tagger:
 
 
 def split_words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """The text's words in lower case; numerals such as ½ are no letters."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def training_sample(docs: DataFrame, usable: Column, per_language: int) -> list:

@@ -22,26 +22,29 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bpe import Merges
-from .common import stored, whole_text
+from .common import shipped, stored, whole_text
 
 #: Words whose ids a Python worker remembers, and the longest such word in bytes.
 REMEMBERED, LONGEST = 600_000, 64
 #: Marks that may close a word; several in a row form one piece.
 MARKS = ".,;:!?#*$%&"
-#: A full stop or comma before a space that follows neither a letter, a digit nor white space (İ ends in a mark once in lower case).
-AFTER_MARK = re.compile(r"[.,](?<![^\W_İ][.,])(?<!\s[.,]) ")
+#: Letters that end in a mark once they are composed and in lower case, such as the Hindi ones with a dot below.
+ENDING_IN_MARK = "".join(c for c in map(chr, range(0x80, 0x10000)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] not in "LN")
+#: A full stop or comma before a space that follows neither a letter, a digit nor white space.
+AFTER_MARK = re.compile(rf"[.,](?<![^\W_{ENDING_IN_MARK}][.,])(?<![^\S\x1c-\x1f][.,]) ")
 
 
 def dominant_set(counts: np.ndarray, size: int) -> list[int] | None:
@@ -209,7 +212,7 @@ class WordEncoder:
                         self.known.pop(piece.encode(), None)
 
 
-def _pieces(shared: Broadcast, capacity: int, end_id: int):
+def _pieces(shared: Callable[[], WordEncoder], capacity: int, end_id: int):
     """Task step: tokenise, cut, and number the pieces of each length within the task.
 
     A Python worker keeps the broadcast encoder, so words learned in one task
@@ -218,7 +221,7 @@ def _pieces(shared: Broadcast, capacity: int, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, task = shared.value, TaskContext.get().partitionId()
+        encoder, task = shared(), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
@@ -247,7 +250,7 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
     content = Path(tokenizer_file).read_text(encoding="utf-8")
-    run = _pieces(docs.sparkSession.sparkContext.broadcast(WordEncoder(content, Merges(content))), capacity, end_id)
+    run = _pieces(shipped(docs.sparkSession, WordEncoder(content, Merges(content))), capacity, end_id)
     pieces = stored(texts.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, place bigint"), "pieces")
     by_task = stored(pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)

@@ -16,7 +16,7 @@ def documents(spark, texts, source=None, extra=None):
     return df
 
 
-ODD = [None, "", " \n\t ", "one", "one two", "ä é ß 你好 á", "x" * 5000, "a\x0bb\x0cc\rd", "word " * 3000, None, "one", "  \u0085 z", "😀 😀 😀 😀"]
+ODD = [None, "", " \n\t ", "one", "one two", "ä é ß 你好 á", "x" * 5000, "a\x0bb\x0cc\rd", "word " * 3000, None, "one", "  \u0085 z", "😀 😀 😀 😀", "½ ②"]
 
 #: Columns whose names the operators use themselves.
 CLASHING = {"key": 1, "kept": "x", "row": 2, "words": None, "fingerprint": 3, "terms": "t", "host": 0, "clean_text": 1.5, "n_words": 7}

@@ -3,6 +3,9 @@
 import itertools
 import os
 import random
+import subprocess
+import sys
+import unicodedata
 import zlib
 from pathlib import Path
 
@@ -98,3 +101,42 @@ def test_plan_covers_every_piece_once():
         assert filled.max() <= 64 and filled.min() > 0
         ends = np.where(np.diff(sequence[order], append=-1) == 0, (slot[:, 2] + lengths)[order], 0)
         assert (ends[:-1] == np.where(np.diff(sequence[order]) == 0, slot[order][1:, 2], 0)).all()
+
+
+def test_every_character_before_closing_marks():
+    """Token ids equal the library's for every assigned character before a comma or a full stop."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    content = Path(file).read_text()
+    chars = [c for c in map(chr, range(0x110000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
+    for form in ("ab{0}, cd", "{0}. e"):
+        texts = [form.format(c) for c in chars]
+        found = WordEncoder(content, Merges(content)).encode(texts)
+        library = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
+        assert [c for c, ids, known in zip(chars, found, library) if np.frombuffer(ids, "<u4").tolist() != known.ids] == []
+
+
+def test_tasks_without_the_package(tmp_path):
+    """Packing, encoding and passage removal run where only the driver can import the library."""
+    script = tmp_path / "driver.py"
+    script.write_text(
+        "import sys, tempfile\n"
+        f"sys.path.insert(0, {str(Path(__file__).resolve().parents[2])!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from bracketry.llm import bpe, packing, periodic_runs, substring_dedup\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').config('spark.sql.shuffle.partitions', '2').getOrCreate()\n"
+        f"spark.sparkContext.setCheckpointDir({str(tmp_path)!r})\n"
+        "docs = spark.createDataFrame([(1, 'a b c')], 'doc_id bigint, text string')\n"
+        "def imports(batches):\n"
+        "    import importlib.util\n"
+        "    for b in batches:\n"
+        "        yield b.assign(doc_id=int(importlib.util.find_spec('bracketry') is not None))[['doc_id']]\n"
+        "assert docs.mapInPandas(imports, 'doc_id bigint').first()[0] == 0\n"
+        f"folder = {os.environ['TOKENIZER_DIR']!r}\n"
+        "assert packing.packed_sequences(docs, folder + '/word_bpe_49k.json').count() == 1\n"
+        "assert bpe.round_trip_digests(docs, folder + '/byte_bpe_50k.json').count() == 1\n"
+        "assert substring_dedup.without_repeats(docs).first().n_words == 3\n"
+        "assert periodic_runs.periodic_runs(docs).first().collapsed == 'a b c'\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-3000:]
