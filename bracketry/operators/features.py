@@ -94,6 +94,14 @@ def team_season_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def shooting_totals(games: DataFrame) -> DataFrame:
+    """The six shooting sums per (Season, TeamID), from the 15 game columns that hold them."""
+    codes = [(code, name) for code, name in BOX_SCORE_STATS if name in SUMMED_COLUMNS]
+    sides = [F.struct(F.col(f"{side}TeamID").alias("TeamID"), *[F.col(f"{side}{code}").alias(name) for code, name in codes]) for side in ("W", "L")]
+    rows = _keyed(games.select("Season", F.inline(F.array(*sides))))
+    return rows.groupBy(*TEAM_SEASON_KEYS).agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(f"Total{name}") for name in SUMMED_COLUMNS])
+
+
 def shooting_rates(totals: DataFrame) -> DataFrame:
     """Made over attempted season sums; null when nothing was attempted."""
     return totals.select(*TEAM_SEASON_KEYS, *_rate_columns())
@@ -133,10 +141,16 @@ def meetings(games: DataFrame) -> DataFrame:
     return _keyed(sides).groupBy("Season", "TeamID", "OpponentID").agg(F.count(F.lit(1)).alias("Meetings"), F.sum("Won").alias("MeetingWins"))
 
 
-def game_opponents(games: DataFrame) -> DataFrame:
+def season_win_rates(games: DataFrame) -> DataFrame:
+    """WinPct per (Season, TeamID) from the counts of meetings, so that no box-score column is read."""
+    return meetings(games).groupBy(*TEAM_SEASON_KEYS).agg((F.sum("MeetingWins") / F.sum("Meetings")).alias("WinPct"))
+
+
+def game_opponents(games: DataFrame, win_rates: DataFrame) -> DataFrame:
     """Every team-game row with its opponent's win rate, from the six game columns it needs.
 
-    Win rates come from the counts of meetings, so no box-score column is read.
+    Give ``win_rates`` (from ``season_win_rates``) stored: the join of a team
+    that plays a large share of all games can then be split.
     """
     sides = [
         F.struct(
@@ -149,8 +163,7 @@ def game_opponents(games: DataFrame) -> DataFrame:
         for team, other, won in (("W", "L", 1), ("L", "W", 0))
     ]
     rows = games.select("Season", "DayNum", F.inline(F.array(*sides)))
-    rates = meetings(games).groupBy(*TEAM_SEASON_KEYS).agg((F.sum("MeetingWins") / F.sum("Meetings")).alias("WinPct"))
-    return opponent_join(rows, rates)
+    return opponent_join(rows, win_rates)
 
 
 def schedule_strength(games: DataFrame) -> DataFrame:
@@ -217,5 +230,5 @@ def feature_columns(team_seasons: DataFrame) -> list[str]:
     """Numeric team-season columns other than keys, in table order."""
     names = [f.name for f in team_seasons.schema.fields if f.name not in NON_FEATURE_COLUMNS and isinstance(f.dataType, NumericType)]
     if not names:
-        raise ValueError("No numeric team-season features were available")
+        raise ValueError("The team-season table has no numeric column besides its keys; build it with team_season_features")
     return names

@@ -108,31 +108,31 @@ def attach_names(pairs: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def team_names(pairs: DataFrame, teams: DataFrame) -> DataFrame:
-    named = attach_names(pairs, dedupe_teams(teams))
+def team_names(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """Each oriented game with both display names; ``names`` (from ``dedupe_teams``) should be stored, so that a hot team's join can be split."""
+    named = attach_names(pairs, names)
     return named.select("Season", "DayNum", "TeamAID", "TeamAName", "TeamBID", "TeamBName", "TeamAWin")
 
 
-def oriented_matchups(games: DataFrame, team_seasons: DataFrame, teams: DataFrame) -> DataFrame:
+def oriented_matchups(games: DataFrame, team_seasons: DataFrame, names: DataFrame) -> DataFrame:
     """All oriented games with names, differences and a list of missing features.
 
     This is the shared plan behind the training table and its audit: one pass
-    over the games, two feature joins and two name joins.
+    over the games, two feature joins and two name joins. ``team_seasons`` and
+    ``names`` (from ``dedupe_teams``) should be stored.
     """
-    names = feature_columns(team_seasons)
-    sided = attach_sides(canonical_pairs(games), team_seasons, names)
+    features = feature_columns(team_seasons)
+    sided = attach_sides(canonical_pairs(games), team_seasons, features)
     with_diffs = sided.select(
         "Season",
         "DayNum",
         "TeamAID",
         "TeamBID",
         "TeamAWin",
-        *difference_columns(names),
-        missing_feature_names(names).alias("MissingFeatures"),
-    )
-    return attach_names(with_diffs, dedupe_teams(teams)).select(
-        *MATCHUP_IDENTITY, *[f"{DIFF_PREFIX}{n}" for n in names], "MissingFeatures"
+        *difference_columns(features),
+        missing_feature_names(features).alias("MissingFeatures"),
     )
+    return attach_names(with_diffs, names).select(*MATCHUP_IDENTITY, *[f"{DIFF_PREFIX}{n}" for n in features], "MissingFeatures")
 
 
 def training_matchups(oriented: DataFrame) -> DataFrame:

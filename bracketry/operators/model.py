@@ -115,7 +115,7 @@ def model_feature_columns(matchups: DataFrame) -> list[str]:
     """The Diff_ columns a model consumes, sorted by name."""
     names = sorted(c for c in matchups.columns if c.startswith(DIFF_PREFIX))
     if not names:
-        raise ValueError("No Diff_ feature columns were found in the training data")
+        raise ValueError(f"There is nothing to fit: no column starts with {DIFF_PREFIX}; pass a table made by training_matchups")
     return names
 
 
@@ -460,7 +460,7 @@ def load_model(spark: SparkSession, path: str) -> WinModel:
     meta = meta_rows[0]
     missing = sorted(name for name in ("feature_columns", "trained_through_season") if meta[name] is None)
     if missing:
-        raise ValueError(f"Model bundle is missing metadata: {', '.join(missing)}")
+        raise ValueError(f"The model stored at {path} does not record {' and '.join(missing)}; store it again with save_model")
     params = spark.read.parquet(f"{path}/parameters").orderBy("Position").collect()
     by_name = {row.Feature: row for row in params}
     features = list(meta.feature_columns)

@@ -52,7 +52,7 @@ def training_audit(pairs: DataFrame, target: str = TARGET_COLUMN) -> DataFrame:
     """
     diffs = [c for c in pairs.columns if c.startswith(DIFF_PREFIX)]
     if not diffs:
-        raise ValueError("No Diff_ feature columns were found in the training data")
+        raise ValueError(f"There is nothing to audit: no column starts with {DIFF_PREFIX}; pass a table made by oriented_matchups")
     any_missing = F.lit(False)
     for name in diffs:
         any_missing = any_missing | F.col(name).isNull() | F.isnan(F.col(name))

@@ -78,13 +78,16 @@ def team_references(requests: DataFrame) -> DataFrame:
     )
 
 
-def resolve_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
+def resolve_teams(requests: DataFrame, teams: DataFrame | None, *, lookup: DataFrame | None = None) -> DataFrame:
     """Every request side with its resolved TeamID and a status.
 
     Status is 'id', 'unknown_id', 'name', 'unknown_name' or 'missing'.
+    ``lookup`` may be given stored (from ``reference_lookup``) instead of
+    ``teams``: the join of a team named by very many requests can then be split.
     """
     refs = team_references(requests)
-    resolved = resolve_column(refs, "Reference", reference_lookup(teams), "TeamID", "Status")
+    lookup = reference_lookup(teams) if lookup is None else lookup
+    resolved = resolve_column(refs, "Reference", lookup, "TeamID", "Status")
     return resolved.select("RequestID", "Side", "Reference", "TeamID", "Status")
 
 

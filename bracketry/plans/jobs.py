@@ -93,7 +93,7 @@ def store_training_matchups(data: Dataset, team_seasons: DataFrame, path: str) -
     The oriented table is persisted while the report and the write both read
     it, so the feature joins run once.
     """
-    oriented = mu.oriented_matchups(data.tourney_games, team_seasons, data.teams).persist(StorageLevel.MEMORY_AND_DISK)
+    oriented = mu.oriented_matchups(data.tourney_games, team_seasons, materialize(mu.dedupe_teams(data.teams))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report_incomplete(oriented)
         write_table(mu.training_matchups(oriented), path)
@@ -341,11 +341,8 @@ def upsert_season_features(spark: SparkSession, games: DataFrame, seeds: DataFra
     return read_features(spark, table_path)
 
 
-def validation_checks(data: Dataset, results: DataFrame, holdout_season: int = ho.DEFAULT_HOLDOUT_SEASON) -> dict[str, DataFrame]:
+def validation_checks(data: Dataset, results: DataFrame, unknown: DataFrame, oriented: DataFrame, holdout_season: int = ho.DEFAULT_HOLDOUT_SEASON) -> dict[str, DataFrame]:
     """The violation count of every data-quality check, as one-row DataFrames."""
-    unknown = qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams)
-    team_seasons = materialize(feat.team_season_features(data.regular_games, data.tourney_seeds))
-    oriented = materialize(mu.oriented_matchups(data.tourney_games, team_seasons, data.teams))
     return {
         "unknown_team_ids": unknown.agg(F.count(F.lit(1)).alias("Violations")),
         "duplicate_keys": qa.duplicate_keys(data.tourney_seeds, data.teams).agg(F.count(F.lit(1)).alias("Violations")),
@@ -359,12 +356,10 @@ def validation_summary(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     """One violation count per check; strict mode raises with a bounded sample."""
     data = load_dataset(spark, data_dir)
     results = read_holdout(read_table(spark, data_dir, "holdout_results"))
-    summary = qa.validation_summary(validation_checks(data, results))
+    unknown = materialize(qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams))
+    team_seasons = materialize(feat.team_season_features(data.regular_games, data.tourney_seeds))
+    oriented = materialize(mu.oriented_matchups(data.tourney_games, team_seasons, materialize(mu.dedupe_teams(data.teams))))
+    summary = qa.validation_summary(validation_checks(data, results, unknown, oriented))
     if strict:
-        team_seasons = materialize(feat.team_season_features(data.regular_games, data.tourney_seeds))
-        oriented = mu.oriented_matchups(data.tourney_games, team_seasons, data.teams)
-        preview = qa.violation_preview(
-            qa.unknown_team_ids(data.regular_games, data.tourney_games, data.tourney_seeds, data.teams), mu.incomplete_matchups(oriented)
-        )
-        qa.require_valid(summary, preview)
+        qa.require_valid(summary, qa.violation_preview(unknown, mu.incomplete_matchups(oriented)))
     return summary

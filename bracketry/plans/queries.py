@@ -19,9 +19,11 @@ from bracketry.operators import model as mdl
 from bracketry.operators import profile as pf
 from bracketry.operators import quality as qa
 from bracketry.operators import rankings as rk
+from bracketry.operators import ratings as ra
 from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
 from bracketry.plans import jobs
+from bracketry.schemas import DIFF_PREFIX, TEAM_SEASON_KEYS
 from bracketry.session import scratch_path
 from bracketry.streaming import daily, records
 from bracketry.streaming import scoring as stream_scoring
@@ -54,9 +56,12 @@ def _teams(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "teams", with_row_order=True)
 
 
-def _team_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table, computed once (checkpointed) for plans that join it more than once."""
-    return jobs.materialize(feat.team_season_features(_games(spark, folder), _seeds(spark, folder)))
+def _team_seasons(spark: SparkSession, folder: str, model: mdl.WinModel | None = None) -> DataFrame:
+    """The feature table, or just a model's features, computed once (checkpointed) for plans that join it more than once."""
+    features = feat.team_season_features(_games(spark, folder), _seeds(spark, folder))
+    if model is not None:
+        features = features.select(*TEAM_SEASON_KEYS, *[c.removeprefix(DIFF_PREFIX) for c in model.feature_columns])
+    return jobs.materialize(features)
 
 
 def _season_features(spark: SparkSession, folder: str, season: int) -> DataFrame:
@@ -68,7 +73,8 @@ def _season_features(spark: SparkSession, folder: str, season: int) -> DataFrame
 
 
 def _oriented(spark: SparkSession, folder: str) -> DataFrame:
-    return mu.oriented_matchups(read_table(spark, folder, "tourney_games"), _team_seasons(spark, folder), _teams(spark, folder))
+    names = jobs.materialize(dedupe_teams(spark, folder))
+    return mu.oriented_matchups(read_table(spark, folder, "tourney_games"), _team_seasons(spark, folder), names)
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,12 +103,13 @@ def team_season_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def shooting_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Field-goal, three-point and free-throw rates as ratios of season sums."""
-    return feat.shooting_rates(team_season_totals(spark, folder))
+    return feat.shooting_rates(feat.shooting_totals(_games(spark, folder)))
 
 
 def opponent_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every team-game row with its opponent's win rate in the same season."""
-    return feat.game_opponents(_games(spark, folder))
+    games = _games(spark, folder)
+    return feat.game_opponents(games, jobs.materialize(feat.season_win_rates(games)))
 
 
 def schedule_strength(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +132,11 @@ def consensus_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return rk.consensus_rankings(read_table(spark, folder, "rankings"))
 
 
+def rate_teams_by_opponents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's rating in a season, in which a win counts more against a strong opponent."""
+    return ra.rate_teams(_games(spark, folder), jobs.materialize)
+
+
 def dedupe_teams(spark: SparkSession, folder: str) -> DataFrame:
     """One display name per team ID: its first listing in stored order."""
     return mu.dedupe_teams(_teams(spark, folder))
@@ -156,7 +168,7 @@ def feature_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every oriented tournament game with both teams' display names."""
-    return mu.team_names(canonical_pairs(spark, folder), _teams(spark, folder))
+    return mu.team_names(canonical_pairs(spark, folder), jobs.materialize(dedupe_teams(spark, folder)))
 
 
 def training_matchups(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,7 +440,8 @@ def holdout_round_metrics_fitted(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Every request side resolved to a team ID with a status."""
-    return rs.resolve_teams(read_table(spark, folder, "pair_requests"), _teams(spark, folder))
+    lookup = jobs.materialize(rs.reference_lookup(_teams(spark, folder)))
+    return rs.resolve_teams(read_table(spark, folder, "pair_requests"), None, lookup=lookup)
 
 
 def suggest_teams(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,7 +466,7 @@ def predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every request scored by the fixed margin-and-seed baseline model, with a status."""
     lookups = _lookups(spark, folder)
     return sc.predict_pairs(
-        read_table(spark, folder, "pair_requests"), None, _team_seasons(spark, folder), mdl.MARGIN_SEED_BASELINE, **lookups
+        read_table(spark, folder, "pair_requests"), None, _team_seasons(spark, folder, mdl.MARGIN_SEED_BASELINE), mdl.MARGIN_SEED_BASELINE, **lookups
     )
 
 

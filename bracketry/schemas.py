@@ -151,7 +151,7 @@ def require_columns(columns: list[str], required: list[str], table_name: str) ->
     """Raise ValueError naming, in sorted order, the required columns that are absent."""
     missing = missing_columns(columns, required)
     if missing:
-        raise ValueError(f"{table_name} is missing required columns: {', '.join(missing)}")
+        raise ValueError(f"Table {table_name} cannot be used without these columns: {', '.join(missing)}")
 
 
 # The stored team-season feature table, in column order.

@@ -156,10 +156,14 @@ def load_dataset(spark: SparkSession, directory: str, *, include_rankings: bool
 def report_unknown_team_ids(unknown: DataFrame, sample: int = 10) -> int:
     """Log how many referenced team IDs are missing from teams, with the smallest few.
 
-    Runs one aggregate job and collects at most ``sample`` IDs.
+    The IDs are found once and kept while they are counted and sampled.
     """
-    count = unknown.count()
-    if count:
-        smallest = [row.TeamID for row in unknown.orderBy("TeamID").limit(sample).collect()]
-        log.warning("%d team IDs are referenced but not listed in teams; smallest: %s", count, smallest)
-    return count
+    unknown = unknown.persist()
+    try:
+        count = unknown.count()
+        if count:
+            smallest = [row.TeamID for row in unknown.orderBy("TeamID").limit(sample).collect()]
+            log.warning("%d team IDs are referenced but not listed in teams; smallest: %s", count, smallest)
+        return count
+    finally:
+        unknown.unpersist()

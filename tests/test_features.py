@@ -123,7 +123,7 @@ def test_matchup_orientation_and_names(spark):
     features = feat.team_season_features(g, s)
     tourney = games(spark, [game(2025, 136, 1, 70, 2, 60)]).select("Season", "DayNum", "WTeamID", "LTeamID")
     named = teams(spark, [(1, "Alpha"), (2, "Beta")])
-    oriented = mu.oriented_matchups(tourney, features, named)
+    oriented = mu.oriented_matchups(tourney, features, mu.dedupe_teams(named))
     row = mu.training_matchups(oriented).first()
     assert (row.TeamAID, row.TeamBID, row.TeamAWin, row.TeamAName) == (1, 2, 1, "Alpha")
     assert row.Diff_SeedNumber == -1
