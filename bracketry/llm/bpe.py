@@ -8,14 +8,15 @@ bytes. The transducer therefore reads a piece of text in windows, emits the
 tokens that end at least that far before the window's end, and keeps only the
 rest: memory stays constant however long the piece is. Text is cut beforehand
 where the tokenizer's own pattern always cuts, and the ids of short parts are
-remembered.
+remembered. The ids of a long text leave the task in several rows, so that
+they are never held as a whole.
 
 Decoding is a state machine too: each id appends bytes, and characters come
 out as soon as their bytes are complete.
 
 Defined results: a null text is empty and has no tokens; repeated rows are
-encoded once each; null ids are kept; columns other than doc_id and text play
-no part.
+encoded once each; null ids are kept; an empty table gives an empty result;
+columns other than doc_id and text play no part.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +43,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Parts a Python worker remembers, and the longest such part in characters.
 REMEMBERED, LONGEST = 600_000, 48
+#: Characters after which a text is cut at the next safe place, and its ids are passed on.
+STRETCH = 1 << 15
 NONE = np.int32(2**31 - 1)
 
 
@@ -144,6 +147,7 @@ class Encoder:
         self.merges = merges
         self.pattern = regex.compile(PATTERN)
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(merges.specials, key=len, reverse=True))) + ")") if merges.specials else None
+        self.cut = re.compile(r"(?<=\S) (?=\S)")  # no token reaches across the start of such a space
         self.uneven = re.compile(r"\s\s|^\s|\s$")
         self.known: dict[str, bytes] = {}
 
@@ -160,21 +164,21 @@ class Encoder:
                 held = held[ends[stable - 1] :]
         yield self.merges.merge_all([held])[0]
 
-    def _long(self, part: str) -> bytes:
+    def _long(self, part: str) -> Iterator[bytes]:
         """The ids of a part too long to remember."""
-        out, short = [], []
+        short: list[bytes] = []
         for m in self.pattern.finditer(part):
             piece = m[0].encode()
             if len(piece) > 8 * self.merges.lookahead:
-                out += self.merges.merge_all(short)
-                out += self.stream(piece[k : k + 65536] for k in range(0, len(piece), 65536))
+                yield from self.merges.merge_all(short)
+                yield from self.stream(piece[k : k + 65536] for k in range(0, len(piece), 65536))
                 short = []
             else:
                 short.append(piece)
                 if len(short) == 8192:
-                    out += self.merges.merge_all(short)
+                    yield from self.merges.merge_all(short)
                     short = []
-        return b"".join(out + self.merges.merge_all(short))
+        yield from self.merges.merge_all(short)
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new short parts side by side and remember them."""
@@ -190,7 +194,7 @@ class Encoder:
 
     def parts(self, text: str) -> list[str]:
         """Cuts a text before single spaces between other characters, where no token reaches across."""
-        cut = re.split(r"(?<=\S) (?=\S)", text) if self.uneven.search(text) else text.split(" ")
+        cut = self.cut.split(text) if self.uneven.search(text) else text.split(" ")
         return [cut[0], *[" " + p for p in cut[1:]]]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -212,12 +216,29 @@ class Encoder:
         long = {p for p in new if isinstance(p, str) and len(p) > LONGEST}
         self._learn([p for p in new if p not in fixed and p not in long])
         self.known |= fixed
+        once = {p: b"".join(self._long(p)) for p in long}
         for parts in split:
-            if long and not long.isdisjoint(parts):
-                yield b"".join(self._long(p) if p in long else self.known[p] for p in parts)
+            if once and not long.isdisjoint(parts):
+                yield b"".join(once[p] if p in once else self.known[p] for p in parts)
             else:
                 yield b"".join(map(self.known.__getitem__, parts))
 
+    def stretches(self, text: str) -> Iterator[bytes]:
+        """Packed ids of a long text, stretch by stretch."""
+        start = 0
+        while start < len(text):
+            place = self.cut.search(text, start + STRETCH)
+            end = place.start() if place else len(text)
+            stretch, start = text[start:end], end
+            if len(stretch) <= 2 * STRETCH:
+                yield from self.encode([stretch])
+                continue
+            for k, between in enumerate(self.special.split(stretch) if self.special else [stretch]):
+                if k % 2:
+                    yield np.array([self.merges.specials[between]], "<u4").tobytes()
+                else:
+                    yield from self._long(between)
+
 
 class Decoder:
     """Ids to text: a state machine whose state is the bytes of an unfinished character."""
@@ -231,18 +252,30 @@ class Decoder:
 
 
 def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """One row for each document: doc_id, ids (packed little-endian unsigned 32-bit)."""
+    """The ids of every document: doc_id, stretch (from 0), ids (packed little-endian unsigned 32-bit).
+
+    Texts of up to ``STRETCH`` characters have one row; the rows of longer ones follow each other.
+    """
     # A Python worker keeps the broadcast encoder, and with it the parts learned in earlier tasks.
     shared = shipped(docs.sparkSession, Encoder(Merges(Path(tokenizer_file).read_text(encoding="utf-8"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared()
+
+        def rows(part: pa.RecordBatch) -> Iterator[tuple]:
+            texts = part.column("text").to_pylist()
+            short = iter(list(encoder.encode([t for t in texts if len(t) <= STRETCH])))
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
+                for k, ids in enumerate([next(short)] if len(text) <= STRETCH else encoder.stretches(text)):
+                    yield doc_id, k, ids
+
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(list(encoder.encode(part.column("text").to_pylist())), pa.binary())], ["doc_id", "ids"])
+                found = rows(batch.slice(low, 500))
+                while some := list(islice(found, 500)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), (pa.int64(), pa.int32(), pa.binary()))], ["doc_id", "stretch", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text")).mapInArrow(run, "doc_id bigint, ids binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text")).mapInArrow(run, "doc_id bigint, stretch int, ids binary")
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -252,19 +285,31 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digits = [str(k) for k in range(len(token_bytes.value))]
-        for batch in batches:
-            rows = []
-            for packed in batch.column("ids"):
-                ids = np.frombuffer(packed.as_buffer(), "<u4")
-                listed, text, decoder = hashlib.sha256(), hashlib.sha256(), Decoder(token_bytes.value)
-                for low in range(0, len(ids), 1 << 16):
-                    part = ids[low : low + (1 << 16)].tolist()
-                    listed.update(("," * (low > 0) + ",".join(map(digits.__getitem__, part))).encode())
-                    text.update(decoder.feed(part).encode())
-                text.update(decoder.feed([], last=True).encode())
-                rows.append((len(ids), listed.hexdigest(), text.hexdigest()))
-            columns = zip(*rows) if rows else [[]] * 3
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+        def digests() -> Iterator[tuple]:
+            state = None
+            for batch in batches:
+                for doc_id, stretch, packed in zip(batch.column("doc_id").to_pylist(), batch.column("stretch").to_pylist(), batch.column("ids")):
+                    if stretch == 0:
+                        if state:
+                            yield finished(*state)
+                        state = doc_id, [0], hashlib.sha256(), hashlib.sha256(), Decoder(token_bytes.value)
+                    _, count, listed, text, decoder = state
+                    ids = np.frombuffer(packed.as_buffer(), "<u4").tolist()
+                    if ids:
+                        listed.update(("," * (count[0] > 0) + ",".join(map(digits.__getitem__, ids))).encode())
+                        text.update(decoder.feed(ids).encode())
+                        count[0] += len(ids)
+            if state:
+                yield finished(*state)
+
+        def finished(doc_id, count, listed, text, decoder) -> tuple:
+            text.update(decoder.feed([], last=True).encode())
+            return doc_id, count[0], listed.hexdigest(), text.hexdigest()
+
+        found = digests()
+        while some := list(islice(found, 5000)):
+            types = (pa.int64(), pa.int64(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return encoded(docs, tokenizer_file).mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

@@ -2,10 +2,11 @@
 
 The directory maps the leading bits of a text's 64-bit key to a bucket. It
 starts with one bucket; a bucket over its capacity is split on its next bit,
-and the directory doubles when the bucket already uses all of its bits. Each
-bucket has one owner task, which gets the texts of its key range in key order,
-chains different texts that share a key, compares whole texts byte by byte
-and writes one index entry for each distinct text.
+and the directory doubles when the bucket already uses all of its bits. Every
+owner task has one bucket or, in large indexes, a range of neighbouring ones.
+It gets the texts of its key range in key order, chains different texts that
+share a key, compares whole texts byte by byte and writes one index entry for
+each distinct text.
 
 Copies are merged batch by batch before they are shuffled, so a text that
 makes up a third of all rows reaches its owner as a few rows.
@@ -26,10 +27,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored, whole_text, without
+from .common import packed, stored, whole_text
 
 #: Bytes of distinct text after which a bucket is split.
 BUCKET_BYTES = 32 << 20
+#: Most owner tasks of one index; beyond so many buckets, tasks own several.
+MOST_OWNERS = 20_000
 
 
 def grow_directory(loads: np.ndarray, capacity: int) -> tuple[int, np.ndarray]:
@@ -60,6 +63,13 @@ def grow_directory(loads: np.ndarray, capacity: int) -> tuple[int, np.ndarray]:
     return depth, directory
 
 
+def bucket_owners(directory: np.ndarray, most: int = MOST_OWNERS) -> np.ndarray:
+    """Each slot's owner task: buckets in key order, dealt evenly to at most ``most`` tasks."""
+    place = np.cumsum(np.diff(directory, prepend=directory[0]) != 0)
+    buckets = int(place[-1]) + 1
+    return place * min(most, buckets) // buckets
+
+
 def _prefix(key: Column, bits: int) -> Column:
     return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long")
 
@@ -74,8 +84,8 @@ def _loads(keys: DataFrame, capacity: int, most_bits: int = 24) -> np.ndarray:
     return loads
 
 
-def _merge_copies(depth: int, directory: np.ndarray):
-    """Task step: one row for each distinct text of an Arrow batch, with its bucket."""
+def _merge_copies(depth: int, owners: np.ndarray):
+    """Task step: one row for each distinct text of an Arrow batch, with its owner."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +93,8 @@ def _merge_copies(depth: int, directory: np.ndarray):
                 continue
             found = pa.Table.from_batches([batch]).group_by(["key", "text"]).aggregate([("doc_id", "max"), ("text", "count")])
             slots = found["key"].to_numpy().astype(np.int64).view(np.uint64) >> np.uint64(64 - depth) if depth else np.zeros(found.num_rows, np.uint64)
-            columns = [pa.array(directory[slots.astype(np.int64)].astype(np.int32)), found["key"].combine_chunks(), found["text"].combine_chunks(), found["doc_id_max"].combine_chunks(), found["text_count"].combine_chunks()]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "key", "text", "keep_id", "group_size"])
+            columns = [pa.array(owners[slots.astype(np.int64)].astype(np.int32)), found["key"].combine_chunks(), found["text"].combine_chunks(), found["doc_id_max"].combine_chunks(), found["text_count"].combine_chunks()]
+            yield pa.RecordBatch.from_arrays(columns, ["owner", "key", "text", "keep_id", "group_size"])
 
     return merge
 
@@ -120,8 +130,9 @@ def text_index(docs: DataFrame, key: Column, bucket_bytes: int = BUCKET_BYTES) -
     texts = docs.select("doc_id", "text", key.alias("key"))
     sizes = stored(texts.groupBy("key").agg(F.max(F.octet_length("text")).cast("long").alias("bytes")), "text-keys")
     depth, directory = grow_directory(_loads(sizes, bucket_bytes), bucket_bytes)
-    merged = texts.mapInArrow(_merge_copies(depth, directory), "bucket int, key bigint, text string, keep_id bigint, group_size bigint")
-    owned = merged.repartitionById(int(directory.max()) + 1, F.col("bucket")).sortWithinPartitions("key")
+    owners = bucket_owners(directory)
+    merged = texts.mapInArrow(_merge_copies(depth, owners), "owner int, key bigint, text string, keep_id bigint, group_size bigint")
+    owned = merged.repartitionById(int(owners.max()) + 1, F.col("owner")).sortWithinPartitions("key")
     return stored(owned.mapInArrow(_own, "key bigint, place int, text_sha256 string, keep_id bigint, group_size bigint"), "text-index")
 
 
@@ -139,6 +150,11 @@ def exact_duplicates(docs: DataFrame, key: Column | None = None, bucket_bytes: i
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each group of equal texts."""
-    copies = exact_duplicates(docs).where("not kept").withColumnRenamed("text_sha256", "text_key")
-    return without(docs, copies, F.sha2(whole_text("row.text"), 256))
+    """``docs`` with one document left of each group of equal texts.
+
+    Rows are looked up by id and text, so that no group of copies meets in one task.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
+    index = text_index(texts, F.xxhash64("text")).select("keep_id", "text_sha256")
+    stays = F.col("row.doc_id").eqNullSafe(F.col("keep_id")) & (F.sha2(whole_text("row.text"), 256) == F.col("text_sha256"))
+    return packed(docs).join(index, stays, "left_semi").select("row.*")

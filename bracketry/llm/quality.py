@@ -72,12 +72,14 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(bound)
 
 
-def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeated_percent: int = 50, min_left: float = 0.2, min_documents: int = 20) -> DataFrame:
+def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeated_percent: int = 50, min_left: float = 0.2, min_documents: int = 20, clean: bool = True) -> DataFrame:
     """Each row of ``docs`` as ``row``, with its statistics, clean text and verdict.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, n_words_left, clean_text and kept. ``min_left`` is the share
-    of words that must be left once the frequent lines are gone.
+    of words that must be left once the frequent lines are gone. Without
+    ``clean``, there is no clean_text and ``row`` holds the doc_id alone, so
+    that no text is shuffled.
     """
     common = stored(frequent_lines(docs, host, min_documents), "documents-with-frequent-lines")
     text = whole_text("row.text")
@@ -94,7 +96,7 @@ def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
         without_symbols = F.replace(without_symbols, F.lit(c), F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t\\x0B\\f\\r]"))
     counted = rows.select(
-        "row",
+        "row" if clean else F.struct(F.col("row.doc_id").alias("doc_id")).alias("row"),
         "document",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -104,15 +106,16 @@ def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
         F.transform(_normal_lines(F.col("text")), lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("words"))).alias("lines"),
     )
     counted = counted.select("*", _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words")).drop("windows")
-    # Joined after the text is counted: where only the verdict is wanted, no text is shuffled.
+    # Joined after the text is counted: where only the verdict is wanted, the text stays behind.
     counted = counted.join(common, "document", "left")
     gone = F.filter("lines", lambda x: F.array_contains("line_hashes", x["line"]))
     n_gone = F.coalesce(F.aggregate(gone, F.lit(0), lambda n, x: n + x["words"]), F.lit(0))
-    normal = lambda line: F.trim(F.regexp_replace(F.lower(line), "[ \\t\\x0B\\f\\r]+", " "))
-    clean = F.when(F.col("line_hashes").isNull(), whole_text("row.text")).otherwise(
-        F.array_join(F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("line_hashes", F.xxhash64(normal(line)))), "\n")
-    )
-    counted = counted.withColumn("n_words_left", F.col("n_words") - n_gone).withColumn("clean_text", clean).drop("document", "lines", "line_hashes")
+    counted = counted.withColumn("n_words_left", F.col("n_words") - n_gone)
+    if clean:
+        normal = lambda line: F.trim(F.regexp_replace(F.lower(line), "[ \\t\\x0B\\f\\r]+", " "))
+        left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("line_hashes", F.xxhash64(normal(line)))), "\n")
+        counted = counted.withColumn("clean_text", F.when(F.col("line_hashes").isNull(), whole_text("row.text")).otherwise(left))
+    counted = counted.drop("document", "lines", "line_hashes")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("n_words_left") >= min_left * F.col("n_words")))
 
@@ -120,7 +123,7 @@ def rated(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
 def quality_verdicts(docs: DataFrame, **limits) -> DataFrame:
     """One row for each document: its statistics and whether it is kept."""
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_words_left"]
-    return rated(docs, **limits).select(F.col("row.doc_id").alias("doc_id"), *columns)
+    return rated(docs, clean=False, **limits).select(F.col("row.doc_id").alias("doc_id"), *columns)
 
 
 def good_documents(docs: DataFrame, **limits) -> DataFrame:

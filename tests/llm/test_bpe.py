@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from bracketry.llm.bpe import Decoder, Encoder, Merges, round_trip_digests
+from bracketry.llm.bpe import STRETCH, Decoder, Encoder, Merges, encoded, round_trip_digests
 from rows import CLASHING, ODD, documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -41,6 +41,28 @@ def test_long_pieces_stream_exactly(merges):
     assert merges.lookahead < 1000
 
 
+def long_texts():
+    draw = random.Random(4)
+    words = ["the", "é", "<|endoftext|>", "end.", "a  b", "\n", "'ll", "你好", "12", "x" * 60, " "]
+    return [" ".join(draw.choices(words, k=12_000)), "<|endoftext|>".join(["ab,c" * 9_000] * 3), "\n" * 40_000 + "z", "word " * 20_000, "q" * STRETCH]
+
+
+def test_long_texts_leave_in_short_stretches(merges):
+    library = Tokenizer.from_file(FILE)
+    for text in long_texts():
+        found = list(Encoder(merges).stretches(text))
+        assert np.frombuffer(b"".join(found), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert max(map(len, found)) <= 8 * STRETCH
+
+
+def test_stretches_of_a_text_share_its_digests(spark):
+    df, library = documents(spark, ["short", *long_texts(), None, "short"]), Tokenizer.from_file(FILE)
+    texts = {r.doc_id: r.text or "" for r in df.collect()}
+    found = {r.doc_id: r for r in round_trip_digests(df, FILE).collect()}
+    assert {k: (r.n_tokens, r.decoded_sha256) for k, r in found.items()} == {k: (len(library.encode(t, add_special_tokens=False).ids), sha(t)) for k, t in texts.items()}
+    assert encoded(df, FILE).where("stretch > 0").count() > 0
+
+
 def test_decoder_keeps_unfinished_characters(merges):
     ids = np.frombuffer(next(Encoder(merges).encode(["a 😀 é"])), "<u4").tolist()
     decoder = Decoder(merges.token_bytes)

@@ -6,7 +6,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from bracketry.llm.exact_dedup import distinct_documents, exact_duplicates, grow_directory
+from bracketry.llm.exact_dedup import bucket_owners, distinct_documents, exact_duplicates, grow_directory
 from rows import CLASHING, ODD, documents
 
 
@@ -49,3 +49,13 @@ def test_directory_doubles_only_where_buckets_overflow():
     assert totals.max() <= 12 and totals.sum() == loads.sum()
     assert len(set(directory[128:])) == 1  # the light half was never split
     assert grow_directory(np.array([50]), 12)[0] == 0
+
+
+def test_owners_take_ranges_of_neighbouring_buckets():
+    _, directory = grow_directory(np.arange(256), 300)
+    buckets = len(set(directory))
+    owners = bucket_owners(directory, 7)
+    assert set(owners) == set(range(7)) and (np.diff(owners) >= 0).all()
+    assert all(len(set(owners[directory == b])) == 1 for b in set(directory))
+    assert len(set(bucket_owners(directory))) == buckets
+    assert bucket_owners(np.zeros(1, np.int64)).tolist() == [0]
