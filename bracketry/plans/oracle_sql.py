@@ -289,7 +289,27 @@ SELECT Season, TeamID, count(*) AS Systems, avg(Rank) AS MeanRank, min(Rank) AS
 FROM ranks GROUP BY Season, TeamID
 """
 
+EVALUATE_RANKING_SYSTEMS_SQL = """
+WITH ranks AS (
+  SELECT Season, TeamID, lower(regexp_replace(SystemName, '^\\s+|\\s+$', '', 'g')) AS System, RankingDayNum, min(OrdinalRank) AS Rank
+  FROM rankings WHERE OrdinalRank IS NOT NULL GROUP BY ALL
+), games AS (
+  SELECT Season, DayNum, WTeamID, LTeamID FROM regular_games UNION ALL SELECT Season, DayNum, WTeamID, LTeamID FROM tourney_games
+), playing AS (
+  SELECT Season, DayNum, WTeamID AS TeamID FROM games UNION SELECT Season, DayNum, LTeamID FROM games
+), latest AS (
+  SELECT p.Season, p.DayNum, p.TeamID, r.System, arg_max(r.Rank, r.RankingDayNum) AS Rank
+  FROM playing p JOIN ranks r ON p.Season = r.Season AND p.TeamID = r.TeamID AND r.RankingDayNum <= p.DayNum GROUP BY ALL
+)
+SELECT w.System AS SystemName, g.Season, count(*) AS Games, count(*) FILTER (w.Rank < l.Rank) AS Correct, avg(CAST(w.Rank < l.Rank AS INTEGER)) AS Accuracy
+FROM games g
+JOIN latest w ON g.Season = w.Season AND g.DayNum = w.DayNum AND g.WTeamID = w.TeamID
+JOIN latest l ON g.Season = l.Season AND g.DayNum = l.DayNum AND g.LTeamID = l.TeamID AND w.System = l.System
+WHERE w.Rank <> l.Rank GROUP BY ALL
+"""
+
 QUERY_SQL: dict[str, str] = {
+    "evaluate_ranking_systems": EVALUATE_RANKING_SYSTEMS_SQL,
     "consensus_rankings": CONSENSUS_RANKINGS_SQL,
     "team_game_rows": TEAM_GAME_ROWS_SQL,
     "seed_numbers": SEED_NUMBERS_SQL,

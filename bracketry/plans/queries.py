@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketry.operators import backtest as bt
+from bracketry.operators import comparison as cmp
 from bracketry.operators import features as feat
 from bracketry.operators import holdout as ho
 from bracketry.operators import matchups as mu
@@ -22,6 +23,7 @@ from bracketry.operators import rankings as rk
 from bracketry.operators import ratings as ra
 from bracketry.operators import resolve as rs
 from bracketry.operators import scoring as sc
+from bracketry.operators import trust as tr
 from bracketry.plans import jobs
 from bracketry.schemas import DIFF_PREFIX, TEAM_SEASON_KEYS
 from bracketry.session import scratch_path
@@ -132,6 +134,13 @@ def consensus_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return rk.consensus_rankings(read_table(spark, folder, "rankings"))
 
 
+def evaluate_ranking_systems(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the team that each ranking system put first before a game won it, season by season."""
+    columns = ["Season", "DayNum", "WTeamID", "LTeamID"]
+    games = _games(spark, folder).select(*columns).unionByName(read_table(spark, folder, "tourney_games").select(*columns))
+    return tr.ranking_accuracy(games, read_table(spark, folder, "rankings"), jobs.materialize)
+
+
 def rate_teams_by_opponents(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's rating in a season, in which a win counts more against a strong opponent."""
     return ra.rate_teams(_games(spark, folder), jobs.materialize)
@@ -450,6 +459,12 @@ def suggest_teams(spark: SparkSession, folder: str) -> DataFrame:
     return rs.suggest_teams(rs.resolve_teams(read_table(spark, folder, "pair_requests"), teams), teams)
 
 
+def compare_requested_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Both teams of every request compared by their meetings and by the opponents they share that season."""
+    lookup = jobs.materialize(rs.reference_lookup(_teams(spark, folder)))
+    return cmp.compare_requested_teams(read_table(spark, folder, "pair_requests"), _games(spark, folder), lookup, jobs.materialize)
+
+
 def _lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Reference lookup and display names, each computed once for both request sides."""
     teams = _teams(spark, folder)
