@@ -74,8 +74,12 @@ def _prefix(key: Column, bits: int) -> Column:
     return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long")
 
 
-def _loads(keys: DataFrame, capacity: int, most_bits: int = 24) -> np.ndarray:
-    """Bytes of distinct text by key prefix, at a resolution that follows the data's size."""
+def _loads(keys: DataFrame, capacity: int, most_bits: int = 19) -> np.ndarray:
+    """Bytes of distinct text by key prefix.
+
+    The resolution follows the data's size up to ``most_bits``, which bounds what
+    reaches the driver and still leaves many prefixes to each owner task.
+    """
     total = keys.agg(F.sum("bytes")).first()[0] or 0
     bits = min(most_bits, max(1, int(total // capacity).bit_length() + 4))
     loads = np.zeros(1 << bits, np.int64)

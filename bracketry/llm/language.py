@@ -172,9 +172,12 @@ def split_words(text: str) -> list[str]:
     return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
-def training_sample(docs: DataFrame, usable: Column, per_language: int) -> list:
-    """About ``per_language`` labelled documents of each language, chosen by hash: (text, lang)."""
-    labelled = docs.where(usable & F.col("lang").isNotNull()).select(whole_text("text").alias("text"), "lang", F.xxhash64("doc_id").alias("draw"))
+def training_sample(docs: DataFrame, usable: Column, per_language: int, most_chars: int) -> list:
+    """About ``per_language`` labelled documents of each language, chosen by hash: (text, lang).
+
+    Up to ``most_chars`` of each text are read.
+    """
+    labelled = docs.where(usable & F.col("lang").isNotNull()).select(F.substring(whole_text("text"), 1, most_chars).alias("text"), "lang", F.xxhash64("doc_id").alias("draw"))
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return []
@@ -182,13 +185,14 @@ def training_sample(docs: DataFrame, usable: Column, per_language: int) -> list:
     return labelled.where(F.pmod("draw", F.lit(1_000_003)) < share * 1_000_003).orderBy("draw", "text").select("text", "lang").collect()
 
 
-def document_languages(docs: DataFrame, usable: Column, per_language: int = 150) -> DataFrame:
+def document_languages(docs: DataFrame, usable: Column, per_language: int = 150, sample_chars: int = 20_000) -> DataFrame:
     """One row for each document: doc_id, lang_pred, score.
 
     ``usable`` tells which rows of ``docs`` may be learned from;
-    ``per_language`` bounds how many of each language are.
+    ``per_language`` and ``sample_chars`` bound how many of each language are,
+    and how much of each text. Predictions read whole texts.
     """
-    sample = [(split_words(text), lang) for text, lang in training_sample(docs, usable, per_language)]
+    sample = [(split_words(text), lang) for text, lang in training_sample(docs, usable, per_language, sample_chars)]
     sample = [(t, lang) for t, lang in sample if t]
     languages = sorted({lang for _, lang in sample})
     place = {lang: k for k, lang in enumerate(languages)}

@@ -22,8 +22,6 @@ from .common import packed, stored, whole_text, words
 
 #: Characters counted as symbols.
 SYMBOLS = "#*$%&|<>"
-#: Over so many join keys the documents with one line are spread.
-SALTS = 16
 
 
 def _line_hashes(lines: Column) -> Column:
@@ -50,8 +48,8 @@ def frequent_lines(docs: DataFrame, host: str = "source", min_documents: int = 2
     seen = stored(keyed, "document-lines").select("host", "document", F.explode("lines").alias("line"))
     counts = seen.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
     frequent = stored(counts.where(F.col("documents") > min_documents).select("host", "line"), "frequent-lines")
-    spread = frequent.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    held = seen.withColumn("salt", F.pmod("document", F.lit(SALTS)).cast("int")).join(spread, ["host", "line", "salt"])
+    # Both sides are stored tables, so a line that most documents hold is split over tasks as its size asks.
+    held = seen.join(frequent, ["host", "line"])
     return held.groupBy("document").agg(F.collect_set("line").alias("line_hashes"))
 
 

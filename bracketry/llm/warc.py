@@ -9,7 +9,9 @@ Zstandard tool still unpacks the whole file.
 Spark's text writer stores the frames, one row each, on whatever storage the
 session can reach, with its usual commit protocol. It ends rows with a
 separator byte; every frame group here ends with that byte, which is the last
-one of the seek table's magic number.
+one of the seek table's magic number. A task starts a new file after a set
+number of groups, so an archive is read back in one piece however large the
+task's share of the pages is.
 
 Pages with equal payloads are stored once: the page with the largest id is a
 ``response`` record, the others are ``revisit`` records that point to it.
@@ -38,6 +40,8 @@ from .common import stored
 
 #: Uncompressed bytes after which a frame is closed.
 FRAME_BYTES = 512 << 10
+#: Frame groups in one archive file, index and seek table included.
+FILE_GROUPS = 500
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 LAST = b"\x8f"  # of every frame group; written by Spark as the row separator
 DATE = "2000-01-01T00:00:00Z"
@@ -143,8 +147,8 @@ def parse(content: bytes, at: int = 0) -> Iterator[tuple[dict[str, str], bytes]]
         at += 4
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, frame_bytes: int = FRAME_BYTES) -> None:
-    """Write one record for each page into archives under ``path``, one file for each task."""
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, frame_bytes: int = FRAME_BYTES, file_groups: int = FILE_GROUPS) -> None:
+    """Write one record for each page into archives of at most ``file_groups`` frame groups under ``path``."""
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = rows.withColumn("sha", F.sha1("html"))
     copies = keyed.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -158,11 +162,14 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, fram
                 payload, name = page.as_py().encode(), page_id.as_py()
                 for group in writer.add(record_id(name), record(name, url.as_py(), payload, payload_digest(payload), refers_to.as_py())):
                     yield give(group)
+                    if len(writer.frames) >= 2 * (file_groups - 2):  # each group is a frame and its padding; two more close the file
+                        yield from map(give, writer.finish())
+                        writer = BundleWriter(frame_bytes)
         if writer.index:
             yield from map(give, writer.finish())
 
     frames = keyed.mapInArrow(run, "value binary").select(F.col("value").cast("string").alias("value"))
-    frames.write.option("encoding", "ISO-8859-1").option("lineSep", LAST.decode("latin-1")).text(path)
+    frames.write.option("maxRecordsPerFile", file_groups).option("encoding", "ISO-8859-1").option("lineSep", LAST.decode("latin-1")).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Personal data: patterns against plain regular expressions, and disclosing terms (all data is made up)."""
 
+import math
 import os
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -79,6 +81,29 @@ def test_terms_far_from_the_entity_short_names_and_identifiers(spark):
     assert {"xu", "k17b"} <= terms and not {"zanzibar", "x", "mail"} & terms
 
 
+def test_disclosing_terms_equal_a_count_of_all_pairs(spark):
+    draw = random.Random(6)
+    texts = []
+    for k in range(400):
+        person = draw.randrange(40)
+        names = [f"name{person if draw.random() < 0.9 else draw.randrange(40)}"] * (draw.random() < 0.8)
+        address = [f"p{person}@mail.example.org"] * (draw.random() < 0.7)
+        texts.append(" ".join([*(f"w{draw.randrange(3000)}" for _ in range(20)), *names, *address]))
+    terms = [{w for w in t.split() if "@" not in w} for t in texts]
+    addresses = [{w for w in t.split() if "@" in w} for t in texts]
+    count = lambda sets, x: sum(x in s for s in sets)
+    expected = {}
+    for entity, term in product(set().union(*addresses), set().union(*terms)):
+        both = sum(entity in a and term in t for a, t in zip(addresses, terms))
+        if both >= 3:
+            n = count(addresses, entity)
+            share = math.log(both * len(texts) / (n * count(terms, term))) / math.log(len(texts) / n)
+            if share >= 0.8:
+                expected[term] = max(share, expected.get(term, 0))
+    found = {r.term: r.disclosed for r in disclosing_terms(documents(spark, texts)).collect()}
+    assert found == pytest.approx(expected) and len(found) > 5
+
+
 def test_redaction_and_empty_table(spark):
     assert redact("a Bob x@y.example.org Ann", {"bob": True, "ann": False}) == "a  [EMAIL] [TERM]"
     df = documents(spark, ["call +1 (415) 555-2671 now", None], extra=CLASHING)

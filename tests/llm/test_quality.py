@@ -1,6 +1,7 @@
 """Quality rules against a plain Python version."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -76,6 +77,26 @@ def test_the_limit_does_not_rise_with_the_host(spark):
     assert kept == set(range(25, 624))
 
 
+def test_verdicts_equal_a_count_of_all_lines(spark):
+    draw = random.Random(5)
+    shared = [sentence(k, 8) for k in range(40)]
+    texts = []
+    for k in range(300):
+        lines = [draw.choice(shared[: draw.choice([4, 40])]).replace(" ", draw.choice([" ", "\t "])) for _ in range(draw.randrange(12))]
+        texts.append("\n".join([*lines, sentence(1000 + k, draw.choice([5, 20, 60]))]))
+    texts += texts[:50]
+    host = lambda k: None if k % 3 else "a"
+    normal = lambda text: [" ".join(line.lower().split()) for line in text.split("\n")]
+    holders = Counter((h, line) for h, text in {(host(k), t) for k, t in enumerate(texts)} for line in set(normal(text)))
+    expected = set()
+    for k, text in enumerate(texts):
+        left = sum(len(line.split()) for line in normal(text) if holders[host(k), line] <= 9)
+        if not plain(text)[-1] and left >= 0.2 * len(text.split()):
+            expected.add(k)
+    found = quality_verdicts(documents(spark, texts, source=host), min_documents=9)
+    assert {r.doc_id for r in found.where("kept").collect()} == expected and 20 < len(expected) < 330
+
+
 def test_words_left_are_those_of_the_clean_text(spark):
     texts = [f"{sentence(k)}\n \tA\x0b notice\r\n{sentence(-k)}\na  Notice\n" for k in range(1, 30)]
     found = rated(documents(spark, texts, source="a")).collect()
