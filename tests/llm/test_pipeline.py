@@ -37,3 +37,11 @@ def test_whole_run_on_odd_tables(spark):
     packed = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
     assert packed.select("doc_id").distinct().count() > 500
+
+
+def test_empty_table_and_repeated_rows(spark, tmp_path):
+    rows = [(7, text(7)), (7, text(7)), (3, text(7)), (8, None), (9, ""), (None, text(9))]
+    for name, given, left in (("none", [], []), ("repeated", rows, [-1, 7, 7])):
+        documents(spark, given, source="a").write.parquet(str(tmp_path / name / "documents.parquet"))
+        packed = corpus_pipeline.run(spark, str(tmp_path / name))
+        assert sorted(-1 if r.doc_id is None else r.doc_id for r in packed.where("piece = 0").collect()) == left
