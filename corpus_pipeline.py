@@ -2,6 +2,12 @@
 
 Each stage takes (spark, docs, folder) and returns a table that is written and
 read again as the next stage's documents.
+
+Defined results: a null text is empty and, like every text under 50 words, goes
+at the first stage; of equal texts the row with the largest id stays, of near
+duplicates that with the smallest; rows repeated with the same id and text stay or go together;
+an empty table gives an empty result; other columns are carried to the last stage
+and play no part there.
 """
 
 from __future__ import annotations
