@@ -3,16 +3,18 @@ and suggesting close names for references that resolve to nothing.
 
 Resolution is one equi-join per side against a lookup keyed by ``i<id>`` for
 numeric references and ``n<case-folded name>`` for names. Suggestions are an
-exact similarity join: candidate pairs come from an equi-join on the rarest
-characters of each string (a prefix filter that provably keeps every pair
-able to reach the score threshold). Each name's candidates are then scored best
-first, by an upper bound of their score, until no other can be among the best.
+exact similarity search: references and names are dealt into blocks, and each
+task compares one block with another in memory, so that no candidate pair is
+ever shuffled or stored. Upper bounds of the score leave few pairs to score in
+full: those that can still be among a reference's best.
 """
 
 from __future__ import annotations
 
 import difflib
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from bracketry.schemas import ROW_ORDER
 
 SUGGESTION_CUTOFF = 0.6
 SUGGESTION_COUNT = 3
+# References and names that one task compares with each other.
+REFERENCE_BLOCK = 2_000
+NAME_BLOCK = 100_000
 
 
 def reference_key(reference: Column) -> Column:
@@ -95,75 +100,90 @@ def resolve_teams(requests: DataFrame, teams: DataFrame | None, *, lookup: DataF
 # Suggestions
 
 
-def _best_first(count: int, cutoff: float):
-    """A map function over Arrow batches of (Query, Candidate, Bound) keeping the ``count`` best candidates per query.
+def _closest_names(count: int, cutoff: float):
+    """A function on a block of ``Query`` and a block of ``Candidate`` texts: the ``count`` best candidates of each query.
 
-    Rows come query by query, highest bound first. The score is the
-    Ratcliff/Obershelp ratio 2M / (|candidate| + |query|) with the candidate as
-    the first string (difflib's ``ratio``). It never exceeds the bound, so once
-    a bound falls below the worst score kept, no later candidate of the query is
-    scored. The function is a closure so it travels to executors by value.
+    The score is the Ratcliff/Obershelp ratio 2M / (|candidate| + |query|) with
+    the candidate as the first string (difflib's ``ratio``). Two bounds hold M
+    from above: the characters both texts have, in whatever order, which one
+    matrix product gives for many pairs, and their longest common subsequence.
+    Candidates are scored by falling bound until none can be among the best.
+    The function is a closure so it travels to executors by value.
     """
-
-    def run(batches):
-        query, matcher, best = None, difflib.SequenceMatcher(), []
-
-        def done():
-            return [(query, rank, candidate, score) for rank, (score, candidate) in enumerate(best, 1)]
-
-        for batch in batches:
-            rows = []
-            for text, candidate, bound in zip(batch["Query"], batch["Candidate"], batch["Bound"]):
-                if text != query:
-                    rows += done()
-                    query, best = text, []
-                    matcher.set_seq2(text)
-                if bound < (best[-1][0] if len(best) == count else cutoff):
-                    continue
-                matcher.set_seq1(candidate)
-                score = matcher.ratio()
-                if score >= cutoff:
-                    best = sorted([*best, (score, candidate)], reverse=True)[:count]
-            yield pd.DataFrame(rows, columns=["Query", "Rank", "Candidate", "Score"])
-        yield pd.DataFrame(done(), columns=["Query", "Rank", "Candidate", "Score"])
+    word = 64  # bits that hold one query in the subsequence search
+    masks = np.zeros(0x110000, np.uint64)
+
+    def frequent_tokens(texts, most=128):
+        # A token is a character with its occurrence number: multiset overlap becomes set overlap.
+        tokens = []
+        for char, _ in Counter("".join(texts)).most_common(most):
+            counts = np.bincount(np.minimum([text.count(char) for text in texts], most))
+            having = counts[::-1].cumsum()[::-1]
+            tokens += [(int(n), char, k) for k, n in enumerate(having) if k and n]
+        return [(char, k) for _, char, k in sorted(tokens, reverse=True)[:most]]
+
+    def token_matrix(texts, lengths, tokens):
+        counts = {char: np.array([text.count(char) for text in texts]) for char in {char for char, _ in tokens}}
+        matrix = np.stack([counts[char] >= k for char, k in tokens], axis=1).astype(np.float32)
+        return matrix, lengths - matrix.sum(axis=1)
+
+    def common_subsequence(query, codes, lengths):
+        # Bit-parallel over the query, for all candidates (shortest first) at once.
+        for i, char in enumerate(query):
+            masks[ord(char)] |= np.uint64(1 << i)
+        state = np.full(len(lengths), np.uint64(2**word - 1))
+        for place in range(int(lengths[-1])):
+            longer = int(np.searchsorted(lengths, place, side="right"))
+            rows = state[longer:]
+            matched = rows & masks[codes[longer:, place]]
+            state[longer:] = (rows + matched) | (rows - matched)
+        masks[[ord(char) for char in query]] = 0
+        return np.bitwise_count(~state)
+
+    def best_of(query, matcher, names, near, bounds):
+        matcher.set_seq2(query)
+        best = []
+        for i in np.argsort(-bounds, kind="stable"):
+            if bounds[i] < (best[-1][0] if len(best) == count else cutoff):
+                break
+            name = names[near[i]]
+            matcher.set_seq1(name)
+            score = matcher.ratio()
+            if score >= cutoff:
+                best = sorted([*best, (score, name)], reverse=True)[:count]
+        return best
+
+    def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        texts, names = list(queries["Query"]), sorted(candidates["Candidate"], key=len)
+        rows, matcher = [], difflib.SequenceMatcher()
+        if texts and names:
+            query_lengths, lengths = np.array([len(t) for t in texts]), np.array([len(n) for n in names])
+            tokens = frequent_tokens(names)
+            (wanted, wanted_rest), (offered, offered_rest) = token_matrix(texts, query_lengths, tokens), token_matrix(names, lengths, tokens)
+            # No candidate longer than 2 / cutoff - 1 times the query can reach the cutoff.
+            short = int(np.searchsorted(lengths, word * (2 / cutoff - 1), side="right"))
+            codes = np.array(names[:short], dtype=np.str_).view(np.uint32).reshape(short, -1) if short else None
+            for start in range(0, len(texts), word):
+                part = slice(start, start + word)
+                shared = wanted[part] @ offered.T + np.minimum(wanted_rest[part, None], offered_rest)
+                for text, length, common in zip(texts[part], query_lengths[part], shared):
+                    total = lengths + length
+                    near = np.flatnonzero(2.0 * common / total >= cutoff)
+                    if len(near):
+                        if length <= word:
+                            common = common_subsequence(text, codes[near], lengths[near])
+                        else:
+                            common = common[near]
+                        rows += [(text, name, score) for score, name in best_of(text, matcher, names, near, 2.0 * common / total[near])]
+        return pd.DataFrame(rows, columns=["Query", "Candidate", "Score"])
 
     return run
 
 
-def _keyed(strings: DataFrame, text: str) -> DataFrame:
-    """Id (SHA-256 of the text), length, text and tokens of each distinct string, computed once.
-
-    A token is a character with its occurrence number: treating the k-th copy
-    of a character as its own token turns multiset overlap into set overlap.
-    Token rows carry the 32-byte id instead of the text, so a very long string
-    costs one short row per character, not one copy of itself.
-    """
-    keyed = strings.select(F.sha2(F.col(text), 256).alias("Id"), F.length(F.col(text)).alias("Len"), F.col(text))
-    chars = keyed.select("Id", F.posexplode(F.regexp_extract_all(F.col(text), F.lit(r"(?s)(.)"), 1)).alias("pos", "ch"))
-    nth = F.row_number().over(Window.partitionBy("Id", "ch").orderBy("pos"))
-    tokens = chars.select("Id", F.concat(F.col("ch"), F.lit("\u0000"), nth.cast(T.StringType())).alias("Token"))
-    return keyed.join(tokens.groupBy("Id").agg(F.collect_list("Token").alias("Tokens")), "Id").checkpoint()
-
-
-def _tokens(keyed: DataFrame) -> DataFrame:
-    return keyed.select("Id", "Len", F.explode("Tokens").alias("Token"))
-
-
-def _prefixes(keyed: DataFrame, frequency: DataFrame) -> DataFrame:
-    """The rarest-first prefix of each string's tokens that any match must share.
-
-    A pair scoring at least 0.6 has multiset overlap O >= 0.3 (|x| + |y|) and
-    length ratio at least 3/7, hence O >= ceil(3|x| / 7) for each side. By the
-    prefix-filter principle, two token sets with overlap >= t_x and >= t_y
-    share a token among the first |x| - t_x + 1 and |y| - t_y + 1 tokens in
-    any fixed global order; rare tokens first keeps the join small.
-    """
-    ranked = _tokens(keyed).join(frequency, "Token", "left").select(
-        "Id", "Len", "Token", F.coalesce(F.col("Frequency"), F.lit(0)).alias("Frequency")
-    )
-    keep = F.col("Len") - F.floor((F.lit(3) * F.col("Len") + F.lit(6)) / F.lit(7)) + F.lit(1)
-    order = Window.partitionBy("Id").orderBy("Frequency", "Token")
-    return ranked.withColumn("Pos", F.row_number().over(order)).where(F.col("Pos") <= keep).select("Id", "Len", "Token", "Pos")
+def _blocks(texts: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """The texts with the number of their block, and the number of blocks of about ``size`` texts."""
+    count = max(1, -(-texts.count() // size))
+    return texts.withColumn(name, F.pmod(F.xxhash64(texts.columns[0]), F.lit(count)).cast("int")), count
 
 
 def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
@@ -186,33 +206,17 @@ def suggest_teams(resolved: DataFrame, teams: DataFrame) -> DataFrame:
         .agg(F.max_by("TeamName", "place").alias("Suggestion"))
         .where(F.length("Candidate") > 0)
     )
-    keyed_queries = _keyed(queries, "Query")
-    keyed_candidates = _keyed(candidates.select("Candidate"), "Candidate")
-    frequency = _tokens(keyed_candidates).groupBy("Token").agg(F.count(F.lit(1)).alias("Frequency"))
-    query_prefix = _prefixes(keyed_queries, frequency).select(
-        F.col("Id").alias("QueryId"), F.col("Len").alias("lq"), "Token", F.col("Pos").alias("pq")
-    )
-    candidate_prefix = _prefixes(keyed_candidates, frequency).select(
-        F.col("Id").alias("CandidateId"), F.col("Len").alias("lc"), "Token", F.col("Pos").alias("pc")
-    )
-    lq, lc = F.col("lq"), F.col("lc")
-    # Positional filter: both token lists follow one global order, so the first
-    # shared prefix token is the pair's first common token, and at most one
-    # token plus those after it on the shorter remainder can match. A pair
-    # needs an overlap of ceil(0.3 (|c| + |q|)) to reach the cutoff.
-    needed = F.floor((F.lit(3) * (lc + lq) + F.lit(9)) / F.lit(10))
-    pairs = (
-        query_prefix.join(candidate_prefix, "Token")
-        .where((F.lit(7) * lc >= F.lit(3) * lq) & (F.lit(7) * lq >= F.lit(3) * lc))
-        .groupBy("QueryId", "CandidateId", "lq", "lc")
-        .agg(F.min("pq").alias("pq"), F.min("pc").alias("pc"))
-        .where(F.lit(1) + F.least(lc - F.col("pc"), lq - F.col("pq")) >= needed)
-        .select("QueryId", "CandidateId", (lc + lq).alias("Chars"))
-        .join(keyed_queries.select(F.col("Id").alias("QueryId"), F.col("Tokens").alias("QueryTokens"), "Query"), "QueryId")
-        .join(keyed_candidates.select(F.col("Id").alias("CandidateId"), F.col("Tokens").alias("CandidateTokens"), "Candidate"), "CandidateId")
+    queries, candidates = queries.checkpoint(), candidates.checkpoint()
+    asked, asked_blocks = _blocks(queries, "QueryBlock", REFERENCE_BLOCK)
+    offered, offered_blocks = _blocks(candidates.select("Candidate"), "NameBlock", NAME_BLOCK)
+    pairs = ["QueryBlock", "NameBlock"]
+    every_query = asked.withColumn("NameBlock", F.explode(F.sequence(F.lit(0), F.lit(offered_blocks - 1))))
+    every_name = offered.withColumn("QueryBlock", F.explode(F.sequence(F.lit(0), F.lit(asked_blocks - 1))))
+    # Blocks are few and small but take long to compare: a fixed number of partitions keeps them apart.
+    spread = 2 * asked_blocks * offered_blocks
+    closest = every_query.repartition(spread, *pairs).groupBy(*pairs).cogroup(every_name.repartition(spread, *pairs).groupBy(*pairs)).applyInPandas(
+        _closest_names(SUGGESTION_COUNT, SUGGESTION_CUTOFF), "Query string, Candidate string, Score double"
     )
-    # All characters two names share, in whatever order, bound their score from above.
-    bounded = pairs.select("Query", "Candidate", (F.lit(2.0) * F.size(F.array_intersect("QueryTokens", "CandidateTokens")) / F.col("Chars")).alias("Bound"))
-    ordered = bounded.where(F.col("Bound") >= SUGGESTION_CUTOFF).repartition("Query").sortWithinPartitions("Query", F.desc("Bound"))
-    best = ordered.mapInPandas(_best_first(SUGGESTION_COUNT, SUGGESTION_CUTOFF), "Query string, Rank int, Candidate string, Score double")
+    best_first = Window.partitionBy("Query").orderBy(F.desc("Score"), F.desc("Candidate"))
+    best = closest.withColumn("Rank", F.row_number().over(best_first)).where(F.col("Rank") <= SUGGESTION_COUNT)
     return best.join(candidates, "Candidate").select("Query", "Rank", "Suggestion", "Score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import difflib
+import itertools
 import math
 
 import pytest
@@ -16,6 +17,7 @@ from bracketry.operators.quality import holdout_audit, require_holdout_audit
 from bracketry.plans import queries
 from bracketry.schemas import TABLE_SCHEMAS
 from fixtures import teams
+from plan_rows import shuffled_rows
 
 REQUEST_SCHEMA = TABLE_SCHEMAS["pair_requests"]
 
@@ -195,3 +197,13 @@ def test_baseline_pairs_on_real_tables_are_complementary(spark, sf001):
         assert row.Status == other.Status
         if row.Status == "ok":
             assert row.TeamAWinProbability + other.TeamAWinProbability == pytest.approx(1.0, abs=1e-12)
+
+
+def test_suggestions_shuffle_no_candidate_pairs(spark):
+    # Names of the same letters: every reference is a candidate pair with every name.
+    names = ["".join(letters) for letters in itertools.islice(itertools.permutations("abcdefg"), 400)]
+    named = teams(spark, [(k, name) for k, name in enumerate(names)])
+    resolved = rs.resolve_teams(requests(spark, [(2026, f"{name}h", "1") for name in names[:100]]), named)
+    found = rs.suggest_teams(resolved, named)
+    assert shuffled_rows(found) < 5 * 500
+    assert found.count() == 300
