@@ -24,21 +24,41 @@ def opponent_records(games: DataFrame) -> DataFrame:
 def compared_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """For each distinct (Season, Lower, Higher): meetings won, shared opponents and both records against them.
 
-    Pairs that share no opponent and never met are left out.
+    Shared opponents are looked for among those of the team that has fewer
+    (``Near``): a team that meets nearly all others costs no more than the
+    teams it is compared with. Pairs that share no opponent and never met are
+    left out.
     """
+    opponents = records.groupBy("Season", "TeamID").agg(F.count(F.lit(1)).alias("Opponents"))
+    for side in ("Lower", "Higher"):
+        pairs = pairs.join(opponents.withColumnsRenamed({"TeamID": side, "Opponents": f"{side}Opponents"}), ["Season", side])
+    lower_is_near = F.col("LowerOpponents") <= F.col("HigherOpponents")
+    ordered = pairs.select(
+        "Season", F.when(lower_is_near, F.col("Lower")).otherwise(F.col("Higher")).alias("Near"), F.when(lower_is_near, F.col("Higher")).otherwise(F.col("Lower")).alias("Far")
+    )
     sides = {
         side: records.select("Season", F.col("TeamID").alias(side), "OpponentID", *[F.col(c).alias(f"{side}{c}") for c in COMMON])
-        for side in ("Lower", "Higher")
+        for side in ("Near", "Far")
     }
-    met = F.col("OpponentID") == F.col("Higher")
-    shared = F.col("HigherGames").isNotNull() & ~met & (F.col("OpponentID") != F.col("Lower"))
-    both = pairs.join(sides["Lower"], ["Season", "Lower"]).join(sides["Higher"], ["Season", "Higher", "OpponentID"], "left")
-    return both.where(met | shared).groupBy("Season", "Lower", "Higher").agg(
-        F.sum(F.when(met, F.col("LowerWins"))).alias("LowerMeetingWins"),
-        F.sum(F.when(met, F.col("LowerGames") - F.col("LowerWins"))).alias("HigherMeetingWins"),
+    met = F.col("OpponentID") == F.col("Far")
+    shared = F.col("FarGames").isNotNull() & ~met & (F.col("OpponentID") != F.col("Near"))
+    both = ordered.join(sides["Near"], ["Season", "Near"]).join(sides["Far"], ["Season", "Far", "OpponentID"], "left")
+    found = both.where(met | shared).groupBy("Season", "Near", "Far").agg(
+        F.sum(F.when(met, F.col("NearWins"))).alias("NearMeetingWins"),
+        F.sum(F.when(met, F.col("NearGames") - F.col("NearWins"))).alias("FarMeetingWins"),
         F.count_if(shared).alias("CommonOpponents"),
         *[F.sum(F.when(shared, F.col(f"{side}{c}"))).alias(f"{side}Common{c}") for side in sides for c in COMMON],
     )
+    near_is_lower = F.col("Near") < F.col("Far")
+    values = ["MeetingWins", *[f"Common{c}" for c in COMMON]]
+    return found.select(
+        "Season",
+        F.least("Near", "Far").alias("Lower"),
+        F.greatest("Near", "Far").alias("Higher"),
+        "CommonOpponents",
+        *[F.when(near_is_lower, F.col(f"Near{v}")).otherwise(F.col(f"Far{v}")).alias(f"Lower{v}") for v in values],
+        *[F.when(near_is_lower, F.col(f"Far{v}")).otherwise(F.col(f"Near{v}")).alias(f"Higher{v}") for v in values],
+    )
 
 
 def compare_requested_teams(requests: DataFrame, games: DataFrame, lookup: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -51,7 +71,10 @@ def compare_requested_teams(requests: DataFrame, games: DataFrame, lookup: DataF
     a, b = F.col("_IdA"), F.col("_IdB")
     resolved = store(resolve_requests(requests, None, lookup).select("RequestID", "Season", "_IdA", "_IdB", F.least(a, b).alias("Lower"), F.greatest(a, b).alias("Higher")))
     pairs = resolved.where(a != b).select("Season", "Lower", "Higher").distinct()
-    found = store(compared_pairs(pairs, store(opponent_records(games))))
+    # Only requested teams are compared: the records of all others are not kept.
+    requested = pairs.select("Season", F.explode(F.array("Lower", "Higher")).alias("TeamID")).distinct()
+    records = store(opponent_records(games).join(requested, ["Season", "TeamID"], "left_semi"))
+    found = store(compared_pairs(pairs, records))
     rows = resolved.join(found, ["Season", "Lower", "Higher"], "left")
 
     def of(team: str, name: str):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from bracketry.operators import resolve as rs
-from bracketry.operators.comparison import compare_requested_teams
+from bracketry.operators.comparison import compare_requested_teams, compared_pairs, opponent_records
 from bracketry.plans import queries
 from bracketry.sources import read_table
 from fixtures import game, games, teams
+from plan_rows import shuffled_rows
 
 REQUEST = "RequestID bigint, Season int, TeamA string, TeamB string"
 
@@ -44,3 +45,12 @@ def test_comparison_matches_plain_loops(spark, odd, which):
     played = [tuple(r) for r in stored.select("Season", "WTeamID", "WScore", "LTeamID", "LScore").collect()]
     for r in found:
         assert tuple(r)[4:] == pytest.approx(expected_row(played, r.Season, r.TeamAID, r.TeamBID)), r
+
+
+def test_a_team_that_meets_all_others_is_compared_by_the_few_opponents_of_each(spark):
+    met = spark.range(2, 402).selectExpr("2025 as Season", "cast(1 as bigint) as WTeamID", "id as LTeamID", "70 as WScore", "60 as LScore")
+    records = opponent_records(met.union(met.selectExpr("Season", "LTeamID", "LTeamID % 400 + 2", "70", "60"))).checkpoint()
+    pairs = spark.range(2, 402).selectExpr("2025 as Season", "cast(1 as bigint) as Lower", "id as Higher")
+    found = compared_pairs(pairs, records)
+    assert shuffled_rows(found) < 20 * 400
+    assert {(r.LowerMeetingWins, r.HigherMeetingWins, r.CommonOpponents) for r in found.collect()} == {(1, 0, 2)}
