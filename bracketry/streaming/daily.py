@@ -1,12 +1,12 @@
 """Running season records after each day a team played, from a stream of games.
 
-The stream keeps the totals of each (Season, TeamID, DayNum) as state, without
-a watermark, so no game is too late. Each micro-batch writes the day totals it
-changed to its own epoch folder. It then adds up the seasons of the teams
-concerned anew and writes their records from the first changed day on, which
-corrects later days that were reported before. A replayed batch replaces its
-folders, so games count exactly once across stops and restarts. The current
-records are the latest version of each key.
+Each micro-batch writes what its games add to the totals of every (Season,
+TeamID, DayNum) to its own epoch folder; the epochs together are the state, so
+no game is too late and nothing has to fit a state store. The batch then adds
+up the seasons of the teams concerned anew and writes their records from the
+first changed day on, which corrects later days that were reported before. A
+replayed batch replaces its folders, so games count exactly once across stops
+and restarts. The current records are the latest version of each key.
 """
 
 from __future__ import annotations
@@ -21,19 +21,10 @@ KEYS = ("Season", "TeamID", "DayNum")
 COUNTS = ["Games", "Wins", "PointsFor", "PointsAgainst"]
 
 
-def _latest(spark: SparkSession, path: str, through: int | None = None) -> DataFrame:
-    """The latest version of each key among the epochs."""
-    epochs = spark.read.parquet(path)
-    if through is not None:
-        epochs = epochs.where(F.col("epoch") <= through)
-    latest = epochs.groupBy(*KEYS).agg(F.max_by(F.struct(*COUNTS), "epoch").alias("latest"))
-    return latest.select(*KEYS, "latest.*")
-
-
-def running_records(days: DataFrame) -> DataFrame:
-    """Day totals added up over each team's season so far."""
+def running_records(days: DataFrame, *others: str) -> DataFrame:
+    """Day totals added up over each team's season so far, with ``others`` unchanged."""
     so_far = Window.partitionBy("Season", "TeamID").orderBy("DayNum")
-    return days.select(*KEYS, *[F.sum(name).over(so_far).alias(name) for name in COUNTS])
+    return days.select(*KEYS, *others, *[F.sum(name).over(so_far).alias(name) for name in COUNTS])
 
 
 def start_daily_records(games: DataFrame, output_path: str, checkpoint_path: str, *, available_now: bool = True) -> StreamingQuery:
@@ -42,14 +33,14 @@ def start_daily_records(games: DataFrame, output_path: str, checkpoint_path: str
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         totals = f"{output_path}/totals"
-        batch.select(*KEYS, *COUNTS).write.mode("overwrite").parquet(f"{totals}/epoch={epoch_id}")
+        season_record_updates(batch, KEYS).select(*KEYS, *COUNTS).write.mode("overwrite").parquet(f"{totals}/epoch={epoch_id}")
         changed = spark.read.parquet(f"{totals}/epoch={epoch_id}").groupBy("Season", "TeamID").agg(F.min("DayNum").alias("Since"))
-        days = _latest(spark, totals, epoch_id).join(changed, ["Season", "TeamID"], "left_semi")
-        corrected = running_records(days).join(changed, ["Season", "TeamID"]).where(F.col("DayNum") >= F.col("Since"))
+        added = spark.read.parquet(totals).where(F.col("epoch") <= epoch_id).join(changed, ["Season", "TeamID"])
+        days = added.groupBy(*KEYS).agg(F.max("Since").alias("Since"), *[F.sum(name).alias(name) for name in COUNTS])
+        corrected = running_records(days, "Since").where(F.col("DayNum") >= F.col("Since"))
         corrected.select(*KEYS, *COUNTS).write.mode("overwrite").parquet(f"{output_path}/records/epoch={epoch_id}")
 
-    totals = season_record_updates(games, KEYS)
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_epoch).option("checkpointLocation", checkpoint_path)
+    writer = games.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -57,4 +48,5 @@ def start_daily_records(games: DataFrame, output_path: str, checkpoint_path: str
 
 def read_daily_records(spark: SparkSession, output_path: str) -> DataFrame:
     """Season, TeamID, DayNum and the team's record up to and including that day."""
-    return _latest(spark, f"{output_path}/records")
+    epochs = spark.read.parquet(f"{output_path}/records")
+    return epochs.groupBy(*KEYS).agg(*[F.max_by(name, "epoch").alias(name) for name in COUNTS])

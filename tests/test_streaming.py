@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from bracketry.streaming import daily, records
 from bracketry.streaming import scoring as stream_scoring
 from bracketry.streaming.sources import stream_table
 from compare import assert_same_rows
+from fixtures import game, games
 
 
 def batch_records(games):
@@ -113,3 +116,10 @@ def test_daily_records_correct_later_days(spark, odd, scratch):
     last = actual.sort_values("DayNum").groupby(["Season", "TeamID"], as_index=False).last()
     expected = batch_records(queries.read_table(spark, odd, "regular_games")).toPandas()
     assert_same_rows(last[records.RECORD_COLUMNS], expected[records.RECORD_COLUMNS])
+
+
+def test_daily_records_need_no_state_store(spark, scratch):
+    games(spark, [game(2025, 10, 1, 70, 2, 60)]).write.parquet(f"{scratch}/source/regular_games.parquet")
+    daily.start_daily_records(stream_table(spark, f"{scratch}/source", "regular_games"), f"{scratch}/daily", f"{scratch}/checkpoint").awaitTermination()
+    assert daily.read_daily_records(spark, f"{scratch}/daily").count() == 2
+    assert (Path(scratch) / "checkpoint" / "offsets").exists() and not (Path(scratch) / "checkpoint" / "state").exists()
