@@ -1,7 +1,8 @@
 """Merging repeated and corrected reports of one game.
 
-Exact repeats are counted first, so that however often a report was sent, one
-row of it is left. Reports of one game differ in few columns. With the columns
+Most games have one report. It takes a count of hashed keys to tell them, and
+they are passed on as they are. Of the others, exact repeats are counted first,
+so that however often a report was sent, one row of it is left. Reports of one game differ in few columns. With the columns
 dealt into one group more than may differ, two such reports agree on all of at
 least one group: an equi-join on the groups finds every pair, without pairing
 reports that have little in common. Reports linked through others belong to
@@ -22,6 +23,22 @@ GAME_KEYS = ["Season", "DayNum", "WTeamID", "LTeamID"]
 COMPARED = [name for name in GAME_COLUMNS if name not in GAME_KEYS]
 
 
+#: Keys of repeated games up to this number are sent to every task.
+FEW_KEYS = 5_000_000
+
+
+def split_reports(reports: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The reports that are alone with their game's keys, and all others.
+
+    Keys are compared by hash; games whose hashes happen to be equal are among the others.
+    """
+    hashed = reports.withColumn("KeyHash", F.xxhash64(*GAME_KEYS))
+    repeated = store(hashed.groupBy("KeyHash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("KeyHash"))
+    if repeated.count() <= FEW_KEYS:
+        repeated = F.broadcast(repeated)
+    return tuple(hashed.join(repeated, "KeyHash", how).drop("KeyHash") for how in ("left_anti", "left_semi"))
+
+
 def report_versions(reports: DataFrame) -> DataFrame:
     """Every distinct report with its number of repeats and the place of the last one in stored order."""
     return reports.groupBy(*GAME_COLUMNS).agg(F.count(F.lit(1)).alias("Reports"), F.max(ROW_ORDER).alias("Latest"))

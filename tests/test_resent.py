@@ -8,11 +8,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from bracketry.operators.features import team_season_features
-from bracketry.operators.resent import GAME_COLUMNS, GAME_KEYS
+from bracketry.operators.resent import GAME_COLUMNS, GAME_KEYS, split_reports
 from bracketry.plans import jobs
 from bracketry.sources import read_table
 from compare import assert_same_rows
 from fixtures import game, games, seeds
+from plan_rows import shuffled_rows
 
 
 def expected(rows, most=3):
@@ -61,3 +62,10 @@ def test_stored_games(spark, scratch, which, request):
     folder = request.getfixturevalue(which)
     merged = jobs.merge_resent_games(spark, folder, *[f"{scratch}/{n}" for n in ("merged", "old", "features")])
     assert Counter(map(tuple, merged.collect())) == expected([tuple(r) for r in read_table(spark, folder, "regular_games").collect()])
+
+
+def test_games_with_one_report_are_not_shuffled(spark):
+    reports = games(spark, [game(2025, k % 100, k, 70, 5, 60) for k in range(500)] + [game(2025, 7, 7, 71, 5, 60)])
+    single, several = split_reports(reports, lambda df: df.checkpoint())
+    assert shuffled_rows(single) == 0
+    assert (single.count(), several.count()) == (499, 2)
