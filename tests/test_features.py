@@ -9,6 +9,7 @@ from bracketry.operators import features as feat
 from bracketry.operators import matchups as mu
 from bracketry.sources import read_table
 from fixtures import game, games, seeds, teams, two_game_season
+from plan_rows import shuffled_rows
 
 
 def by_team(df):
@@ -48,6 +49,14 @@ def test_two_rows_per_game_and_margins_cancel(spark):
     assert rows.agg(F.sum("PointMargin")).first()[0] == 0
 
 
+def test_meetings_are_counted_once_per_pair(spark):
+    played = spark.range(0, 300, numPartitions=2).selectExpr("2025 as Season", "if(id < 150, id % 100, 100 + id % 100) as WTeamID", "if(id < 150, 100 + id % 100, id % 100) as LTeamID")
+    met = feat.meetings(played)
+    rows = {(r.TeamID, r.OpponentID): (r.Meetings, r.MeetingWins) for r in met.collect()}
+    assert len(rows) == 200 and rows[7, 107] == (3, 2) and rows[107, 7] == (3, 1) and rows[60, 160] == (3, 1)
+    assert shuffled_rows(met) == 200  # 100 pairs from each of two tasks
+
+
 def test_schedule_strength_counts_repeat_opponents(spark):
     # 1 beats 2 twice, 3 beats 1, 2 beats 3.
     g = games(spark, [game(2020, 1, 1, 70, 2, 60), game(2020, 2, 1, 70, 2, 60), game(2020, 3, 3, 70, 1, 60), game(2020, 4, 2, 70, 3, 60)])
