@@ -35,6 +35,11 @@ def test_opponent_and_enrichment_scans_read_no_box_scores(spark, sf001):
         assert schemas and all(len(schema.split(",")) <= 6 for schema in schemas)
 
 
+def test_enrichment_sorts_meetings_in_a_fixed_number_of_partitions(spark, sf001):
+    plan = plan_of(queries.feature_enrichment(spark, sf001))
+    assert re.search(r"hashpartitioning\(Season#\d+, OpponentID#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+
+
 def test_feature_table_scans_skip_unused_columns(spark, sf001):
     plan = plan_of(queries.team_season_features(spark, sf001))
     for schema in read_schemas(plan):
