@@ -40,6 +40,15 @@ def test_enrichment_sorts_meetings_in_a_fixed_number_of_partitions(spark, sf001)
     assert re.search(r"hashpartitioning\(Season#\d+, OpponentID#\d+L, \d+\), REPARTITION_BY_NUM", plan)
 
 
+def test_games_are_dealt_by_pair_before_they_are_counted(spark, sf001):
+    games = read_table(spark, sf001, "regular_games")
+    for found in (feat.schedule_strength(games), feat.season_win_rates(games)):
+        tree = plan_of(found).split("\n\n")[0]
+        below = tree[tree.rindex("Exchange") :]
+        assert "HashAggregate" not in below and "Scan parquet" in below
+        assert re.search(r"hashpartitioning\(Season#\d+, CASE WHEN .*, \d+\), REPARTITION_BY_NUM", plan_of(found))
+
+
 def test_feature_table_scans_skip_unused_columns(spark, sf001):
     plan = plan_of(queries.team_season_features(spark, sf001))
     for schema in read_schemas(plan):
