@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bracketry.schemas import DIFF_PREFIX
+from bracketry.session import spread
 
 FORM = ["WinPct", "AvgPoints", "AvgPointsAllowed"]
 
@@ -14,19 +15,21 @@ def form_before_day(games: DataFrame) -> DataFrame:
     """WinPct, AvgPoints and AvgPointsAllowed of every team before each day it plays.
 
     Games are summed per team and day first, so a window holds at most one row
-    for each day of a season, however many games a team has. First days have
-    no form and no row.
+    for each day of a season, however many games a team has. They are dealt by
+    day before summing, as few teams play twice a day: sums held before the
+    shuffle would take a place for nearly every game. First days have no form
+    and no row.
     """
     sides = [
         F.struct(F.col(f"{team}TeamID").alias("TeamID"), F.lit(won).alias("Won"), F.col(f"{team}Score").alias("Points"), F.col(f"{other}Score").alias("PointsAllowed"))
         for team, other, won in (("W", "L", 1), ("L", "W", 0))
     ]
     rows = games.select("Season", "DayNum", F.inline(F.array(*sides)))
-    days = rows.groupBy("Season", "TeamID", "DayNum").agg(F.count(F.lit(1)).alias("Games"), *[F.sum(c).alias(c) for c in ("Won", "Points", "PointsAllowed")])
+    days = spread(rows, "Season", "TeamID", "DayNum").groupBy("Season", "TeamID", "DayNum").agg(F.count(F.lit(1)).alias("Games"), *[F.sum(c).alias(c) for c in ("Won", "Points", "PointsAllowed")])
     earlier = Window.partitionBy("Season", "TeamID").orderBy("DayNum").rowsBetween(Window.unboundedPreceding, -1)
     played = F.sum("Games").over(earlier)
     means = [(F.sum(c).over(earlier) / played).alias(name) for c, name in zip(("Won", "Points", "PointsAllowed"), FORM)]
-    return days.select("Season", "TeamID", "DayNum", *means).where(F.col("WinPct").isNotNull())
+    return spread(days, "Season", "TeamID").select("Season", "TeamID", "DayNum", *means).where(F.col("WinPct").isNotNull())
 
 
 def form_matchups(games: DataFrame, form: DataFrame) -> DataFrame:
@@ -47,6 +50,7 @@ def form_matchups(games: DataFrame, form: DataFrame) -> DataFrame:
     )
     for side in "AB":
         known = form.select("Season", "DayNum", F.col("TeamID").alias(f"Team{side}ID"), *[F.col(c).alias(f"{side}_{c}") for c in FORM])
-        pairs = pairs.join(known, ["Season", "DayNum", f"Team{side}ID"])
+        keys = ["Season", "DayNum", f"Team{side}ID"]
+        pairs = spread(pairs, *keys).join(spread(known, *keys), keys)
     differences = [(F.col(f"A_{c}") - F.col(f"B_{c}")).alias(f"{DIFF_PREFIX}{c}") for c in FORM]
     return pairs.select("Season", "DayNum", "TeamAID", "TeamBID", "TeamAWin", *differences, f"{DIFF_PREFIX}Venue")
