@@ -12,7 +12,7 @@ from bracketry.operators.profile import column_profile
 from bracketry.plans import jobs, queries
 from bracketry.schemas import TABLE_SCHEMAS
 from bracketry.sources import read_table
-from bracketry.sources.tables import CORE_TABLES
+from bracketry.sources.tables import CORE_TABLES, read_table_csv
 from compare import assert_same_rows
 from fixtures import game, games, seeds, teams
 
@@ -45,6 +45,20 @@ def test_import_names_what_is_missing(spark, scratch):
         jobs.import_csv_dataset(spark, f"{scratch}/csv", f"{scratch}/stored")
 
 
+@pytest.mark.parametrize("name, shared", [("Team, A", True), ("", True), ("two\nlines", False), ('a "b"', False), ("a\rb", False), ('",\n,"', False)])
+def test_tasks_share_a_file_unless_a_value_may_break_its_line(spark, scratch, name, shared):
+    listed = teams(spark, [(k, name if k == 700 else f"Team {k}") for k in range(2000)])
+    listed.coalesce(1).write.options(header=True, escape='"').csv(f"{scratch}/teams.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = read_table_csv(spark, f"{scratch}/teams.csv", "teams")
+        assert (found.rdd.getNumPartitions() > 1) == shared
+        assert {r.TeamID: r.TeamName for r in found.collect()} == {k: (name or None) if k == 700 else f"Team {k}" for k in range(2000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def store(spark, folder, **tables):
     for name, df in tables.items():
         df.write.parquet(f"{folder}/{name}.parquet")
